@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from tickwright.operators import fold
 from tickwright.schema import DEFAULT_TTL_SECONDS, KEY, STORED_DECIMAL, TICK_COLUMNS
 
+# Ship the task code by value: executors need numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(fold)
+
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
     """One row per tick identity ``(exchange, ticker, ts, price, volume)``; the earliest
@@ -30,20 +33,7 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
     ).select(*KEY, F.col("_first.ingested_at").alias("first_at"), F.col("_first.seq").alias("first_seq"))
 
 
-# --- the repeat rule -------------------------------------------------------
-#
-# Per key, arrivals are taken in (arrival ms, seq) order.  The first is new
-# and sets expiry = its time + ttl; a later arrival is a duplicate while its
-# time < expiry (and leaves expiry alone), else it is new and moves expiry.
-# So every new arrival is the first one at or after the previous new one plus
-# ttl: a chain of jumps.  The rows are hash-partitioned on the key and sorted,
-# and each task folds its sorted rows in Arrow batches, carrying the state of
-# the key that spans a batch boundary.  Memory per task is one batch; no group
-# is ever collected.
-
-_PASS = ["seq", "exchange", "ticker", "_price", "_volume", "_ts_us", "_at_us", "_ms"]
-_SAME_KEY = ["exchange", "ticker", "_price", "_volume", "_ts_us"]
-
+# --- the repeat rule (see tickwright.operators.fold) ------------------------
 
 def _arrival_rows(ticks: DataFrame) -> DataFrame:
     """Key columns as exact primitives for the Python fold."""
@@ -60,117 +50,7 @@ def _arrival_rows(ticks: DataFrame) -> DataFrame:
 
 
 def _sorted_by_key(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_SAME_KEY).sortWithinPartitions(*_SAME_KEY, "_ms", "seq")
-
-
-class _Carry:
-    """State of the last key of the previous batch."""
-
-    def __init__(self, key: tuple, seq: int, expiry: np.ndarray):
-        self.key, self.seq, self.expiry = key, seq, expiry
-
-
-def _fold(pdf: pd.DataFrame, carry: _Carry | None, ttls_ms: np.ndarray):
-    """Mark new arrivals of one sorted batch for every ttl.
-
-    Returns (rows kept, is_new[n, len(ttls)], new-key flags, next carry).
-    """
-    n = len(pdf)
-    keys = [pdf[c].to_numpy() for c in _SAME_KEY]
-    seq = pdf["seq"].to_numpy(np.int64)
-    ms = pdf["_ms"].to_numpy(np.int64)
-    start = np.zeros(n, dtype=bool)
-    for a in keys:
-        start[1:] |= a[1:] != a[:-1]
-    continues = carry is not None and all(keys[j][0] == carry.key[j] for j in range(len(keys)))
-    start[0] = not continues
-    # landed copies: same key and seq as the row before
-    copy = np.zeros(n, dtype=bool)
-    copy[1:] = ~start[1:] & (seq[1:] == seq[:-1])
-    copy[0] = continues and seq[0] == carry.seq
-    if copy.any():
-        keep = ~copy
-        pdf, start, seq, ms = pdf[keep], start[keep], seq[keep], ms[keep]
-        keys = [a[keep] for a in keys]
-        n = len(pdf)
-    if n == 0:
-        return pdf, np.zeros((0, len(ttls_ms)), dtype=bool), start, carry
-    gid = np.cumsum(start) - (0 if start[0] else -1) - 1  # group index per row, from 0
-    bounds = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
-    n_groups = len(bounds)
-    ends = np.r_[bounds[1:], n]
-    gmin = ms[bounds]
-    span = ms[ends - 1] - gmin
-    is_new = np.zeros((n, len(ttls_ms)), dtype=bool)
-    next_expiry = np.zeros(len(ttls_ms), dtype=np.int64)
-    for j, ttl in enumerate(ttls_ms):
-        base = np.r_[0, np.cumsum(span + ttl + 1)[:-1]]
-        adj = ms - gmin[gid] + base[gid]
-        nxt = np.searchsorted(adj, adj + ttl, side="left")
-        frontier = bounds.copy()
-        if continues:
-            first_end = ends[0]
-            i0 = np.searchsorted(ms[:first_end], carry.expiry[j], side="left")
-            frontier = frontier[1:] if i0 >= first_end else np.r_[i0, frontier[1:]]
-        col = is_new[:, j]
-        while frontier.size:
-            col[frontier] = True
-            step = nxt[frontier]
-            ok = step < n
-            step = step[ok]
-            frontier = step[gid[step] == gid[frontier[ok]]]
-        last_group = n_groups - 1
-        new_last = np.flatnonzero(col[bounds[last_group]:]) + bounds[last_group]
-        if new_last.size:
-            next_expiry[j] = ms[new_last[-1]] + ttl
-        elif continues and last_group == 0:
-            next_expiry[j] = carry.expiry[j]
-        else:
-            next_expiry[j] = np.iinfo(np.int64).min
-    new_carry = _Carry(tuple(a[n - 1] for a in keys), int(seq[n - 1]), next_expiry)
-    return pdf, is_new, start, new_carry
-
-
-def _flag_new(ttl_ms: int):
-    ttls = np.array([ttl_ms], dtype=np.int64)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            kept, is_new, _, carry = _fold(pdf, carry, ttls)
-            out = kept[_PASS].copy()
-            out["is_new"] = is_new[:, 0]
-            yield out
-
-    return run
-
-
-def _count_new(ttls_ms: Sequence[int]):
-    ttls = np.array(list(ttls_ms), dtype=np.int64)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        arrivals, keys = 0, 0
-        new_rows = np.zeros(len(ttls), dtype=np.int64)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            kept, is_new, start, carry = _fold(pdf, carry, ttls)
-            arrivals += len(kept)
-            keys += int(start.sum())
-            new_rows += is_new.sum(axis=0)
-        yield pd.DataFrame(
-            {
-                "ttl_ms": ttls,
-                "arrivals": np.full(len(ttls), arrivals, dtype=np.int64),
-                "new_rows": new_rows,
-                "distinct_keys": np.full(len(ttls), keys, dtype=np.int64),
-            }
-        )
-
-    return run
+    return rows.repartition(*fold.SAME_KEY).sortWithinPartitions(*fold.SAME_KEY, "_ms", "seq")
 
 
 _FLAGGED_SCHEMA = StructType(
@@ -204,7 +84,7 @@ def dedup_ttl(ticks: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataF
     arrivals of a key are taken by time, ties by ``seq``.  Landed copies (equal
     seq) count once.  Event time never matters.
     """
-    flagged = _sorted_by_key(_arrival_rows(ticks)).mapInPandas(_flag_new(int(ttl_seconds) * 1000), _FLAGGED_SCHEMA)
+    flagged = _sorted_by_key(_arrival_rows(ticks)).mapInPandas(fold.flag_new(int(ttl_seconds) * 1000), _FLAGGED_SCHEMA)
     return flagged.select(
         "seq",
         "exchange",
@@ -224,7 +104,7 @@ def dedup_ttl_counts(ticks: DataFrame, ttls_seconds: Sequence[int]) -> DataFrame
     row per ttl, and the rows are summed.
     """
     ttls_ms = [int(t) * 1000 for t in ttls_seconds]
-    per_task = _sorted_by_key(_arrival_rows(ticks)).mapInPandas(_count_new(ttls_ms), _COUNTS_SCHEMA)
+    per_task = _sorted_by_key(_arrival_rows(ticks)).mapInPandas(fold.count_new(ttls_ms), _COUNTS_SCHEMA)
     return (
         per_task.groupBy("ttl_ms")
         .agg(F.sum("arrivals").alias("arrivals"), F.sum("new_rows").alias("new_rows"),

@@ -22,21 +22,21 @@ def work_root(spark: SparkSession) -> str:
 
     It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
     local-mode session without that setting gets a folder of its own, so a
-    cluster job never writes to a machine-local path.
+    cluster job never writes to a machine-local path.  The RDD checkpoint
+    folder is pointed inside it when unset.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; a cluster job needs a shared folder for its tables"
-        )
-    root = tempfile.mkdtemp(prefix="tickwright-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; a cluster job needs a shared folder for its tables"
+            )
+        root = tempfile.mkdtemp(prefix="tickwright-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,10 +71,8 @@ def check_feed_config(feeds: DataFrame) -> DataFrame:
     """One row per feed-list row with a problem: blank_name, blank_location,
     unknown_format (case-sensitive, untrimmed) or repeated_name (every row of a
     repeated name).  A clean list gives no rows."""
-    name_rows = feeds.groupBy("name").agg(F.count(F.lit(1)).alias("_rows"))
-    with_counts = feeds.join(broadcast_if_small(name_rows), feeds["name"].eqNullSafe(name_rows["name"]), "left").select(
-        feeds["name"], feeds["location"], feeds["format"], "_rows"
-    )
+    # The feed list is a small configuration table; a window counts each name's rows.
+    with_counts = feeds.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("name")))
     problem = (
         F.when(is_blank(F.col("name")), F.lit("blank_name"))
         .when(is_blank(F.col("location")), F.lit("blank_location"))
