@@ -54,7 +54,7 @@ def load_days(load: DataFrame) -> list[date]:
     return [r[0] for r in load.select(utc_date(F.col("ts")).alias("d")).distinct().collect()]
 
 
-def stored_on_days(spark: SparkSession, path: str, days: Sequence[date], load: DataFrame | None = None) -> DataFrame:
+def stored_on_days(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
     """Stored rows of the given days only: the filter prunes day folders."""
     table = read_tick_table(spark, path)
     if not days:
@@ -78,11 +78,15 @@ def append_ticks(spark: SparkSession, load: DataFrame, path: str) -> int:
     days = load_days(unique)
     if not days:
         return 0
-    fresh = new_ticks(unique, stored_on_days(spark, path, days))
-    _clustered(with_ts_date(fresh)).write.mode("append").partitionBy("ts_date").parquet(path)
+    write_new_rows(new_ticks(unique, stored_on_days(spark, path, days)), path)
     return len(days)
 
 
+def write_new_rows(fresh: DataFrame, path: str) -> None:
+    """Append rows already known to be absent from the table into their day folders."""
+    _clustered(with_ts_date(fresh)).write.mode("append").partitionBy("ts_date").parquet(path)
+
+
 def compact_tick_days(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> list[date]:
     """Rewrite the chosen day folders (all by default) into fewer files, rows unchanged.
 

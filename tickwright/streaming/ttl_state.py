@@ -1,0 +1,38 @@
+"""Per-key state of the repeat rule for a stateful stream; runs inside Spark tasks.
+
+Pure pandas: shipped to the Python workers by value.  The state of a key is
+its expiry in epoch milliseconds.  A key whose expiry has fallen behind the
+arrival-time watermark times out and is forgotten; any later arrival of it
+is at or after the expiry, so it would be new anyway.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+OUTPUT_COLUMNS = ["seq", "exchange", "ticker", "_price", "_volume", "_ts_us", "_at_us"]
+
+
+def new_arrivals(ttl_ms: int):
+    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(["_ms", "seq"], kind="stable").drop_duplicates("seq")
+        expiry = state.get[0] if state.exists else None
+        keep = []
+        for ms in rows["_ms"].to_numpy():
+            is_new = expiry is None or ms >= expiry
+            if is_new:
+                expiry = int(ms) + ttl_ms
+            keep.append(is_new)
+        state.update((expiry,))
+        state.setTimeoutTimestamp(int(expiry))
+        out = rows.loc[keep, OUTPUT_COLUMNS]
+        if len(out):
+            yield out
+
+    return run
