@@ -138,3 +138,26 @@ def feed_ticks_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
     feed_io.require_known_formats(t.feeds, t.messages)
     return ingest(t.messages).groupBy("exchange").agg(F.count(F.lit(1)).alias("ticks")).orderBy("exchange")
+
+
+# --- the same answers in plain SQL over the input tables (used as test oracles) ---
+
+READ_FEED_SQL = """
+SELECT DISTINCT m.seq, m.exchange, f.format, m.payload, m.ingested_at
+FROM feed_messages m JOIN (SELECT name, min(format) AS format FROM feeds GROUP BY name) f ON f.name = m.exchange
+WHERE m.exchange = 'Halvex'
+"""
+
+UNION_FEEDS_SQL = """
+SELECT DISTINCT m.seq, m.exchange, f.format, m.payload, m.ingested_at
+FROM feed_messages m JOIN (SELECT name, min(format) AS format FROM feeds GROUP BY name) f ON f.name = m.exchange
+"""
+
+CHECK_FEED_CONFIG_SQL = """
+SELECT name, format, CASE
+    WHEN name IS NULL OR trim(name) = '' THEN 'blank_name'
+    WHEN location IS NULL OR trim(location) = '' THEN 'blank_location'
+    WHEN format IS NULL OR format NOT IN ('JsonSnake', 'JsonNested', 'Csv') THEN 'unknown_format'
+    WHEN count(*) OVER (PARTITION BY name) > 1 THEN 'repeated_name' END AS problem
+FROM feeds QUALIFY problem IS NOT NULL
+"""

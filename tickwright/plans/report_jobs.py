@@ -295,3 +295,107 @@ def reconcile_batch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = logged.join(computed, "day", "full")
     cols = ["logged_received", "logged_failures", "logged_duplicates", "computed_received", "computed_failures", "computed_duplicates"]
     return both.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+# --- the same answers in plain SQL over the input tables (used as test oracles) ---
+
+TICK_COUNT_SQL = "SELECT count(*) AS ticks FROM stored_ticks"
+
+TICKS_BY_EXCHANGE_SQL = "SELECT exchange, count(*) AS ticks FROM stored_ticks GROUP BY exchange ORDER BY exchange"
+
+DAILY_TICK_COUNTS_SQL = """
+SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS ts_date, exchange, count(*) AS ticks,
+       count(DISTINCT ticker) AS instruments, min(ts) AS first_ts, max(ts) AS last_ts
+FROM stored_ticks GROUP BY ALL
+"""
+
+INSTRUMENT_ACTIVITY_SQL = """
+SELECT exchange, ticker, count(*) AS ticks, min(ts) AS first_ts, max(ts) AS last_ts,
+       CAST(sum(volume) AS DECIMAL(38,8)) AS volume_sum
+FROM stored_ticks GROUP BY ALL
+"""
+
+TOP_INSTRUMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ticks DESC, ticker) AS INTEGER) AS rank, ticker, ticks, exchanges
+FROM (SELECT ticker, count(*) AS ticks, count(DISTINCT exchange) AS exchanges FROM stored_ticks GROUP BY ticker)
+ORDER BY rank LIMIT 10
+"""
+
+LATEST_TICKS_SQL = """
+SELECT ticker, CAST(rank AS INTEGER) AS rank, exchange, price, volume, ts, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, exchange, price, volume) AS rank
+  FROM stored_ticks) WHERE rank <= 5
+"""
+
+CROSS_EXCHANGE_IDENTICAL_TICKS_SQL = """
+SELECT ticker, ts, price, volume, count(DISTINCT exchange) AS exchanges, min(ingested_at) AS first_arrival
+FROM stored_ticks GROUP BY ALL HAVING count(DISTINCT exchange) >= 2
+"""
+
+TICKER_SPLIT_VARIANTS_SQL = """
+SELECT replace(ticker, '-', '') AS letters, count(DISTINCT ticker) AS tickers, count(*) AS ticks
+FROM stored_ticks GROUP BY 1 HAVING count(DISTINCT ticker) >= 2
+"""
+
+INGEST_LAG_SQL = """
+WITH l AS (SELECT exchange, (epoch_us(ingested_at) - epoch_us(ts)) / 1000.0 AS lag FROM stored_ticks)
+SELECT exchange, count(*) AS ticks, min(lag) AS lag_min_ms, max(lag) AS lag_max_ms, avg(lag) AS lag_avg_ms,
+       quantile_cont(lag, 0.5) AS lag_p50_ms, quantile_cont(lag, 0.99) AS lag_p99_ms
+FROM l GROUP BY exchange
+"""
+
+BATCH_STATS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_log), ok AS (SELECT * FROM b WHERE written > 0 AND inserted IS NOT NULL)
+SELECT count(*) AS batches, quantile_cont(written, 0.5) AS size_p50, quantile_cont(written, 0.99) AS size_p99,
+       max(written) AS size_max, quantile_cont(write_ms, 0.5) AS ms_p50, quantile_cont(write_ms, 0.99) AS ms_p99,
+       max(write_ms) AS ms_max, avg(write_ms) AS ms_mean
+FROM ok
+"""
+
+INGEST_RUN_SUMMARY_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_log),
+runs AS (
+  SELECT run_id, min(committed_at) AS first_commit, max(committed_at) AS last_commit, count(*) AS batches,
+         count(*) FILTER (WHERE written = 0) AS empty_batches, count(*) FILTER (WHERE inserted IS NULL) AS failed_writes,
+         CAST(sum(received) AS BIGINT) AS received, CAST(sum(written) AS BIGINT) AS written,
+         CAST(sum(duplicates) AS BIGINT) AS duplicates, CAST(sum(parse_failures) AS BIGINT) AS parse_failures,
+         CAST(sum(inserted) AS BIGINT) AS inserted
+  FROM b GROUP BY run_id)
+SELECT r.*, (epoch_us(r.first_commit) - epoch_us(
+         (SELECT max(p.last_commit) FROM runs p WHERE p.last_commit < r.first_commit))) / 1e6 AS downtime_seconds
+FROM runs r
+"""
+
+CHECK_STORED_TICKS_SQL = """
+WITH k AS (
+  SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS ts_date, count(*) - 1 AS rep,
+         sum(CASE WHEN trim(exchange) = '' OR trim(ticker) = '' THEN 1 ELSE 0 END) AS blank,
+         sum(CASE WHEN price = 0 THEN 1 ELSE 0 END) AS pz, sum(CASE WHEN price < 0 THEN 1 ELSE 0 END) AS pn,
+         sum(CASE WHEN volume < 0 THEN 1 ELSE 0 END) AS vn, sum(CASE WHEN ingested_at < ts THEN 1 ELSE 0 END) AS abe
+  FROM stored_ticks GROUP BY ts_date, exchange, ticker, ts, price, volume)
+SELECT ts_date, CAST(sum(rep) AS BIGINT) AS repeated_keys, CAST(sum(blank) AS BIGINT) AS blank,
+       CAST(sum(pz) AS BIGINT) AS price_zero, CAST(sum(pn) AS BIGINT) AS price_negative,
+       CAST(sum(vn) AS BIGINT) AS volume_negative, CAST(sum(abe) AS BIGINT) AS arrival_before_event
+FROM k GROUP BY ts_date
+HAVING sum(rep) > 0 OR sum(blank) > 0 OR sum(pz) > 0 OR sum(pn) > 0 OR sum(vn) > 0 OR sum(abe) > 0
+"""
+
+PEAK_ARRIVAL_RATE_SQL = """
+WITH m AS (SELECT DISTINCT seq, exchange, epoch_us(ingested_at) // 1000000 AS sec FROM feed_messages),
+per AS (SELECT exchange, sec, count(*) AS n FROM m GROUP BY ALL),
+allx AS (SELECT NULL::VARCHAR AS exchange, sec, sum(n) AS n FROM per GROUP BY sec),
+u AS (SELECT * FROM per UNION ALL SELECT * FROM allx)
+SELECT exchange, CAST(max(n) AS BIGINT) AS peak_per_second,
+       make_timestamp(CAST(arg_min(sec, (-n, sec)) AS BIGINT) * 1000000) AS peak_second,
+       sum(n) / (max(sec) - min(sec) + 1.0) AS avg_per_second
+FROM u GROUP BY exchange
+"""
+
+FEED_GAPS_SQL = """
+WITH a AS (SELECT exchange, ingested_at, lead(ingested_at) OVER (PARTITION BY exchange ORDER BY ingested_at) AS nxt
+           FROM feed_messages),
+last_at AS (SELECT max(ingested_at) AS as_of FROM feed_messages),
+g AS (SELECT exchange, ingested_at AS gap_start, coalesce(nxt, (SELECT as_of FROM last_at)) AS gap_end FROM a)
+SELECT DISTINCT exchange, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800 * 1000000
+"""

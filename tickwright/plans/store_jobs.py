@@ -195,3 +195,23 @@ def reconcile_stored_with_feed(spark: SparkSession, tables_dir: str) -> DataFram
         ),
     )
     return per_day.filter((F.col("only_stored") > 0) | (F.col("only_feed") > 0) | (F.col("arrival_differs") > 0))
+
+
+# --- the same answers in plain SQL over the input tables (used as test oracles) ---
+
+TICKS_BETWEEN_SQL = """
+SELECT exchange, ticker, price, volume, ts, ingested_at FROM stored_ticks
+WHERE ticker = 'ORBX-USDT' AND ts >= TIMESTAMPTZ '2026-02-28 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+ORDER BY ts
+"""
+
+WRITE_TICK_TABLE_SQL = """
+SELECT *, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS ts_date FROM stored_ticks
+"""
+
+EXPORT_DELIMITED_SQL = """
+SELECT exchange, ticker, price, volume, ts,
+       replace(ticker, '-', '/') || ';' || CAST(price AS VARCHAR) || ';' || CAST(volume AS VARCHAR) || ';'
+       || CAST(epoch_us(ts) // 1000000 AS VARCHAR) AS payload
+FROM stored_ticks
+"""
