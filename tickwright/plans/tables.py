@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.functions.frames import spread_small_input
 from tickwright.session import use_utc
 from tickwright.sources.feeds import read_table
 
@@ -28,7 +29,7 @@ class Inputs:
 
     @property
     def messages(self) -> DataFrame:
-        return read_table(self.spark, self.dir, "feed_messages")
+        return spread_small_input(read_table(self.spark, self.dir, "feed_messages"))
 
     @property
     def stored(self) -> DataFrame:
