@@ -222,3 +222,16 @@ def cumulative_by_interval(spine: DataFrame, events: DataFrame, time_col: str, v
     return joined.select(
         "end", *[F.coalesce(F.sum(c).over(running), F.lit(0)).cast("bigint").alias(c) for c in value_cols]
     )
+
+
+def heavy_instruments(tickers: DataFrame, share: float = 0.01) -> DataFrame:
+    """Tickers carrying at least ``share`` of all rows of ``tickers`` (one column ``ticker``).
+
+    Counts are combined map-side, so the shuffle carries one partial count
+    per ticker per task.  The counts are exact, which meets any error bound
+    asked of an estimate.
+    """
+    per = tickers.groupBy("ticker").agg(F.count(F.lit(1)).alias("messages_approx"))
+    # one row per ticker reaches this window, so one task sums them
+    total = F.sum("messages_approx").over(Window.partitionBy())
+    return per.withColumn("_n", total).filter(F.col("messages_approx") >= F.col("_n") * F.lit(share)).drop("_n")

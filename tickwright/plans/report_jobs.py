@@ -399,3 +399,10 @@ g AS (SELECT exchange, ingested_at AS gap_start, coalesce(nxt, (SELECT as_of FRO
 SELECT DISTINCT exchange, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800 * 1000000
 """
+
+
+def approx_heavy_instruments(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Instruments with at least ``share`` of all accepted messages (canonical ticker, each seq once)."""
+    t = _checked(spark, tables_dir)
+    ok = decode.decode_feeds(t.messages).filter("accepted")
+    return reports.heavy_instruments(ok.select(canonical_symbol(F.col("ticker")).alias("ticker")), share)

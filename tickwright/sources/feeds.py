@@ -82,21 +82,23 @@ def check_feed_config(feeds: DataFrame) -> DataFrame:
     return with_counts.select("name", "format", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
-def require_known_formats(feeds: DataFrame, messages: DataFrame | None = None) -> None:
+def require_known_formats(feeds: DataFrame, messages: DataFrame | None = None, extra: tuple[str, ...] = ()) -> None:
     """Fail, naming the format and the feed, if the feed list or any landed
     message uses a format this library cannot decode.
 
     Runs before any payload is read: the feed list is a small configuration
     table, and the message check scans only the ``exchange`` and ``format``
-    columns and stops at the first offender.
+    columns and stops at the first offender.  ``extra`` names custom formats
+    that are decoded alongside the built-in ones.
     """
-    bad_feed = feeds.filter(~F.coalesce(F.col("format").isin(*KNOWN_FORMATS), F.lit(False))).select(
+    known = (*KNOWN_FORMATS, *extra)
+    bad_feed = feeds.filter(~F.coalesce(F.col("format").isin(*known), F.lit(False))).select(
         "name", "format"
     ).limit(1).collect()
     if bad_feed:
         raise UnknownFormatError(f"unknown format {bad_feed[0]['format']!r} for feed {bad_feed[0]['name']!r}")
     if messages is not None and not messages.isStreaming:
-        bad_msg = messages.filter(~F.coalesce(F.col("format").isin(*KNOWN_FORMATS), F.lit(False))).select(
+        bad_msg = messages.filter(~F.coalesce(F.col("format").isin(*known), F.lit(False))).select(
             "exchange", "format"
         ).limit(1).collect()
         if bad_msg:
