@@ -50,3 +50,32 @@ def test_stream_batch_log_adds_up(spark, small_dir):
     log = stream_jobs.stream_metrics(spark, small_dir).collect()
     assert len(log) >= 2
     assert all(r.received == r.written + r.duplicates and r.inserted <= r.written for r in log)
+
+
+def test_stream_ingest_with_files_landing_out_of_order(spark, small_dir):
+    """Arrival days land newest first; every key must still keep its earliest arrival."""
+    from pyspark.sql import functions as F
+
+    from tickwright.functions.times import utc_date
+    from tickwright.plans.tables import Inputs
+    from tickwright.session import fresh_dir
+    from tickwright.sources import tick_table
+    from tickwright.sources.feeds import read_messages_stream
+    from tickwright.streaming.ingest import IngestTargets, start_ingest_stream
+    from tickwright.streaming.sinks import run_to_end
+
+    t = Inputs(spark, small_dir)
+    landing = fresh_dir(spark, "landing-reversed")
+    msgs = t.messages.withColumn("_day", utc_date(F.col("ingested_at")))
+    # half-day files, landed from the latest arrivals back to the earliest
+    halves = msgs.withColumn("_half", F.floor(F.unix_seconds("ingested_at") / 43200))
+    for h in sorted((r[0] for r in halves.select("_half").distinct().collect()), reverse=True):
+        halves.filter(F.col("_half") == h).drop("_day", "_half").coalesce(1).write.mode("append").parquet(landing)
+    targets = IngestTargets(
+        table=fresh_dir(spark, "ticks"), additions=fresh_dir(spark, "additions"), quarantine=fresh_dir(spark, "q"),
+        batch_log=fresh_dir(spark, "log"), checkpoint=fresh_dir(spark, "ck"),
+    )
+    tick_table.write_tick_table(t.stored, targets.table)
+    run_to_end(start_ingest_stream(spark, read_messages_stream(spark, landing, 2), targets, run_id="reversed"))
+    got = tick_table.read_tick_table(spark, targets.table).drop("ts_date")
+    assert rows(got) == rows(store_jobs.append_ticks(spark, small_dir))

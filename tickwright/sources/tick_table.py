@@ -112,3 +112,34 @@ def compact_tick_days(spark: SparkSession, path: str, days: Sequence[date] | Non
         .parquet(path)
     )
     return chosen_days
+
+
+def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:
+    """Lower the ``ingested_at`` of stored keys to the earlier arrivals in ``earlier``.
+
+    ``earlier`` holds tick keys with an ``ingested_at``; only the day folders
+    of those keys are rewritten: copied with the corrected times to a
+    staging folder under the work root, then swapped in by a dynamic
+    partition overwrite.  Rerunning it changes nothing more.  Returns the
+    number of day folders rewritten.
+    """
+    days = load_days(earlier)
+    if not days:
+        return 0
+    better = earlier.groupBy(*KEY).agg(F.min("ingested_at").alias("_earlier"))
+    current = stored_on_days(spark, path, days)
+    fixed = current.join(better, KEY, "left").select(
+        *[c for c in TICK_COLUMNS if c != "ingested_at"],
+        F.least(F.col("ingested_at"), F.coalesce(F.col("_earlier"), F.col("ingested_at"))).alias("ingested_at"),
+        "ts_date",
+    ).select(*TICK_COLUMNS, "ts_date")
+    staging = fresh_dir(spark, "rewrite-staging")
+    _clustered(fixed).write.partitionBy("ts_date").parquet(staging)
+    (
+        _clustered(read_tick_table(spark, staging))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ts_date")
+        .parquet(path)
+    )
+    return len(days)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwright.functions.times import utc_date
+from tickwright.session import work_root
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -45,15 +46,18 @@ def append_once_by_seq(spark: SparkSession, df: DataFrame, path: str, batch_id:
     """Write the rows of ``df`` whose seq no earlier batch wrote; one row per seq.
 
     The table is partitioned by ``arrival_date`` and ``batch_id``.  Returns
-    the rows written (a persisted frame the caller may count and unpersist).
+    the rows written, checkpointed under the session's checkpoint folder.
     """
+    work_root(spark)
     rows = df.dropDuplicates(["seq"]).withColumn("arrival_date", utc_date(F.col("ingested_at")))
     days = [r[0] for r in rows.select("arrival_date").distinct().collect()]
     earlier = read_if_exists(spark, path, _with_batch(rows.schema))
     if earlier is not None and days:
         seen = earlier.filter(F.col("arrival_date").isin(days) & (F.col("batch_id") != batch_id)).select("arrival_date", "seq")
         rows = rows.join(seen, ["arrival_date", "seq"], "left_anti")
-    fresh = rows.persist()
+    # Cut the lineage before writing: the rows were chosen by reading this
+    # same table, which the write below changes.
+    fresh = rows.checkpoint(eager=True)
     overwrite_batch(fresh, path, batch_id, ("arrival_date",))
     return fresh
 
