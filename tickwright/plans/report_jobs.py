@@ -14,10 +14,11 @@ from tickwright.functions.symbols import canonical_symbol
 from tickwright.functions.times import utc_date
 from tickwright.operators import clean, decode, reports, stats
 from tickwright.operators.dedup import dedup_ttl as flag_repeats
-from tickwright.operators.dedup import dedup_ttl_counts
+from tickwright.operators.dedup import dedup_ttl_counts, distinct_ticks
 from tickwright.plans.ingest import accepted_ticks, ingest
 from tickwright.plans.tables import Inputs
 from tickwright.schema import DEFAULT_TTL_SECONDS, KEY
+from tickwright.session import work_root
 from tickwright.sources.feeds import require_known_formats
 from tickwright.sources.tick_table import new_ticks as anti_join_stored
 
@@ -35,6 +36,18 @@ def _arrivals(t: Inputs) -> DataFrame:
     return decode.once_per_seq(accepted_ticks(t.messages))
 
 
+def _decoded_once(t: Inputs) -> DataFrame:
+    """Every landed message decoded, one row per seq, without the payload.
+
+    Jobs that need several views of the decoded messages branch from this
+    frame.  It is checkpointed (written once under the session's checkpoint
+    folder), so the JSON is decoded once rather than once per view, and the
+    lineage stays short if an executor is lost.
+    """
+    work_root(t.spark)
+    return decode.once_per_seq(decode.parse_messages(t.messages).drop("payload")).checkpoint(eager=True)
+
+
 def _latest_arrival_us(messages: DataFrame) -> int:
     return messages.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
 
@@ -209,19 +222,20 @@ def duplicate_rates_by_exchange(spark: SparkSession, tables_dir: str) -> DataFra
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-load counters in one row; each part is an aggregate, combined by a key-less union."""
     t = _checked(spark, tables_dir)
-    parsed = decode.parse_messages(t.messages)
-    status = reports.message_status(parsed)
-    counters = status.agg(
-        F.count_if("ok").alias("received"), F.count_if(~F.col("ok")).alias("parse_failures")
-    )
-    duplicates = flag_repeats(accepted_ticks(t.messages), DEFAULT_TTL_SECONDS).agg(
-        F.count_if(~F.col("is_new")).alias("duplicates")
+    decoded = _decoded_once(t)
+    counters = decoded.agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("received"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("parse_failures"),
     )
-    inserted = anti_join_stored(ingest(t.messages), t.stored).agg(F.count(F.lit(1)).alias("inserted"))
+    arrivals = clean.clean_ticks(decoded)
+    duplicates = flag_repeats(arrivals, DEFAULT_TTL_SECONDS).agg(F.count_if(~F.col("is_new")).alias("duplicates"))
+    load = distinct_ticks(arrivals.drop("seq"))
+    inserted = anti_join_stored(load, t.stored).agg(F.count(F.lit(1)).alias("inserted"))
+    zero = F.lit(0).cast("bigint")
     parts = (
-        counters.select("received", "parse_failures", F.lit(0).alias("duplicates"), F.lit(0).alias("inserted"))
-        .unionByName(duplicates.select(F.lit(0).alias("received"), F.lit(0).alias("parse_failures"), "duplicates", F.lit(0).alias("inserted")))
-        .unionByName(inserted.select(F.lit(0).alias("received"), F.lit(0).alias("parse_failures"), F.lit(0).alias("duplicates"), "inserted"))
+        counters.select("received", "parse_failures", zero.alias("duplicates"), zero.alias("inserted"))
+        .unionByName(duplicates.select(zero.alias("received"), zero.alias("parse_failures"), "duplicates", zero.alias("inserted")))
+        .unionByName(inserted.select(zero.alias("received"), zero.alias("parse_failures"), zero.alias("duplicates"), "inserted"))
     )
     total = parts.agg(*[F.sum(c).cast("bigint").alias(c) for c in ["received", "parse_failures", "duplicates", "inserted"]])
     return total.select(
@@ -231,14 +245,15 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _interval_events(t: Inputs) -> DataFrame:
     """Per message: arrival time and 0/1 counts of received, failure and repeat-rule duplicate."""
-    parsed = decode.parse_messages(t.messages)
-    status = reports.message_status(parsed).select(
+    decoded = _decoded_once(t)
+    ok = F.col("reject_reason").isNull()
+    status = decoded.select(
         "ingested_at",
-        F.col("ok").cast("long").alias("received"),
-        (~F.col("ok")).cast("long").alias("parse_failures"),
+        ok.cast("long").alias("received"),
+        (~ok).cast("long").alias("parse_failures"),
         F.lit(0).cast("long").alias("duplicates"),
     )
-    dups = flag_repeats(accepted_ticks(t.messages), DEFAULT_TTL_SECONDS).filter(~F.col("is_new")).select(
+    dups = flag_repeats(clean.clean_ticks(decoded), DEFAULT_TTL_SECONDS).filter(~F.col("is_new")).select(
         "ingested_at", F.lit(0).cast("long").alias("received"), F.lit(0).cast("long").alias("parse_failures"),
         F.lit(1).cast("long").alias("duplicates"),
     )
