@@ -212,3 +212,18 @@ def test_landing_and_replay(spark, small_dir, decoded):
     ).toPandas().set_index(["exchange", "ticker", "price", "volume", "ts"])["at"].sort_index()
     assert got.index.tolist() == want.index.tolist()
     assert got.tolist() == want.tolist()
+
+
+def test_backlog_counts_batches_before_the_first_interval(spark):
+    from datetime import datetime
+
+    from tickwright.operators import reports
+
+    spine = reports.interval_spine(spark, 7_200_000_000, 10_000_000_000, 3600)
+    events = spark.createDataFrame(
+        [(datetime(1970, 1, 1, 0, 10), 5), (datetime(1970, 1, 1, 2, 30), 1), (datetime(1970, 1, 1, 9), 7)],
+        "at timestamp, n long",
+    )
+    first_end = reports.first_interval_end_us(7_200_000_000, 3600)
+    got = reports.cumulative_by_interval(spine, events, "at", ["n"], 3600, first_end).orderBy("end").collect()
+    assert [(r.end.hour, r.n) for r in got] == [(3, 6)]

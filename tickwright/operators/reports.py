@@ -204,6 +204,12 @@ def redelivery_delays(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def first_interval_end_us(first_us: int, every_seconds: int) -> int:
+    """End of the epoch-aligned interval of ``every_seconds`` holding ``first_us``."""
+    step_us = every_seconds * 1_000_000
+    return (first_us // step_us + 1) * step_us
+
+
 def interval_spine(spark: SparkSession, first_us: int, last_us: int, every_seconds: int) -> DataFrame:
     """Epoch-aligned interval ends, from the interval holding ``first_us`` to the one
     holding ``last_us`` (epoch microseconds); one row per interval."""
@@ -212,11 +218,19 @@ def interval_spine(spark: SparkSession, first_us: int, last_us: int, every_secon
     return spark.range(lo, hi + 1).select(F.timestamp_seconds((F.col("id") + 1) * every_seconds).alias("end"))
 
 
-def cumulative_by_interval(spine: DataFrame, events: DataFrame, time_col: str, value_cols: list[str], every_seconds: int) -> DataFrame:
-    """Running totals of ``value_cols`` over rows with ``time_col`` before each interval end."""
-    per = events.groupBy(
-        (utc_floor(F.col(time_col), every_seconds) + F.expr(f"INTERVAL {every_seconds} SECONDS")).alias("end")
-    ).agg(*[F.sum(c).alias(c) for c in value_cols])
+def cumulative_by_interval(
+    spine: DataFrame, events: DataFrame, time_col: str, value_cols: list[str], every_seconds: int,
+    first_end_us: int | None = None,
+) -> DataFrame:
+    """Running totals of ``value_cols`` over rows with ``time_col`` before each interval end.
+
+    Rows before the spine's first interval count from its first end on
+    (pass that end as ``first_end_us``, epoch microseconds).
+    """
+    end = utc_floor(F.col(time_col), every_seconds) + F.expr(f"INTERVAL {every_seconds} SECONDS")
+    if first_end_us is not None:
+        end = F.greatest(end, F.timestamp_micros(F.lit(first_end_us)))
+    per = events.groupBy(end.alias("end")).agg(*[F.sum(c).alias(c) for c in value_cols])
     running = Window.orderBy("end").rowsBetween(Window.unboundedPreceding, 0)
     joined = spine.join(per, "end", "left")
     return joined.select(

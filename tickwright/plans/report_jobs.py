@@ -288,7 +288,7 @@ def backlog_depth(spark: SparkSession, tables_dir: str, every_seconds: int = 360
     )
     consumed = reports.cumulative_by_interval(
         spine, stats.distinct_batches(t.batch_log).select("committed_at", F.col("received").alias("consumed")),
-        "committed_at", ["consumed"], every_seconds,
+        "committed_at", ["consumed"], every_seconds, reports.first_interval_end_us(first_us, every_seconds),
     )
     return arrived.join(consumed, "end").select(
         F.col("end").alias("interval_end"), "arrived", "consumed", (F.col("arrived") - F.col("consumed")).alias("depth")
