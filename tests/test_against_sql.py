@@ -30,6 +30,10 @@ CASES = [
     (store_jobs.ticks_between, store_jobs.TICKS_BETWEEN_SQL),
     (store_jobs.write_tick_table, store_jobs.WRITE_TICK_TABLE_SQL),
     (store_jobs.export_delimited, store_jobs.EXPORT_DELIMITED_SQL),
+    (store_jobs.export_flat_json, store_jobs.EXPORT_FLAT_JSON_SQL),
+    (store_jobs.export_nested_json, store_jobs.EXPORT_NESTED_JSON_SQL),
+    (store_jobs.land_feed_messages, store_jobs.LAND_FEED_MESSAGES_SQL),
+    (store_jobs.compact_tick_days, store_jobs.COMPACT_TICK_DAYS_SQL),
 ]
 
 TABLES = ["feeds", "feed_messages", "stored_ticks", "batch_log"]

@@ -215,3 +215,26 @@ SELECT exchange, ticker, price, volume, ts,
        || CAST(epoch_us(ts) // 1000000 AS VARCHAR) AS payload
 FROM stored_ticks
 """
+
+COMPACT_TICK_DAYS_SQL = WRITE_TICK_TABLE_SQL
+
+LAND_FEED_MESSAGES_SQL = """
+SELECT DISTINCT seq, exchange, format, payload, ingested_at,
+       CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS arrival_date
+FROM feed_messages
+"""
+
+EXPORT_FLAT_JSON_SQL = """
+SELECT exchange, ticker, price, volume, ts,
+       '{"s":"' || replace(ticker, '-', '') || '","p":"' || CAST(price AS VARCHAR) || '","q":"'
+       || CAST(volume AS VARCHAR) || '","T":' || CAST(epoch_us(ts) // 1000 AS VARCHAR) || '}' AS payload
+FROM stored_ticks
+"""
+
+EXPORT_NESTED_JSON_SQL = """
+SELECT exchange, ticker, price, volume, ts,
+       '{"topic":"trade","data":{"symbol":"' || ticker || '","price":' || CAST(price AS VARCHAR) || ',"size":'
+       || CAST(volume AS VARCHAR) || ',"timestamp":"'
+       || strftime(make_timestamp(epoch_us(ts) // 1000 * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z"}}' AS payload
+FROM stored_ticks
+"""
