@@ -34,6 +34,12 @@ CASES = [
     (store_jobs.export_nested_json, store_jobs.EXPORT_NESTED_JSON_SQL),
     (store_jobs.land_feed_messages, store_jobs.LAND_FEED_MESSAGES_SQL),
     (store_jobs.compact_tick_days, store_jobs.COMPACT_TICK_DAYS_SQL),
+    (ingest_jobs.distinct_ticks, ingest_jobs.DISTINCT_TICKS_SQL),
+    (ingest_jobs.ingest_archive, ingest_jobs.INGEST_ARCHIVE_SQL),
+    (ingest_jobs.feed_ticks_by_exchange, ingest_jobs.FEED_TICKS_BY_EXCHANGE_SQL),
+    (store_jobs.new_ticks, store_jobs.NEW_TICKS_SQL),
+    (store_jobs.append_ticks, store_jobs.APPEND_TICKS_SQL),
+    (store_jobs.backfill_arrival_window, store_jobs.BACKFILL_ARRIVAL_WINDOW_SQL),
 ]
 
 TABLES = ["feeds", "feed_messages", "stored_ticks", "batch_log"]
@@ -49,11 +55,12 @@ def norm(v):
     if isinstance(v, date):
         return ("d", v.isoformat())
     if isinstance(v, Decimal):
-        return ("n", float(v)) if abs(v) > 0 else ("n", 0.0)
+        # exact: decimals are compared by value, not through a float
+        return ("n", float(v), str(v.normalize()) if v != 0 else "0")
     if isinstance(v, float):
-        return ("n", float(f"{v:.9g}")) if math.isfinite(v) else ("n", v)
+        return ("n", float(f"{v:.9g}"), "") if math.isfinite(v) else ("n", v, "")
     if isinstance(v, int) and not isinstance(v, bool):
-        return ("n", float(v))
+        return ("n", float(v), str(Decimal(v).normalize()) if v != 0 else "0")
     return ("s", v)
 
 

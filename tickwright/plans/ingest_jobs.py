@@ -161,3 +161,113 @@ SELECT name, format, CASE
     WHEN count(*) OVER (PARTITION BY name) > 1 THEN 'repeated_name' END AS problem
 FROM feeds QUALIFY problem IS NOT NULL
 """
+
+# The whole ingest (decode, validate, canonicalise, round, keep the first arrival per key)
+# restated in SQL, independently of the Spark expressions above.
+DISTINCT_TICKS_SQL = r"""
+WITH m AS (SELECT DISTINCT seq, exchange, format, payload, ingested_at FROM feed_messages /*WINDOW*/),
+j AS (
+  SELECT *, CASE WHEN format IN ('JsonSnake', 'JsonNested') AND json_valid(payload)
+                  AND regexp_matches(payload, '^[ \t\r\n]*[{]') THEN payload::JSON END AS doc
+  FROM m),
+flat AS (
+  SELECT exchange, ingested_at, doc,
+         json_type(doc, '$.s') AS st, json_extract_string(doc, '$.s') AS s,
+         json_type(doc, '$.p') AS pt, json_extract_string(doc, '$.p') AS p,
+         json_type(doc, '$.q') AS qt, json_extract_string(doc, '$.q') AS q,
+         json_type(doc, '$.T') AS tt, TRY_CAST(json_extract_string(doc, '$.T') AS HUGEINT) AS t,
+         json_keys(doc) AS k
+  FROM j WHERE format = 'JsonSnake' AND doc IS NOT NULL),
+flat_ok AS (
+  SELECT exchange, ingested_at, s AS ticker,
+         TRY_CAST(trim(p, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DECIMAL(38,18)) AS price,
+         TRY_CAST(trim(q, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DECIMAL(38,18)) AS volume,
+         make_timestamp(CAST(coalesce(t, 0) * 1000 AS BIGINT)) AS ts
+  FROM flat
+  WHERE len(k) = len(list_distinct(k)) AND st = 'VARCHAR'
+    AND NOT regexp_matches(s, '^[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$')
+    AND pt = 'VARCHAR' AND regexp_matches(p, '^[\t\n\x0B\f\r ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\t\n\x0B\f\r ]*$')
+    AND qt = 'VARCHAR' AND regexp_matches(q, '^[\t\n\x0B\f\r ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\t\n\x0B\f\r ]*$')
+    AND (tt IS NULL OR (tt IN ('BIGINT', 'UBIGINT') AND t BETWEEN -62135596800000 AND 253402300799999))),
+nested AS (
+  -- numbers are taken as written: the JSON functions would read them as doubles
+  SELECT exchange, ingested_at, doc, json_keys(doc) AS k, json_type(doc, '$.data') AS dt,
+         json_type(doc, '$.data.symbol') AS symt, json_extract_string(doc, '$.data.symbol') AS sym,
+         json_type(doc, '$.data.price') AS prt,
+         regexp_extract(payload, '"data"\s*:\s*[{].*?"price"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) AS pr,
+         json_type(doc, '$.data.size') AS szt,
+         regexp_extract(payload, '"data"\s*:\s*[{].*?"size"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) AS sz,
+         json_type(doc, '$.data.timestamp') AS tmt, json_extract_string(doc, '$.data.timestamp') AS tm
+  FROM j WHERE format = 'JsonNested' AND doc IS NOT NULL),
+nested_ok AS (
+  SELECT exchange, ingested_at, sym AS ticker, TRY_CAST(pr AS DECIMAL(38,18)) AS price,
+         CASE WHEN szt IS NULL THEN 0 ELSE TRY_CAST(sz AS DECIMAL(38,18)) END AS volume,
+         make_timestamp(epoch_us(TRY_CAST(
+           CASE WHEN regexp_matches(tm, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN tm ELSE tm || 'Z' END AS TIMESTAMPTZ))) AS ts
+  FROM nested
+  WHERE len(k) = len(list_distinct(k)) AND dt = 'OBJECT'
+    AND len(json_keys(doc, '$.data')) = len(list_distinct(json_keys(doc, '$.data')))
+    AND symt = 'VARCHAR'
+    AND NOT regexp_matches(sym, '^[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$')
+    AND prt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND (szt IS NULL OR szt IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+    AND tmt = 'VARCHAR'
+    AND regexp_matches(tm, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$')),
+csv AS (SELECT exchange, ingested_at, string_split(payload, ';') AS f FROM m WHERE format = 'Csv' AND payload IS NOT NULL),
+csv_ok AS (
+  SELECT exchange, ingested_at, f[1] AS ticker,
+         TRY_CAST(trim(f[2], chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DECIMAL(38,18)) AS price,
+         TRY_CAST(trim(f[3], chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DECIMAL(38,18)) AS volume,
+         make_timestamp(CAST(TRY_CAST(trim(f[4], chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS HUGEINT) * 1000000 AS BIGINT)) AS ts
+  FROM csv
+  WHERE len(f) = 4
+    AND NOT regexp_matches(f[1], '^[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$')
+    AND regexp_matches(f[2], '^[\t\n\x0B\f\r ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\t\n\x0B\f\r ]*$')
+    AND regexp_matches(f[3], '^[\t\n\x0B\f\r ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[\t\n\x0B\f\r ]*$')
+    AND regexp_matches(f[4], '^[\t\n\x0B\f\r ]*[+-]?[0-9]+[\t\n\x0B\f\r ]*$')
+    AND TRY_CAST(trim(f[4], chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS HUGEINT)
+        BETWEEN -62135596800 AND 253402300799),
+decoded AS (SELECT * FROM flat_ok UNION ALL SELECT * FROM nested_ok UNION ALL SELECT * FROM csv_ok),
+valid AS (
+  SELECT *, upper(regexp_replace(ticker,
+      '^[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+      '', 'g')) AS sym
+  FROM decoded
+  WHERE ts IS NOT NULL AND price > 0 AND volume >= 0 AND price < 1000000000000 AND volume < 1000000000000
+    AND NOT regexp_matches(exchange, '^[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$')),
+canonical AS (
+  SELECT exchange,
+         CASE WHEN contains(sym, '-') THEN sym
+              WHEN contains(sym, '/') THEN replace(sym, '/', '-')
+              WHEN regexp_matches(sym, '^(.+?)(USDT|USDC|BUSD|TUSD|USD|EUR|BTC|ETH|BNB)$')
+                THEN regexp_replace(sym, '^(.+?)(USDT|USDC|BUSD|TUSD|USD|EUR|BTC|ETH|BNB)$', '\1-\2')
+              ELSE sym END AS ticker,
+         CAST(price AS DECIMAL(20,8)) AS price, CAST(volume AS DECIMAL(20,8)) AS volume, ts, ingested_at
+  FROM valid)
+SELECT exchange, ticker, price, volume, ts, min(ingested_at) AS ingested_at
+FROM canonical GROUP BY exchange, ticker, price, volume, ts
+"""
+
+INGEST_ARCHIVE_SQL = DISTINCT_TICKS_SQL
+
+FEED_TICKS_BY_EXCHANGE_SQL = f"""
+SELECT exchange, count(*) AS ticks FROM ({DISTINCT_TICKS_SQL}) GROUP BY exchange ORDER BY exchange
+"""
+
+
+def ingest_sql_for_window(start: str, end: str) -> str:
+    """``DISTINCT_TICKS_SQL`` over the messages with start <= ingested_at < end (UTC timestamps)."""
+    where = f"WHERE ingested_at >= TIMESTAMPTZ '{start}+00' AND ingested_at < TIMESTAMPTZ '{end}+00'"
+    return DISTINCT_TICKS_SQL.replace("/*WINDOW*/", where)
+
+
+def appended_sql(load_sql: str) -> str:
+    """The stored ticks plus the rows of ``load_sql`` whose key is not stored."""
+    return (
+        f"WITH load AS ({load_sql})\n"
+        "SELECT exchange, ticker, price, volume, ts, ingested_at FROM stored_ticks\n"
+        "UNION ALL\n"
+        "SELECT l.exchange, l.ticker, l.price, l.volume, l.ts, l.ingested_at FROM load l\n"
+        "WHERE NOT EXISTS (SELECT 1 FROM stored_ticks s WHERE s.exchange = l.exchange AND s.ticker = l.ticker\n"
+        "                  AND s.ts = l.ts AND s.price = l.price AND s.volume = l.volume)\n"
+    )
+

@@ -16,6 +16,7 @@ from tickwright.functions.frames import broadcast_if_small
 from tickwright.functions.times import utc_date
 from tickwright.operators import export
 from tickwright.operators.decode import once_per_seq
+from tickwright.plans import ingest_jobs
 from tickwright.plans.ingest import ingest
 from tickwright.plans.tables import Inputs
 from tickwright.schema import KEY, LANDED_SCHEMA, TICK_COLUMNS
@@ -199,6 +200,18 @@ def reconcile_stored_with_feed(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- the same answers in plain SQL over the input tables (used as test oracles) ---
 
+NEW_TICKS_SQL = (
+    f"SELECT l.* FROM ({ingest_jobs.DISTINCT_TICKS_SQL}) l\n"
+    "WHERE NOT EXISTS (SELECT 1 FROM stored_ticks s WHERE s.exchange = l.exchange AND s.ticker = l.ticker\n"
+    "                  AND s.ts = l.ts AND s.price = l.price AND s.volume = l.volume)\n"
+)
+
+APPEND_TICKS_SQL = ingest_jobs.appended_sql(ingest_jobs.DISTINCT_TICKS_SQL)
+
+BACKFILL_ARRIVAL_WINDOW_SQL = ingest_jobs.appended_sql(
+    ingest_jobs.ingest_sql_for_window("2026-03-05 00:00:00", "2026-03-06 00:00:00")
+)
+
 TICKS_BETWEEN_SQL = """
 SELECT exchange, ticker, price, volume, ts, ingested_at FROM stored_ticks
 WHERE ticker = 'ORBX-USDT' AND ts >= TIMESTAMPTZ '2026-02-28 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-01 00:00:00+00'
