@@ -94,3 +94,48 @@ def test_distinct_ticks_keeps_first_arrival(spark):
         (Decimal("1"), (T0 + timedelta(seconds=10)).replace(tzinfo=None)),
         (Decimal("2"), (T0 + timedelta(seconds=5)).replace(tzinfo=None)),
     ]
+
+
+def hot_key_rows(seed):
+    """One key with many arrivals (dense runs, long gaps, equal milliseconds, copies) and a few cold keys."""
+    rng = random.Random(seed)
+    rows, seq, at = [], 0, 0
+    hot = ("H", "HOT-USDT", "5", "1", T0)
+    for _ in range(1500):
+        at += rng.choice([0, 1, 7, 50_000, 120_000, 299_999, 300_000, 301_000, 900_000])
+        seq += 1
+        rows.append((seq, hot[0], hot[1], Decimal(hot[2]), Decimal(hot[3]), hot[4], T0 + timedelta(milliseconds=at)))
+        if rng.random() < 0.05:
+            rows.append(rows[-1])
+    for _ in range(300):
+        seq += 1
+        k = rng.choice(["A", "B", "C"])
+        rows.append((seq, k, "X-USDT", Decimal("1"), Decimal("1"), T0,
+                     T0 + timedelta(milliseconds=rng.randint(0, 3_000_000))))
+    rng.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("seed,parts", [(1, 4), (2, 13), (3, 1)])
+def test_hot_key_split_matches_brute_force(spark, seed, parts):
+    from tickwright.operators.dedup import hot_keys
+
+    rows = hot_key_rows(seed)
+    expected = brute_force(rows, 300_000)
+    df = arrivals(spark, rows)
+    hot = hot_keys(df, 1.0, min_rows=1000)
+    assert [r.exchange for r in hot.collect()] == ["H"]
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = {r.seq: r.is_new for r in dedup_ttl(df, 300, hot=hot).collect()}
+        counts = {r.ttl_seconds: r for r in dedup_ttl_counts(df, [0, 1, 300, 86400], hot=hot).collect()}
+        plain = {r.ttl_seconds: r for r in dedup_ttl_counts(df, [0, 1, 300, 86400]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == expected
+    assert counts[300].new_rows == sum(expected.values())
+    for ttl in (1, 300, 86400):
+        assert counts[ttl].new_rows == sum(brute_force(rows, ttl * 1000).values())
+    assert counts == plain

@@ -65,6 +65,10 @@ def fold(pdf: pd.DataFrame, carry: _Carry | None, ttls_ms: np.ndarray):
     is_new = np.zeros((n, len(ttls_ms)), dtype=bool)
     next_expiry = np.zeros(len(ttls_ms), dtype=np.int64)
     for j, ttl in enumerate(ttls_ms):
+        if ttl <= 0:  # nothing ever expires later than it arrives: every arrival is new
+            is_new[:, j] = True
+            next_expiry[j] = ms[n - 1] + ttl
+            continue
         base = np.r_[0, np.cumsum(span + ttl + 1)[:-1]]
         adj = ms - gmin[gid] + base[gid]
         nxt = np.searchsorted(adj, adj + ttl, side="left")
@@ -132,3 +136,140 @@ def count_new(ttls_ms: Sequence[int]):
         )
 
     return run
+
+
+# --- hot keys: one key's arrivals split over many range partitions ----------
+#
+# A hot key's distinct arrival times are range-partitioned, so one key spans
+# several partitions.  Only the first key of a partition may continue from the
+# partition before, with an unknown expiry.  That expiry is at most the first
+# time + ttl, so the true first new arrival is one of the arrivals before that
+# point or the first one at or after it.  The chains from all those candidates
+# are followed together; where they all meet (node c), c is new whatever the
+# entry, and everything after it is decided locally.  Only the arrivals before
+# c (the "head") wait for the stitch, which folds heads in key order with the
+# expiry each earlier partition left (its "marker").
+
+NODE = ["exchange", "ticker", "_price", "_volume", "_ts_us", "_ms", "_first_seq"]
+
+
+def _groups(pdf: pd.DataFrame):
+    keys = [pdf[c].to_numpy() for c in SAME_KEY]
+    n = len(pdf)
+    start = np.zeros(n, dtype=bool)
+    start[0] = True
+    for a in keys:
+        start[1:] |= a[1:] != a[:-1]
+    bounds = np.flatnonzero(start)
+    gid = np.cumsum(start) - 1
+    ends = np.r_[bounds[1:], n]
+    return keys, gid, bounds, ends
+
+
+def _next_within(ms: np.ndarray, gid: np.ndarray, bounds: np.ndarray, ends: np.ndarray, ttl: int) -> np.ndarray:
+    """Per arrival, the index of the first arrival of its key at or after its time + ttl (n if none)."""
+    n = len(ms)
+    gmin = ms[bounds]
+    span = ms[ends - 1] - gmin
+    base = np.r_[0, np.cumsum(span + ttl + 1)[:-1]]
+    adj = ms - gmin[gid] + base[gid]
+    nxt = np.searchsorted(adj, adj + ttl, side="left")
+    nxt[nxt >= ends[gid]] = n
+    return nxt
+
+
+def _follow(is_new: np.ndarray, nxt: np.ndarray, frontier: np.ndarray) -> None:
+    n = len(nxt)
+    while frontier.size:
+        is_new[frontier] = True
+        frontier = nxt[frontier]
+        frontier = frontier[frontier < n]
+
+
+def _meeting_point(ms: np.ndarray, nxt: np.ndarray, end: int, ttl: int) -> int | None:
+    """Where the chains from every possible entry of the first key meet, or None."""
+    n = len(ms)
+    heads = np.flatnonzero(ms[:end] < ms[0] + ttl)
+    if nxt[0] < n:
+        heads = np.r_[heads, nxt[0]]
+    else:
+        return None
+    visited = np.zeros(n, dtype=bool)
+    visited[heads] = True
+    while heads.size > 1:
+        step = nxt[heads]
+        if (step >= n).any():
+            return None
+        step = np.unique(step)
+        step = step[~visited[step]]
+        visited[step] = True
+        heads = step
+    return int(heads[0])
+
+
+def local_chains(ttl_ms: int):
+    """Mark each distinct arrival (sorted by key and time) new, or as part of the head."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        ms = pdf["_ms"].to_numpy(np.int64)
+        n = len(ms)
+        keys, gid, bounds, ends = _groups(pdf)
+        nxt = _next_within(ms, gid, bounds, ends, ttl_ms)
+        is_new = np.zeros(n, dtype=bool)
+        head = np.zeros(n, dtype=bool)
+        c = _meeting_point(ms, nxt, int(ends[0]), ttl_ms)
+        if c is None:
+            head[: ends[0]] = True
+            starts = bounds[1:]
+        else:
+            head[:c] = True
+            starts = np.r_[c, bounds[1:]]
+        _follow(is_new, nxt, starts)
+        out = pdf[NODE].copy()
+        out["_kind"] = np.zeros(n, dtype=np.int32)
+        out["_head"] = head
+        out["_new"] = is_new & ~head
+        last = len(bounds) - 1
+        if last > 0 or c is not None:
+            lo = int(bounds[last])
+            exit_at = lo + int(np.flatnonzero(is_new[lo:])[-1])
+            marker = out.iloc[[exit_at]].copy()
+            marker["_kind"] = 1
+            marker["_head"] = False
+            marker["_new"] = False
+            out = pd.concat([out, marker], ignore_index=True)
+        yield out
+
+    return run
+
+
+def stitch_heads(ttl_ms: int):
+    """Fold head arrivals in (key, time) order, restarting the expiry at each marker."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, expiry = None, None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            cols = [pdf[c].to_numpy() for c in SAME_KEY]
+            ms = pdf["_ms"].to_numpy(np.int64)
+            kind = pdf["_kind"].to_numpy()
+            new = np.zeros(len(pdf), dtype=bool)
+            for i in range(len(pdf)):
+                k = tuple(a[i] for a in cols)
+                if k != key:
+                    key, expiry = k, None
+                if kind[i] == 1:
+                    expiry = ms[i] + ttl_ms
+                elif expiry is None or ms[i] >= expiry:
+                    new[i] = True
+                    expiry = ms[i] + ttl_ms
+            out = pdf[NODE][kind == 0].copy()
+            out["_new"] = new[kind == 0]
+            yield out
+
+    return run

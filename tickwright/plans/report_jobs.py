@@ -14,7 +14,7 @@ from tickwright.functions.symbols import canonical_symbol
 from tickwright.functions.times import utc_date
 from tickwright.operators import clean, decode, reports, stats
 from tickwright.operators.dedup import dedup_ttl as flag_repeats
-from tickwright.operators.dedup import dedup_ttl_counts, distinct_ticks
+from tickwright.operators.dedup import dedup_ttl_counts, distinct_ticks, hot_key_fraction, hot_keys
 from tickwright.plans.ingest import accepted_ticks, ingest
 from tickwright.plans.tables import Inputs
 from tickwright.schema import DEFAULT_TTL_SECONDS, KEY
@@ -198,19 +198,31 @@ def redelivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the repeat rule -----------------------------------------------------------
 
 
+def _hot_tick_keys(t: Inputs) -> DataFrame:
+    """Tick keys with very many arrivals, estimated from a sample of the raw messages."""
+    fraction = hot_key_fraction()
+    return hot_keys(accepted_ticks(t.sampled_messages(fraction)), fraction)
+
+
+def _hot_keys_of(arrivals: DataFrame) -> DataFrame:
+    """The same estimate from arrivals that are already decoded and stored."""
+    fraction = hot_key_fraction()
+    return hot_keys(arrivals.sample(fraction=fraction, seed=11), fraction)
+
+
 def dedup_ttl(spark: SparkSession, tables_dir: str, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
     t = _checked(spark, tables_dir)
-    return flag_repeats(accepted_ticks(t.messages), ttl_seconds)
+    return flag_repeats(accepted_ticks(t.messages), ttl_seconds, hot=_hot_tick_keys(t))
 
 
 def dedup_ttl_sweep(spark: SparkSession, tables_dir: str, ttls: Sequence[int] = DEFAULT_TTL_SWEEP) -> DataFrame:
     t = _checked(spark, tables_dir)
-    return dedup_ttl_counts(accepted_ticks(t.messages), ttls)
+    return dedup_ttl_counts(accepted_ticks(t.messages), ttls, hot=_hot_tick_keys(t))
 
 
 def duplicate_rates_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _checked(spark, tables_dir)
-    flagged = flag_repeats(accepted_ticks(t.messages), DEFAULT_TTL_SECONDS)
+    flagged = flag_repeats(accepted_ticks(t.messages), DEFAULT_TTL_SECONDS, hot=_hot_tick_keys(t))
     per_key = flagged.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("is_new")).alias("_dups"))
     return per_key.groupBy("exchange").agg(
         F.sum("_n").cast("bigint").alias("arrivals"),
@@ -228,7 +240,8 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("reject_reason").isNotNull()).alias("parse_failures"),
     )
     arrivals = clean.clean_ticks(decoded)
-    duplicates = flag_repeats(arrivals, DEFAULT_TTL_SECONDS).agg(F.count_if(~F.col("is_new")).alias("duplicates"))
+    flagged = flag_repeats(arrivals, DEFAULT_TTL_SECONDS, hot=_hot_keys_of(arrivals))
+    duplicates = flagged.agg(F.count_if(~F.col("is_new")).alias("duplicates"))
     load = distinct_ticks(arrivals.drop("seq"))
     inserted = anti_join_stored(load, t.stored).agg(F.count(F.lit(1)).alias("inserted"))
     zero = F.lit(0).cast("bigint")
@@ -253,7 +266,8 @@ def _interval_events(t: Inputs) -> DataFrame:
         (~ok).cast("long").alias("parse_failures"),
         F.lit(0).cast("long").alias("duplicates"),
     )
-    dups = flag_repeats(clean.clean_ticks(decoded), DEFAULT_TTL_SECONDS).filter(~F.col("is_new")).select(
+    arrivals = clean.clean_ticks(decoded)
+    dups = flag_repeats(arrivals, DEFAULT_TTL_SECONDS, hot=_hot_keys_of(arrivals)).filter(~F.col("is_new")).select(
         "ingested_at", F.lit(0).cast("long").alias("received"), F.lit(0).cast("long").alias("parse_failures"),
         F.lit(1).cast("long").alias("duplicates"),
     )

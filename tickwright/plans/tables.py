@@ -31,6 +31,10 @@ class Inputs:
     def messages(self) -> DataFrame:
         return spread_small_input(read_table(self.spark, self.dir, "feed_messages"))
 
+    def sampled_messages(self, fraction: float, seed: int = 11) -> DataFrame:
+        """A Bernoulli sample of the messages, taken right at the scan."""
+        return read_table(self.spark, self.dir, "feed_messages").sample(fraction=fraction, seed=seed)
+
     @property
     def stored(self) -> DataFrame:
         return read_table(self.spark, self.dir, "stored_ticks")
