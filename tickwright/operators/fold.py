@@ -248,26 +248,79 @@ def local_chains(ttl_ms: int):
 
 
 def stitch_heads(ttl_ms: int):
-    """Fold head arrivals in (key, time) order, restarting the expiry at each marker."""
+    """Fold head arrivals in (key, time) order, restarting the expiry at each marker.
+
+    Heads and markers split each batch into runs with one known starting
+    expiry (none at a new key, the carried one at the batch start, a
+    marker's time + ttl after a marker); each run is folded by the same
+    jumps as ``fold``.
+    """
+    never = np.iinfo(np.int64).min
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, expiry = None, None
+        carry_key, carry_expiry = None, never
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            cols = [pdf[c].to_numpy() for c in SAME_KEY]
-            ms = pdf["_ms"].to_numpy(np.int64)
+            keys, _, key_bounds, _ = _groups(pdf)
             kind = pdf["_kind"].to_numpy()
-            new = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                k = tuple(a[i] for a in cols)
-                if k != key:
-                    key, expiry = k, None
-                if kind[i] == 1:
-                    expiry = ms[i] + ttl_ms
-                elif expiry is None or ms[i] >= expiry:
-                    new[i] = True
-                    expiry = ms[i] + ttl_ms
+            ms = pdf["_ms"].to_numpy(np.int64)
+            n = len(pdf)
+            key_start = np.zeros(n, dtype=bool)
+            key_start[key_bounds] = True
+            continues = carry_key is not None and all(keys[j][0] == carry_key[j] for j in range(len(keys)))
+            # expiry in force before each row, where it is known from outside the run
+            after_marker = np.r_[False, kind[:-1] == 1]
+            run_start = (key_start | after_marker) & (kind == 0)
+            run_start[0] = kind[0] == 0
+            expiry_before = np.full(n, never, dtype=np.int64)
+            prev_ms = np.r_[0, ms[:-1]]
+            expiry_before[after_marker] = prev_ms[after_marker] + ttl_ms
+            expiry_before[key_start] = never
+            if continues and kind[0] == 0:
+                expiry_before[0] = carry_expiry
+            rows = np.flatnonzero(kind == 0)
+            new = np.zeros(n, dtype=bool)
+            if rows.size:
+                hms = ms[rows]
+                starts = run_start[rows]
+                starts[0] = True
+                for a in keys:
+                    col = a[rows]
+                    starts[1:] |= col[1:] != col[:-1]
+                # a marker between two heads of one key also ends a run
+                between = np.r_[False, (rows[1:] - rows[:-1]) > 1]
+                starts |= between
+                bounds = np.flatnonzero(starts)
+                gid = np.cumsum(starts) - 1
+                ends = np.r_[bounds[1:], len(rows)]
+                nxt = _next_within(hms, gid, bounds, ends, ttl_ms)
+                entry_expiry = expiry_before[rows[bounds]]
+                entries = np.empty(len(bounds), dtype=np.int64)
+                for g in range(len(bounds)):
+                    lo, hi = int(bounds[g]), int(ends[g])
+                    entries[g] = lo + np.searchsorted(hms[lo:hi], entry_expiry[g], side="left")
+                frontier = entries[entries < ends]
+                hnew = np.zeros(len(rows), dtype=bool)
+                _follow(hnew, nxt, frontier)
+                new[rows] = hnew
+            # state after the batch
+            carry_key = tuple(a[n - 1] for a in keys)
+            last_key_lo = int(key_bounds[-1])
+            tail = np.arange(last_key_lo, n)
+            markers = tail[kind[tail] == 1]
+            lo = last_key_lo
+            if markers.size:
+                lo = int(markers[-1]) + 1
+            got = np.flatnonzero(new[lo:])
+            if got.size:
+                carry_expiry = ms[lo + got[-1]] + ttl_ms
+            elif markers.size:
+                carry_expiry = ms[markers[-1]] + ttl_ms
+            elif last_key_lo == 0 and continues:
+                pass
+            else:
+                carry_expiry = never
             out = pdf[NODE][kind == 0].copy()
             out["_new"] = new[kind == 0]
             yield out
