@@ -27,6 +27,8 @@ CASES = [
     (report_jobs.check_stored_ticks, report_jobs.CHECK_STORED_TICKS_SQL),
     (report_jobs.peak_arrival_rate, report_jobs.PEAK_ARRIVAL_RATE_SQL),
     (report_jobs.feed_gaps, report_jobs.FEED_GAPS_SQL),
+    (report_jobs.late_ticks_by_day, report_jobs.LATE_TICKS_BY_DAY_SQL),
+    (report_jobs.clock_skew_ticks, report_jobs.CLOCK_SKEW_TICKS_SQL),
     (store_jobs.ticks_between, store_jobs.TICKS_BETWEEN_SQL),
     (store_jobs.write_tick_table, store_jobs.WRITE_TICK_TABLE_SQL),
     (store_jobs.export_delimited, store_jobs.EXPORT_DELIMITED_SQL),

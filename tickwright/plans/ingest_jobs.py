@@ -163,8 +163,9 @@ FROM feeds QUALIFY problem IS NOT NULL
 """
 
 # The whole ingest (decode, validate, canonicalise, round, keep the first arrival per key)
-# restated in SQL, independently of the Spark expressions above.
-DISTINCT_TICKS_SQL = r"""
+# restated in SQL, independently of the Spark expressions above.  ACCEPTED_CTES ends
+# with ``canonical``: every accepted arrival, one row per landed message.
+ACCEPTED_CTES = r"""
 WITH m AS (SELECT DISTINCT seq, exchange, format, payload, ingested_at FROM feed_messages /*WINDOW*/),
 j AS (
   SELECT *, CASE WHEN format IN ('JsonSnake', 'JsonNested') AND json_valid(payload)
@@ -242,7 +243,9 @@ canonical AS (
                 THEN regexp_replace(sym, '^(.+?)(USDT|USDC|BUSD|TUSD|USD|EUR|BTC|ETH|BNB)$', '\1-\2')
               ELSE sym END AS ticker,
          CAST(price AS DECIMAL(20,8)) AS price, CAST(volume AS DECIMAL(20,8)) AS volume, ts, ingested_at
-  FROM valid)
+  FROM valid)"""
+
+DISTINCT_TICKS_SQL = ACCEPTED_CTES + """
 SELECT exchange, ticker, price, volume, ts, min(ingested_at) AS ingested_at
 FROM canonical GROUP BY exchange, ticker, price, volume, ts
 """

@@ -15,6 +15,7 @@ from tickwright.functions.times import utc_date
 from tickwright.operators import clean, decode, reports, stats
 from tickwright.operators.dedup import dedup_ttl as flag_repeats
 from tickwright.operators.dedup import dedup_ttl_counts, distinct_ticks, hot_key_fraction, hot_keys
+from tickwright.plans import ingest_jobs
 from tickwright.plans.ingest import accepted_ticks, ingest
 from tickwright.plans.tables import Inputs
 from tickwright.schema import DEFAULT_TTL_SECONDS, KEY
@@ -430,6 +431,23 @@ FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800 * 1000000
 """
 
 
+# Late and early arrivals, over every accepted arrival of the ingest's SQL statement.
+LATE_TICKS_BY_DAY_SQL = ingest_jobs.ACCEPTED_CTES + """,
+l AS (SELECT exchange, epoch_us(ingested_at) - epoch_us(ts) AS lag_us,
+             CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS arrival_date, CAST(ts AS DATE) AS ts_date
+      FROM canonical)
+SELECT exchange, arrival_date, count(*) AS late_ticks, max(lag_us / 1e6) AS max_lag_seconds,
+       count(*) FILTER (WHERE ts_date < arrival_date) AS other_day
+FROM l WHERE lag_us > 600 * 1000000 GROUP BY exchange, arrival_date
+"""
+
+CLOCK_SKEW_TICKS_SQL = ingest_jobs.ACCEPTED_CTES + """
+SELECT exchange, count(*) AS ticks, max((epoch_us(ts) - epoch_us(ingested_at)) / 1000.0) AS max_ahead_ms,
+       min(ingested_at) AS first_seen
+FROM canonical WHERE epoch_us(ts) > epoch_us(ingested_at) GROUP BY exchange
+"""
+
+
 def approx_heavy_instruments(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Instruments with at least ``share`` of all accepted messages (canonical ticker, each seq once)."""
     t = _checked(spark, tables_dir)
