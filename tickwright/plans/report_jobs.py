@@ -448,6 +448,16 @@ FROM canonical WHERE epoch_us(ts) > epoch_us(ingested_at) GROUP BY exchange
 """
 
 
+FEED_VOLUME_BY_HOUR_SQL = ingest_jobs.ACCEPTED_CTES + """,
+landed AS (SELECT exchange, date_trunc('hour', make_timestamp(epoch_us(ingested_at))) AS hour, count(*) AS n
+           FROM m GROUP BY ALL),
+ok AS (SELECT exchange, date_trunc('hour', make_timestamp(epoch_us(ingested_at))) AS hour, count(*) AS n
+       FROM canonical GROUP BY ALL)
+SELECT l.exchange, l.hour, l.n AS messages, coalesce(o.n, 0) AS accepted, l.n - coalesce(o.n, 0) AS rejected
+FROM landed l LEFT JOIN ok o ON l.exchange IS NOT DISTINCT FROM o.exchange AND l.hour = o.hour
+"""
+
+
 def approx_heavy_instruments(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Instruments with at least ``share`` of all accepted messages (canonical ticker, each seq once)."""
     t = _checked(spark, tables_dir)
