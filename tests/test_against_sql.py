@@ -30,6 +30,7 @@ CASES = [
     (report_jobs.late_ticks_by_day, report_jobs.LATE_TICKS_BY_DAY_SQL),
     (report_jobs.clock_skew_ticks, report_jobs.CLOCK_SKEW_TICKS_SQL),
     (report_jobs.feed_volume_by_hour, report_jobs.FEED_VOLUME_BY_HOUR_SQL),
+    (report_jobs.redelivery_delays, report_jobs.REDELIVERY_DELAYS_SQL),
     (store_jobs.ticks_between, store_jobs.TICKS_BETWEEN_SQL),
     (store_jobs.write_tick_table, store_jobs.WRITE_TICK_TABLE_SQL),
     (store_jobs.export_delimited, store_jobs.EXPORT_DELIMITED_SQL),

@@ -458,6 +458,21 @@ FROM landed l LEFT JOIN ok o ON l.exchange IS NOT DISTINCT FROM o.exchange AND l
 """
 
 
+# Repeat arrivals of a tick key after its first arrival, by delay bucket, over the ingest's accepted arrivals.
+REDELIVERY_DELAYS_SQL = ingest_jobs.ACCEPTED_CTES + """,
+r AS (SELECT exchange, epoch_us(ingested_at) AS at_us,
+             min(epoch_us(ingested_at)) OVER (PARTITION BY exchange, ticker, price, volume, ts) AS first_us,
+             row_number() OVER (PARTITION BY exchange, ticker, price, volume, ts ORDER BY ingested_at) AS nth
+      FROM canonical),
+d AS (SELECT exchange, (at_us - first_us) // 1000 AS delay_ms FROM r WHERE nth > 1)
+SELECT exchange,
+       CASE WHEN delay_ms < 1000 THEN '<1s' WHEN delay_ms < 60000 THEN '1s-60s'
+            WHEN delay_ms < 300000 THEN '60s-300s' WHEN delay_ms < 900000 THEN '300s-900s'
+            WHEN delay_ms < 3600000 THEN '900s-1h' ELSE '>=1h' END AS bucket,
+       count(*) AS repeats, max(delay_ms) AS max_delay_ms
+FROM d GROUP BY ALL
+"""
+
 def approx_heavy_instruments(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Instruments with at least ``share`` of all accepted messages (canonical ticker, each seq once)."""
     t = _checked(spark, tables_dir)
