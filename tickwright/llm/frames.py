@@ -107,16 +107,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_list(values: Iterable[int]) -> Column:
+    """A constant array of whole numbers."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
 def range_index(value: Column, splits: Sequence[int]) -> Column:
     """The number of ascending ``splits`` that are at most ``value``, found by binary search."""
     if not splits:
-        return F.lit(0)
-    bounds = F.array(*[F.lit(int(s)) for s in splits])
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(splits).bit_length()))])
+        return F.lit(0).cast("long")
+    bounds, steps = number_list(splits), number_list(1 << i for i in reversed(range(len(splits).bit_length())))
     return F.aggregate(
         steps,
-        F.lit(0),
+        F.lit(0).cast("long"),
         lambda found, step: F.when(
-            (found + step <= len(splits)) & (F.get(bounds, found + step - 1) <= value), found + step
+            (found + step <= len(splits)) & (F.get(bounds, (found + step - 1).cast("int")) <= value), found + step
         ).otherwise(found),
     )
