@@ -21,7 +21,7 @@ from tickwright.llm.frames import WordTable, as_bytes, sums, text_slices
 PIECE_MODEL = "piece_bpe_32k.model"
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
-VOCABULARY_LIMIT = 1_000_000  # distinct words remembered by a task before it starts afresh
+VOCABULARY_LIMIT = 300_000  # distinct words remembered by a task before it starts afresh
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright.session import fresh_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ MIN_SIMILARITY = 0.8
 MAX_DISTANCE = 3
 TEXT_CELL_ROWS = 1024
 VERIFIED_AT_ONCE = 512
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 PLAIN = bytes(
     48 if chr(b).isdigit() and b < 128 else b if b >= 128 or chr(b).isalpha() or b == 10 else 32 for b in range(256)

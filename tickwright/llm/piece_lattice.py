@@ -29,7 +29,7 @@ from tickwright.llm.frames import WordTable, sums, text_slices
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BEST = 3
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 400_000
 SCALE = 10_000  # scores are whole numbers, so that equal paths compare as equal
 WORD = re.compile(r" *[^ \n.,]+| *[.,]+| +|\n")
 
