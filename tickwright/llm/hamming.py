@@ -26,6 +26,7 @@ from tickwright.llm.frames import whole_groups
 FANOUT = 8
 CELL_ROWS = 4096
 PAIRS_AT_ONCE = 1 << 20
+CELL_SHIFT = 40  # below it, a cell number holds the chunks of an overfull block
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -92,18 +93,33 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
             labels = labels[labels]
 
 
+def block_edges(distance: int) -> tuple[list[tuple[int, int]], int]:
+    """The first and last bit of each of ``distance`` + 1 blocks, and the width of the widest."""
+    edges = [64 * i // (distance + 1) for i in range(distance + 2)]
+    blocks = list(zip(edges, edges[1:], strict=False))
+    return blocks, max(b - a for a, b in blocks)
+
+
+def first_meetings(cells: np.ndarray, differences: np.ndarray, distance: int) -> np.ndarray:
+    """Which pairs do not also meet in the cell of an earlier block, given the bits in which they differ."""
+    blocks, width = block_edges(distance)
+    block = cells >> (CELL_SHIFT + width)
+    first = np.full(len(cells), len(blocks))
+    for i, (a, b) in reversed(list(enumerate(blocks))):
+        first[(differences >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1) == 0] = i
+    return first == block
+
+
 def deal_into_cells(df: DataFrame, column: str, distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Send rows to tasks so that any two fingerprints within ``distance`` bits share a ``cell``, sorted by it.
 
     The table of overfull blocks is broadcast: it has at most one row per block
     value, whatever the number of fingerprints.
     """
-    blocks = distance + 1
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    width = max(b - a for a, b in zip(edges, edges[1:], strict=False))
+    blocks, width = block_edges(distance)
     keys = [
         F.shiftrightunsigned(column, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) + F.lit(i << width)
-        for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+        for i, (a, b) in enumerate(blocks)
     ]
     members = df.withColumn("block", F.explode(F.array(*keys)))
     overfull = (
@@ -112,7 +128,7 @@ def deal_into_cells(df: DataFrame, column: str, distance: int, cell_rows: int =
     )
     chunk = F.pmod(F.xxhash64(column), F.coalesce("chunks", F.lit(1)))
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("chunks", F.lit(1)) - 1))
-    cell = F.shiftleft("block", 40) + F.shiftleft(F.least("chunk", "partner"), 20) + F.greatest("chunk", "partner")
+    cell = F.shiftleft("block", CELL_SHIFT) + F.shiftleft(F.least("chunk", "partner"), 20) + F.greatest("chunk", "partner")
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         members.join(F.broadcast(overfull), "block", "left")

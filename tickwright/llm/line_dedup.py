@@ -3,14 +3,15 @@
 Lines are compared in a normal form: lower case, digits as 0, punctuation and
 spacing ignored.  Distinct lines get a SimHash of their words; those whose
 fingerprints agree on a block of bits and differ in few bits overall are
-candidates, and an edit similarity confirms them.  Of every connected group of
+candidates, and the edit similarity of their word sequences confirms them.  Of every connected group of
 lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 import os.path
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.frames import broadcast_if_small, spread_small_input
 from tickwright.llm.components import connected_components
 from tickwright.llm.frames import as_bytes, saved, text_slices, whole_groups
-from tickwright.llm.hamming import GrayIndex, deal_into_cells, join_labels, near_links
+from tickwright.llm.hamming import GrayIndex, deal_into_cells, first_meetings, join_labels, near_links
 from tickwright.llm.simhash import majority_bits
 
 MIN_WORDS = 5
@@ -49,7 +50,7 @@ def normal_lines(text: bytes) -> list[list[bytes]]:
     return [line.split() for line in text.decode().lower().encode().translate(PLAIN).split(b"\n")]
 
 
-def edit_distance(a: str, b: str) -> int:
+def edit_distance(a: Sequence, b: Sequence) -> int:
     """Insertions, deletions and replacements from ``a`` to ``b``, a column of the table at a time as bits."""
     shared = len(os.path.commonprefix([a, b]))
     a, b = a[shared:], b[shared:]
@@ -57,13 +58,13 @@ def edit_distance(a: str, b: str) -> int:
     a, b = a[: len(a) - shared], b[: len(b) - shared]
     if not a or not b:
         return len(a) + len(b)
-    places: dict[str, int] = {}
-    for i, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << i
+    places: dict = {}
+    for i, item in enumerate(a):
+        places[item] = places.get(item, 0) | 1 << i
     full, top = (1 << len(a)) - 1, 1 << len(a) - 1
     rises, falls, distance = full, 0, len(a)
-    for char in b:
-        match = places.get(char, 0)
+    for item in b:
+        match = places.get(item, 0)
         level = (((match & rises) + rises) ^ rises) | match | falls
         up, down = falls | full & ~(level | rises), rises & level
         distance += bool(up & top) - bool(down & top)
@@ -73,7 +74,7 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
-def similar(a: str, b: str, at_least: float) -> bool:
+def similar(a: Sequence, b: Sequence, at_least: float) -> bool:
     longest = max(len(a), len(b))
     allowed = (1 - at_least) * longest
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
@@ -87,21 +88,21 @@ def line_marks(docs: DataFrame, min_words: int) -> DataFrame:
         for batch in text_slices(batches, "text"):
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            owners, places, keys, sizes, hashes = [], [], [], [], []
-            for row, text in enumerate(as_bytes(batch.column("text"))):
-                for place, words in enumerate(normal_lines(text)):
-                    if len(words) >= min_words:
-                        owners.append(row)
-                        places.append(place)
-                        keys.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
-                        sizes.append(len(words))
-                        hashes.extend(map(known.__getitem__, words))
-            bits = majority_bits(np.array(hashes, np.uint64), np.array(sizes, np.int64))
+            lines = [
+                (row, place, words)
+                for row, text in enumerate(as_bytes(batch.column("text")))
+                for place, words in enumerate(normal_lines(text))
+                if len(words) >= min_words
+            ]
+            sizes = np.fromiter([len(words) for _, _, words in lines], np.int64, len(lines))
+            words = chain.from_iterable([words for _, _, words in lines])
+            bits = majority_bits(np.fromiter(map(known.__getitem__, words), np.uint64, sizes.sum()), sizes)
+            keys = np.array([xxhash.xxh3_64_intdigest(b" ".join(words)) for _, _, words in lines], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(owners, pa.int64())),
-                    pa.array(places, pa.int32()),
-                    pa.array(np.array(keys, np.uint64).view(np.int64)),
+                    batch.column("doc_id").take(pa.array([row for row, _, _ in lines], pa.int64())),
+                    pa.array([place for _, place, _ in lines], pa.int32()),
+                    pa.array(keys.view(np.int64)),
                     pa.array(bits.view(np.int64)),
                 ],
                 ["doc_id", "line", "key", "fingerprint"],
@@ -133,14 +134,17 @@ def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def similar_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """Links (a, b) between keys that connect all lines near in fingerprint and in edits."""
+    """Links (a, b) between keys that connect all lines near in fingerprint and in edits of their words."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", TEXT_CELL_ROWS):
-            keys, lines = table.column("key").to_numpy(), table.column("line_text").to_pylist()
+            keys, cells = table.column("key").to_numpy(), table.column("cell").to_numpy()
+            lines = [line.split() for line in table.column("line_text").to_pylist()]
             codes = table.column("fingerprint").to_numpy().view(np.uint64)
             labels = np.arange(len(keys))
-            for left, right in GrayIndex(table.column("cell").to_numpy(), codes).near_pairs(max_distance):
+            for left, right in GrayIndex(cells, codes).near_pairs(max_distance):
+                own = first_meetings(cells[left], codes[left] ^ codes[right], max_distance)
+                left, right = left[own], right[own]
                 while len(left):
                     some = list(zip(left[:VERIFIED_AT_ONCE], right[:VERIFIED_AT_ONCE], strict=True))
                     true = np.array([p for p in some if similar(lines[p[0]], lines[p[1]], min_similarity)], np.int64)
