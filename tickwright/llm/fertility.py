@@ -128,7 +128,7 @@ def measure(batch: pa.RecordBatch, vocabulary: WordTokens, bands: dict[str | Non
     symbol = sums(vocabulary.symbol[tokens], np.cumsum(per_text)) / total
 
     band = [bands.get(code, bands[None]) for code in batch.column("lang").to_pylist()]
-    limit = lambda name: np.array([getattr(b, name) for b in band])
+    limit = lambda name: np.array([getattr(b, name) for b in band])
     fits = (
         (fertility >= limit("min_chars_per_token"))
         & (fertility <= limit("max_chars_per_token"))
