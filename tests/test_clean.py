@@ -17,8 +17,8 @@ def canon(spark, symbols):
 @pytest.mark.parametrize(
     "raw,expected",
     [
-        ("BTCUSDT", "BTC-USDT"), ("BTC/USDT", "BTC-USDT"), ("BTC-USDT", "BTC-USDT"), ("btc-usdt", "BTC-USDT"),
-        ("ETHUSDC", "ETH-USDC"), ("SOLUSDT", "SOL-USDT"), ("DOTUSD", "DO-TUSD"), ("BNBUSD", "BN-BUSD"),
+        ("orbxusdt", "ORBX-USDT"), ("Klt-Usd", "KLT-USD"), ("KLT/XYZ", "KLT-XYZ"), ("JMRDUSDC", "JMRD-USDC"),
+        ("DOTUSD", "DO-TUSD"), ("BNBUSD", "BN-BUSD"),
         ("TUSD", "T-USD"), ("USDT", "USDT"), ("AAPL", "AAPL"), ("A/B-C", "A/B-C"),
         (" JMRD/EUR\t", "JMRD-EUR"), (" orbx/usdt ", "ORBX-USDT"), ("XHBTC", "XH-BTC"),
     ],
@@ -37,8 +37,8 @@ def test_canonicalising_twice_equals_once(spark, symbols):
 @pytest.mark.parametrize(
     "exchange,ticker,price,volume,rule",
     [
-        ("ExchangeA", "BTC-USDT", "64250.50", "1.2", None),
-        ("ExchangeA", "BTC-USDT", "64250.50", "0", None),
+        ("Q", "KLT-USD", "812", "0.004", None),
+        ("Q", "KLT-USD", "812", "0", None),
         ("ExchangeA", "BTC-USDT", "0.000000004", "1", None),
         ("", "BTC-USDT", "1", "1", "blank_exchange"),
         ("   ", "BTC-USDT", "1", "1", "blank_exchange"),

@@ -25,34 +25,45 @@ def table_rows(spark, path):
     return sorted(tick_table.read_tick_table(spark, path).drop("ts_date").collect())
 
 
-def test_three_instruments_then_replays_add_nothing(spark):
+def test_append_adds_only_missing_ticks(spark):
+    """Stored keys are skipped and keep their arrival; of copies within a load the first arrival counts."""
     path = fresh_dir(spark, "t")
-    tick_table.write_tick_table(ticks(spark, []), path)
-    load = ticks(spark, [("A", s, "1", "1", T0, T0) for s in ["BTC-USDT", "ETH-USDT", "SOL-USDT"]])
-    tick_table.append_ticks(spark, load, path)
-    assert len(table_rows(spark, path)) == 3
-    tick_table.append_ticks(spark, load, path)
-    assert len(table_rows(spark, path)) == 3
-
-
-def test_same_tick_twice_in_one_load_keeps_earliest(spark):
-    path = fresh_dir(spark, "t")
-    tick_table.write_tick_table(ticks(spark, []), path)
-    later = T0 + timedelta(seconds=5)
-    tick_table.append_ticks(spark, ticks(spark, [("A", "X", "1", "1", T0, later), ("A", "X", "1.0", "1", T0, T0)]), path)
-    rows = table_rows(spark, path)
-    assert len(rows) == 1 and rows[0].ingested_at == T0.replace(tzinfo=None)
+    hours = [T0 + timedelta(hours=h) for h in range(4)]
+    stored = [("Q", "KLT-USD", "812", "0.5", hours[0], hours[1])]
+    tick_table.write_tick_table(ticks(spark, stored), path)
+    load = ticks(spark, [
+        ("Q", "KLT-USD", "812.0", "0.50", hours[0], hours[0]),
+        ("R", "KLT-USD", "812", "0.5", hours[0], hours[3]),
+        ("R", "KLT-USD", "812", "0.5", hours[0], hours[2]),
+        ("Q", "KLT-USD", "812", "0.5", T0 + timedelta(days=2), hours[3]),
+    ])
+    for _ in range(2):
+        tick_table.append_ticks(spark, load, path)
+        found = {(r.exchange, r.ts): r.ingested_at for r in table_rows(spark, path)}
+        assert len(table_rows(spark, path)) == 3
+        assert found == {
+            (e, t.replace(tzinfo=None)): at.replace(tzinfo=None)
+            for e, t, at in [("Q", hours[0], hours[1]), ("R", hours[0], hours[2]), ("Q", T0 + timedelta(days=2), hours[3])]
+        }
 
 
-def test_prices_apart_are_two_rows_and_stored_rows_keep_arrival(spark):
+def test_compaction_leaves_no_day_with_more_files(spark):
     path = fresh_dir(spark, "t")
-    tick_table.write_tick_table(ticks(spark, [("A", "X", "64000", "1", T0, T0)]), path)
-    later = T0 + timedelta(hours=1)
-    tick_table.append_ticks(spark, ticks(spark, [("A", "X", "64000", "1", T0, later), ("A", "X", "64001", "1", T0, later)]), path)
-    rows = table_rows(spark, path)
-    assert [(r.price, r.ingested_at) for r in rows] == [
-        (Decimal("64000"), T0.replace(tzinfo=None)), (Decimal("64001"), later.replace(tzinfo=None))
-    ]
+    days = [T0, T0 + timedelta(days=1), T0 + timedelta(days=2)]
+    tick_table.write_tick_table(ticks(spark, [("Q", f"A{i}", "1", "1", d, d) for d in days for i in range(3)]), path)
+    for i in range(3):
+        tick_table.append_ticks(spark, ticks(spark, [("Q", f"B{i}", "1", "1", days[0], days[0])]), path)
+
+    def files():
+        rows = tick_table.read_tick_table(spark, path).select("ts_date", F.input_file_name().alias("f")).distinct()
+        return {d: sorted(r.f for r in rows.collect() if r.ts_date == d.date()) for d in days}
+
+    before, rows = files(), table_rows(spark, path)
+    tick_table.compact_tick_days(spark, path, [d.date() for d in days[:2]])
+    after = files()
+    assert table_rows(spark, path) == rows
+    assert len(before[days[0]]) > 1 and len(after[days[0]]) == len(after[days[1]]) == 1
+    assert after[days[2]] == before[days[2]]
 
 
 def test_values_equal_after_rounding_collide(spark):

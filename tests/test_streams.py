@@ -3,6 +3,7 @@
 import pytest
 
 from tickwright.plans import ingest_jobs, report_jobs, store_jobs, stream_jobs
+from tickwright.sources import landing
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,22 @@ def test_stream_ingest_with_files_landing_out_of_order(spark, small_dir):
     run_to_end(start_ingest_stream(spark, read_messages_stream(spark, landing, 2), targets, run_id="reversed"))
     got = tick_table.read_tick_table(spark, targets.table).drop("ts_date")
     assert rows(got) == rows(store_jobs.append_ticks(spark, small_dir))
+
+
+def test_streams_equal_batch_jobs_with_several_files_a_day(spark, tables_root, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 60)
+    tables = f"{tables_root}/sf0.001"
+    news = {r.seq for r in stream_jobs.dedup_stream(spark, tables).collect()}
+    assert news == {r.seq for r in report_jobs.dedup_ttl(spark, tables).filter("is_new").collect()}
+
+
+def test_jobs_on_a_feed_without_rejects_or_messages(spark, tmp_path, tables_root):
+    source = f"{tables_root}/sf0.001"
+    for name in ("feeds", "stored_ticks", "batch_log"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{source}/feed_messages.parquet").limit(0).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    for job in (
+        ingest_jobs.quarantine_rejects, report_jobs.metrics_report, report_jobs.backlog_depth, store_jobs.land_feed_messages
+    ):
+        assert job(spark, str(tmp_path)).count() == 0
+    assert stream_jobs.feed_gaps_stream(spark, source, idle_seconds=0).count() == 0

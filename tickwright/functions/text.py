@@ -43,12 +43,12 @@ def parse_decimal_text(c: Column) -> tuple[Column, Column, Column]:
 
     Returns ``(well_formed, value, negative)``: ``value`` is the exact
     decimal(38,18) or null when the text is malformed or too large to hold;
-    ``negative`` tells the sign of a well-formed value.
+    ``negative`` tells whether a well-formed value is below zero, however small.
     """
     well_formed = F.coalesce(c.rlike(DECIMAL_TEXT), F.lit(False))
     stripped = strip_number_ws(c)
     value = F.when(well_formed, stripped.try_cast(EXACT_DECIMAL))
-    negative = well_formed & stripped.startswith("-")
+    negative = well_formed & stripped.rlike("^-[0-9.]*[1-9]")
     return well_formed, value, negative
 
 

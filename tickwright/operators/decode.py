@@ -43,8 +43,8 @@ MIN_EPOCH_MS, MAX_EPOCH_MS = -62135596800000, 253402300799999
 MIN_EPOCH_S, MAX_EPOCH_S = -62135596800, 253402300799
 
 # ISO-8601 date-time with optional fraction and optional Z or +-hh:mm offset.
-ISO_DATETIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_HAS_ZONE = "(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_DATETIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\\z"
+_HAS_ZONE = "(Z|[+-][0-9]{2}:[0-9]{2})\\z"
 
 RAW_COLUMNS = ["seq", "exchange", "format", "payload", "ingested_at"]
 DECODED_COLUMNS = [
@@ -287,7 +287,7 @@ def _verdicts(staged: DataFrame) -> DataFrame:
     price_not_positive = F.coalesce((c("_price") <= 0) | (c("_price_over") & c("_price_neg")), F.lit(False)) | (
         c("_price").isNull() & ~c("_price_over")
     )
-    volume_negative = F.coalesce((c("_volume") < 0) | (c("_volume_over") & c("_volume_neg")), F.lit(False)) | (
+    volume_negative = F.coalesce(c("_volume_neg"), F.lit(False)) | (
         c("_volume").isNull() & ~c("_volume_over")
     )
     too_large = c("_price_over") | c("_volume_over")

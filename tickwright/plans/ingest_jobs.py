@@ -17,6 +17,7 @@ from tickwright.schema import TICK_COLUMNS
 from tickwright.session import fresh_dir
 from tickwright.sources import feeds as feed_io
 from tickwright.sources.tick_table import read_tick_table, write_tick_table
+from tickwright.streaming.sinks import read_back
 
 DEFAULT_FEED = "Halvex"
 
@@ -88,7 +89,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = decode.once_per_seq(clean.rejected(decode.parse_messages(t.messages)))
     path = fresh_dir(spark, "quarantine")
     write_quarantine(rejects, path, batch_id=0)
-    return spark.read.parquet(path).drop("batch_id")
+    return read_back(spark, path, rejects.schema)
 
 
 def write_quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:

@@ -283,6 +283,9 @@ def _arrival_span_us(messages: DataFrame) -> tuple[int, int]:
 def metrics_report(spark: SparkSession, tables_dir: str, every_seconds: int = 3600) -> DataFrame:
     t = _checked(spark, tables_dir)
     first_us, last_us = _arrival_span_us(t.messages)
+    if first_us is None:
+        columns = "report_at timestamp, received long, written long, duplicates long, parse_failures long"
+        return spark.createDataFrame([], columns)
     spine = reports.interval_spine(spark, first_us, last_us, every_seconds)
     running = reports.cumulative_by_interval(
         spine, _interval_events(t), "ingested_at", ["received", "parse_failures", "duplicates"], every_seconds
@@ -296,6 +299,8 @@ def metrics_report(spark: SparkSession, tables_dir: str, every_seconds: int = 36
 def backlog_depth(spark: SparkSession, tables_dir: str, every_seconds: int = 3600) -> DataFrame:
     t = _checked(spark, tables_dir)
     first_us, last_us = _arrival_span_us(t.messages)
+    if first_us is None:
+        return spark.createDataFrame([], "interval_end timestamp, arrived long, consumed long, depth long")
     spine = reports.interval_spine(spark, first_us, last_us, every_seconds)
     status = reports.message_status(decode.parse_messages(t.messages))
     arrived = reports.cumulative_by_interval(

@@ -20,9 +20,10 @@ from tickwright.plans import ingest_jobs
 from tickwright.plans.ingest import ingest
 from tickwright.plans.tables import Inputs
 from tickwright.schema import KEY, LANDED_SCHEMA, TICK_COLUMNS
-from tickwright.session import fresh_dir
+from tickwright.session import fresh_dir, work_root
 from tickwright.sources import tick_table
 from tickwright.sources.feeds import require_known_formats
+from tickwright.streaming.sinks import read_back
 
 DEFAULT_TICKER = "ORBX-USDT"
 DEFAULT_RANGE = (datetime(2026, 2, 28, tzinfo=timezone.utc), datetime(2026, 3, 1, tzinfo=timezone.utc))
@@ -115,7 +116,7 @@ def land_messages(spark: SparkSession, messages: DataFrame, path: str) -> None:
     landed already on its own arrival day: only those day folders are read.
     """
     batch = once_per_seq(messages).withColumn("arrival_date", utc_date(F.col("ingested_at")))
-    days = [r[0] for r in batch.select("arrival_date").distinct().collect()]
+    days = [r[0] for r in messages.select(utc_date(F.col("ingested_at"))).distinct().collect()]
     if not days:
         return
     try:
@@ -134,7 +135,7 @@ def land_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "landed")
     land_messages(spark, t.messages, path)
     land_messages(spark, t.messages, path)
-    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return read_back(spark, path, LANDED_SCHEMA)
 
 
 def _export(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
@@ -163,6 +164,7 @@ def replay_exported_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each rendered message gets a seq from a hash of its tick key.
     """
     t = Inputs(spark, tables_dir)
+    require_known_formats(t.feeds)
     single = t.feeds.groupBy("name").agg(F.countDistinct("format").alias("_n"), F.first("format").alias("_fmt")).filter(
         F.col("_n") == 1
     )
@@ -181,7 +183,8 @@ def reconcile_stored_with_feed(spark: SparkSession, tables_dir: str) -> DataFram
     """Key differences between the stored table and a fresh ingest, on days both cover."""
     t = Inputs(spark, tables_dir)
     require_known_formats(t.feeds, t.messages)
-    fresh = ingest(t.messages).withColumn("ts_date", utc_date(F.col("ts")))
+    work_root(spark)
+    fresh = ingest(t.messages).withColumn("ts_date", utc_date(F.col("ts"))).checkpoint()
     stored = t.stored.withColumn("ts_date", utc_date(F.col("ts")))
     common = fresh.select("ts_date").distinct().join(stored.select("ts_date").distinct(), "ts_date")
     f = fresh.join(broadcast_if_small(common), "ts_date").select(*KEY, "ts_date", F.col("ingested_at").alias("_f_at"))

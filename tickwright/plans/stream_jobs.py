@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickwright.operators import decode, reports, stats
 from tickwright.operators.clean import clean_ticks, rejected
@@ -103,7 +104,7 @@ def decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _run(_landed_stream(spark, t).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
          .foreachBatch(batch), "decode")
-    return spark.read.parquet(out).select(*[f.name for f in DECODED_SCHEMA.fields])
+    return sinks.read_back(spark, out, DECODED_SCHEMA)
 
 
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +118,7 @@ def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _run(_landed_stream(spark, t).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
          .foreachBatch(batch), "quarantine")
-    cols = [f.name for f in MESSAGES_SCHEMA.fields] + ["reject_reason"]
-    return spark.read.parquet(out).select(*cols)
+    return sinks.read_back(spark, out, StructType([*MESSAGES_SCHEMA.fields, StructField("reject_reason", StringType())]))
 
 
 def feed_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,11 +143,15 @@ def feed_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _run(_landed_stream(spark, t).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
          .foreachBatch(batch), "counters")
-    return spark.read.parquet(increments).groupBy("exchange").agg(
+    counted = sinks.read_back(spark, increments, "exchange string, received long, parse_failures long")
+    return counted.groupBy("exchange").agg(
         F.sum("received").cast("bigint").alias("received"), F.sum("parse_failures").cast("bigint").alias("parse_failures")
     )
 
 
+NEW_ARRIVALS = "seq long, exchange string, ticker string, _price string, _volume string, _ts_us long, _at_us long"
+
+
 def _new_arrivals_stream(spark: SparkSession, stream: DataFrame, ttl_seconds: int) -> DataFrame:
     """Arrivals the repeat rule marks new, with the per-key expiry held in checkpointed state."""
     arrivals = clean_ticks(parse_messages(stream)).select(
@@ -163,7 +167,7 @@ def _new_arrivals_stream(spark: SparkSession, stream: DataFrame, ttl_seconds: in
         "exchange", "ticker", "_price", "_volume", "_ts_us"
     ).applyInPandasWithState(
         ttl_state.new_arrivals(ttl_seconds * 1000),
-        "seq long, exchange string, ticker string, _price string, _volume string, _ts_us long, _at_us long",
+        NEW_ARRIVALS,
         "expiry long",
         "append",
         GroupStateTimeout.EventTimeTimeout,
@@ -188,7 +192,7 @@ def dedup_stream(spark: SparkSession, tables_dir: str, ttl_seconds: int = DEFAUL
     news = _new_arrivals_stream(spark, _landed_stream(spark, t), ttl_seconds)
     _run(news.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", fresh_dir(spark, "checkpoint")).outputMode("append"), "dedup")
-    return _typed_arrivals(spark.read.parquet(out))
+    return _typed_arrivals(sinks.read_back(spark, out, NEW_ARRIVALS))
 
 
 def metrics_report_stream(spark: SparkSession, tables_dir: str, every_seconds: int = 3600) -> DataFrame:
@@ -213,11 +217,14 @@ def metrics_report_stream(spark: SparkSession, tables_dir: str, every_seconds: i
     _run(news.writeStream.format("parquet").option("path", news_out)
          .option("checkpointLocation", fresh_dir(spark, "checkpoint")).outputMode("append"), "metrics_dedup")
 
-    counted = spark.read.parquet(increments)
+    counted = sinks.read_back(spark, increments, "ingested_at timestamp, received long, parse_failures long")
     first_us, last_us = counted.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
+    if first_us is None:
+        columns = "report_at timestamp, received long, written long, duplicates long, parse_failures long"
+        return spark.createDataFrame([], columns)
     spine = reports.interval_spine(spark, first_us, last_us, every_seconds)
     events = counted.select("ingested_at", "received", "parse_failures", F.lit(0).cast("long").alias("new_rows")).unionByName(
-        _typed_arrivals(spark.read.parquet(news_out)).select(
+        _typed_arrivals(sinks.read_back(spark, news_out, NEW_ARRIVALS)).select(
             "ingested_at", F.lit(0).cast("long").alias("received"), F.lit(0).cast("long").alias("parse_failures"),
             F.lit(1).cast("long").alias("new_rows"),
         )
@@ -237,6 +244,8 @@ def feed_gaps_stream(spark: SparkSession, tables_dir: str, idle_seconds: int = 1
     buckets, so messages that arrive out of order still split a gap.
     """
     t = Inputs(spark, tables_dir)
+    if idle_seconds <= 0:
+        return reports.feed_gaps(t.messages.limit(0), 0, idle_seconds)
     parts = fresh_dir(spark, "gap-buckets")
     idle_us = idle_seconds * 1_000_000
 
@@ -248,7 +257,7 @@ def feed_gaps_stream(spark: SparkSession, tables_dir: str, idle_seconds: int = 1
 
     _run(_landed_stream(spark, t).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
          .foreachBatch(batch), "gaps")
-    merged = spark.read.parquet(parts)
+    merged = sinks.read_back(spark, parts, "exchange string, first_at timestamp, last_at timestamp")
     as_of_us = merged.agg(F.max(F.unix_micros("last_at"))).first()[0]
     edges = merged.select("exchange", F.col("first_at").alias("ingested_at")).unionByName(
         merged.select("exchange", F.col("last_at").alias("ingested_at"))
@@ -275,7 +284,7 @@ def latest_tick_per_instrument_stream(spark: SparkSession, tables_dir: str) -> D
     _run(_landed_stream(spark, t).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
          .foreachBatch(batch), "latest")
     stored_best = stats.latest_ticks(t.stored, 1).drop("rank").withColumn("_stored", F.lit(0))
-    streamed = spark.read.parquet(candidates).drop("batch_id").withColumn("_stored", F.lit(1))
+    streamed = sinks.read_back(spark, candidates, t.stored.select(*KEY, "ingested_at").schema).withColumn("_stored", F.lit(1))
     pool = stored_best.unionByName(streamed).groupBy(*KEY).agg(
         F.min(F.struct("_stored", "ingested_at")).alias("_pick")
     ).select(*KEY, F.col("_pick.ingested_at").alias("ingested_at"))

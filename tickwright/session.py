@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+LOCAL_ROOT_KEY = "tickwright.local.root"  # a local session's own folder, chosen once
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -32,8 +33,8 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; a cluster job needs a shared folder for its tables"
             )
-        root = tempfile.mkdtemp(prefix="tickwright-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        root = spark.conf.get(LOCAL_ROOT_KEY, None) or tempfile.mkdtemp(prefix="tickwright-")
+        spark.conf.set(LOCAL_ROOT_KEY, root)
     root = root.rstrip("/")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))

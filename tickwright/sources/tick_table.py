@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.times import utc_date
 from tickwright.operators.dedup import distinct_ticks
 from tickwright.schema import KEY, TICK_COLUMNS, TICK_TABLE_SCHEMA
-from tickwright.session import fresh_dir
+from tickwright.session import fresh_dir, work_root
 
 # Rows per output file when the layout is rewritten (about 64 MB of ticks).
 ROWS_PER_FILE = 1_000_000
@@ -74,7 +74,8 @@ def append_ticks(spark: SparkSession, load: DataFrame, path: str) -> int:
     row keeps its own.  Only day folders present in the load are read or
     written; an empty load writes nothing.
     """
-    unique = distinct_ticks(load)
+    work_root(spark)
+    unique = distinct_ticks(load).checkpoint()  # read for its days and again for its rows
     days = load_days(unique)
     if not days:
         return 0
@@ -90,28 +91,24 @@ def write_new_rows(fresh: DataFrame, path: str) -> None:
 def compact_tick_days(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> list[date]:
     """Rewrite the chosen day folders (all by default) into fewer files, rows unchanged.
 
-    The chosen days are copied, clustered, to a staging folder under the
-    work root, then swapped in with a dynamic partition overwrite, which
-    replaces only those day folders.
+    Each day gets as many files as its own rows need.  The new layout is
+    checkpointed under the work root, then swapped in with a dynamic
+    partition overwrite, which replaces only those day folders.
     """
     table = read_tick_table(spark, path)
     chosen = table if days is None else table.filter(F.col("ts_date").isin(list(days)))
-    chosen_days = [r[0] for r in chosen.select("ts_date").distinct().collect()]
-    if not chosen_days:
+    files = {r[0]: -(-r[1] // ROWS_PER_FILE) for r in chosen.groupBy("ts_date").count().collect()}
+    if not files:
         return []
-    rows = chosen.count()
-    files = max(1, -(-rows // ROWS_PER_FILE))
-    staging = fresh_dir(spark, "compact-staging")
-    _clustered(chosen.select(*TICK_COLUMNS, "ts_date"), files).write.partitionBy("ts_date").parquet(staging)
-    staged = read_tick_table(spark, staging)
-    (
-        _clustered(staged, files)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ts_date")
-        .parquet(path)
+    work_root(spark)
+    per_day = F.element_at(F.create_map(*[F.lit(v) for item in files.items() for v in item]), F.col("ts_date"))
+    laid_out = (
+        chosen.select(*TICK_COLUMNS, "ts_date").withColumn("_file", F.pmod(F.xxhash64("ticker"), per_day))
+        .repartition(sum(files.values()), "ts_date", "_file").sortWithinPartitions("ts_date", "ticker", "ts")
+        .drop("_file").checkpoint()
     )
-    return chosen_days
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(path)
+    return list(files)
 
 
 def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:

@@ -42,6 +42,13 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
+def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A written table with its declared schema; empty if no batch had rows to write."""
+    empty = spark.createDataFrame([], schema)
+    table = read_if_exists(spark, path, empty.schema)
+    return empty if table is None else table.select(*empty.columns)
+
+
 def append_once_by_seq(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Write the rows of ``df`` whose seq no earlier batch wrote; one row per seq.
 
@@ -66,25 +73,20 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField("batch_id", LongType())])
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 900) -> None:
-    """Wait for an ``availableNow`` query to drain its input and stop."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds} s")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to drain its input and stop, however long that takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def wait_for_batches(query: StreamingQuery, batches: int, timeout_seconds: int = 600) -> None:
+def wait_for_batches(query: StreamingQuery, batches: int) -> None:
     """Block until ``batches`` micro-batches have completed (or the query ended)."""
-    deadline = time.monotonic() + timeout_seconds
-    while time.monotonic() < deadline:
+    while True:
         done = [p for p in query.recentProgress if p.get("batchId") is not None]
         if len(done) >= batches or not query.isActive:
             return
         time.sleep(0.2)
-    raise TimeoutError(f"stream did not complete {batches} batches in {timeout_seconds} s")
 
 
 BatchFn = Callable[[DataFrame, int], None]

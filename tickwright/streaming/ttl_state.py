@@ -30,7 +30,8 @@ def new_arrivals(ttl_ms: int):
                 expiry = int(ms) + ttl_ms
             keep.append(is_new)
         state.update((expiry,))
-        state.setTimeoutTimestamp(int(expiry))
+        # files may land out of arrival order, so an expiry can lie behind the watermark
+        state.setTimeoutTimestamp(max(int(expiry), state.getCurrentWatermarkMs() + 1))
         out = rows.loc[keep, OUTPUT_COLUMNS]
         if len(out):
             yield out
