@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import os.path
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.frames import broadcast_if_small, spread_small_input
 from tickwright.llm.components import connected_components
-from tickwright.llm.frames import as_bytes, saved, text_slices, whole_groups
+from tickwright.llm.frames import saved, text_slices, whole_groups
 from tickwright.llm.hamming import GrayIndex, deal_into_cells, first_meetings, join_labels, near_links
 from tickwright.llm.simhash import majority_bits
 
@@ -30,24 +29,37 @@ MIN_SIMILARITY = 0.8
 MAX_DISTANCE = 3
 TEXT_CELL_ROWS = 1024
 VERIFIED_AT_ONCE = 512
-KNOWN_WORDS = 200_000
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse
+HASH_MIX = np.array([0xD6E8FEB86659FD93, 0xD6E8FEB86659FD93], np.uint64)
 
 PLAIN = bytes(
     48 if chr(b).isdigit() and b < 128 else b if b >= 128 or chr(b).isalpha() or b == 10 else 32 for b in range(256)
 )
 
 
-class WordHashes(dict):
-    """Remembers the hash of each word."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``values[start:end]``, equal for equal runs wherever they stand.
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+    A run's hash is a polynomial of its values, which two running totals give for
+    all runs at once; dividing by the power at its start takes its place out of it.
+    """
+    terms = np.cumprod(np.full(len(values), HASH_BASE))
+    terms *= values
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, out=terms)])
+    found = (totals[ends] - totals[starts]) * np.cumprod(np.full(len(totals), pow(int(HASH_BASE), -1, 1 << 64), np.uint64))[starts]
+    for factor in HASH_MIX:
+        found = (found ^ (found >> np.uint64(32))) * factor
+    return found ^ (found >> np.uint64(32))
+
+
+def normal_form(text: str) -> bytes:
+    """Words in normal form, still with the line breaks and spaces between them."""
+    return text.lower().encode().translate(PLAIN)
 
 
-def normal_lines(text: bytes) -> list[list[bytes]]:
+def normal_lines(text: str) -> list[list[bytes]]:
     """The words of each line in normal form."""
-    return [line.split() for line in text.decode().lower().encode().translate(PLAIN).split(b"\n")]
+    return [line.split() for line in normal_form(text).split(b"\n")]
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
@@ -84,24 +96,26 @@ def line_marks(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, line, key, fingerprint) of every line with ``min_words`` words or more."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in text_slices(batches, "text"):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            lines = [
-                (row, place, words)
-                for row, text in enumerate(as_bytes(batch.column("text")))
-                for place, words in enumerate(normal_lines(text))
-                if len(words) >= min_words
-            ]
-            sizes = np.fromiter([len(words) for _, _, words in lines], np.int64, len(lines))
-            words = chain.from_iterable([words for _, _, words in lines])
-            bits = majority_bits(np.fromiter(map(known.__getitem__, words), np.uint64, sizes.sum()), sizes)
-            keys = np.array([xxhash.xxh3_64_intdigest(b" ".join(words)) for _, _, words in lines], np.uint64)
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            n_lines = np.array([text.count("\n") + 1 for text in texts])
+            symbols = np.frombuffer(normal_form("\n".join(texts)), np.uint8)
+            edges = np.flatnonzero(np.diff(symbols > 32, prepend=False, append=False))
+            starts, ends = edges[::2], edges[1::2]
+            words = run_hashes(symbols, starts, ends)
+
+            last = np.searchsorted(starts, np.append(np.flatnonzero(symbols == 10), len(symbols)))
+            first = np.append(0, last[:-1])
+            sizes = last - first
+            chosen = np.flatnonzero(sizes >= min_words)
+            bits = majority_bits(words[np.repeat(sizes >= min_words, sizes)], sizes[chosen])
+            keys = run_hashes(words, first[chosen], last[chosen])
+            rows = np.repeat(np.arange(len(texts)), n_lines)[chosen]
+            places = chosen - (np.cumsum(n_lines) - n_lines)[rows]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array([row for row, _, _ in lines], pa.int64())),
-                    pa.array([place for _, place, _ in lines], pa.int32()),
+                    batch.column("doc_id").take(pa.array(rows)),
+                    pa.array(places.astype(np.int32)),
                     pa.array(keys.view(np.int64)),
                     pa.array(bits.view(np.int64)),
                 ],
@@ -118,8 +132,8 @@ def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             rows = []
-            for text, wanted in zip(as_bytes(batch.column("text")), batch.column("wanted").to_pylist(), strict=True):
-                normal = normal_lines(text)
+            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
+                normal = normal_lines(text or "")
                 rows += [
                     {"key": w["key"], "fingerprint": w["fingerprint"], "line_text": b" ".join(normal[w["line"]]).decode()}
                     for w in wanted
@@ -211,13 +225,16 @@ def dedup_lines(docs: DataFrame, **rules: float) -> DataFrame:
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            for row, gone in enumerate(batch.column("__removed").to_pylist()):
-                if gone and texts[row] is not None:
-                    gone = set(gone)
-                    texts[row] = "\n".join(x for i, x in enumerate(texts[row].split("\n")) if i not in gone)
-            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield batch.select(columns)
+            texts = batch.column("text")
+            changed = pc.fill_null(pc.greater(batch.column("lines_removed"), 0), False)
+            shorter = [
+                text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+                for text, gone in zip(
+                    texts.filter(changed).to_pylist(), map(set, batch.column("__removed").filter(changed).to_pylist()), strict=True
+                )
+            ]
+            texts = pc.replace_with_mask(texts, changed, pa.array(shorter, texts.type))
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts).select(columns)
 
     return joined.mapInArrow(rewrite, joined.drop("__removed").schema)
 
