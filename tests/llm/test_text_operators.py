@@ -14,7 +14,7 @@ import xxhash
 from tickwright.llm.components import connected_components
 from tickwright.llm.edit_sketch import fingerprint_documents
 from tickwright.llm.fertility import fertility_rules, keep_good_documents
-from tickwright.llm.hamming import GrayIndex, near_links
+from tickwright.llm.hamming import CELL_SHIFT, GrayIndex, block_edges, block_pairs, near_links
 from tickwright.llm.license_scan import document_licenses, scan_licenses
 from tickwright.llm.line_dedup import dedup_lines, edit_distance
 from tickwright.llm.mixing import mix_sources, mixed_documents
@@ -221,3 +221,21 @@ def test_license_query_columns(spark, tables_root):
     found = document_licenses(spark, f"{tables_root}/sf0.001")
     assert found.columns[:8] == "doc_id n_words n_base first_word last_word base_labels labels score".split()
     assert found.count() > 0
+
+
+@pytest.mark.parametrize("distance", [0, 2, 3, 6])
+def test_finer_blocks_find_each_near_pair_of_a_cell_once(distance):
+    rng = np.random.default_rng(distance)
+    blocks, width = block_edges(distance)
+    codes = rng.integers(0, 1 << 64, 20, np.uint64).repeat(15)
+    for _ in range(4):
+        codes ^= (rng.random(len(codes)) < 0.6).astype(np.uint64) << rng.integers(0, 64, len(codes), np.uint64)
+    cells, members = [], []
+    for number, (a, b) in enumerate(blocks):
+        cells.append((number << width) + (codes >> np.uint64(a) & np.uint64((1 << (b - a)) - 1)).astype(np.int64))
+        members.append(codes)
+    cells, codes = np.concatenate(cells) << CELL_SHIFT, np.concatenate(members)
+    found = [tuple(sorted(p)) for left, right in block_pairs(cells, codes, distance) for p in zip(left.tolist(), right.tolist())]
+    near = np.bitwise_count(codes[:, None] ^ codes) <= distance
+    expected = np.argwhere(np.triu(near & (cells[:, None] == cells), 1))
+    assert sorted(found) == [tuple(p) for p in expected.tolist()]

@@ -14,7 +14,7 @@ only adds to them, so whole groups are pruned as soon as the sum exceeds d.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +138,50 @@ def deal_into_cells(df: DataFrame, column: str, distance: int, cell_rows: int =
     )
 
 
-def near_links(fingerprints: DataFrame, column: str, distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def gray_pairs(cells: np.ndarray, codes: np.ndarray, distance: int) -> Pairs:
+    return GrayIndex(cells, codes).near_pairs(distance)
+
+
+def block_pairs(cells: np.ndarray, codes: np.ndarray, distance: int) -> Pairs:
+    """Blocks of pairs of rows, each pair of one cell within ``distance`` bits once, found by finer blocks.
+
+    The members of a cell share one block, so their differences lie in the other
+    bits.  These are cut into ``distance`` + 1 parts, of which a near pair shares
+    at least one, and only rows that share a part are compared.
+    """
+    blocks, width = block_edges(distance)
+    past = np.array([b % 64 for _, b in blocks], np.uint64)[cells >> (CELL_SHIFT + width)]
+    turned = (codes >> past) | (codes << (np.uint64(64) - past))  # the shared block comes last
+    free = 64 - min(b - a for a, b in blocks)
+    edges = [free * i // (distance + 1) for i in range(distance + 2)]
+    masks = [np.uint64((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:], strict=False)]
+    cell = np.unique(cells, return_inverse=True)[1].astype(np.uint64) << np.uint64(32)
+    for i, mask in enumerate(masks):
+        key = cell | (turned & mask) >> np.uint64(edges[i])
+        order = np.argsort(key)
+        key, sorted_codes = key[order], turned[order]
+        at, step = np.arange(len(key)), 1
+        while len(at := at[: np.searchsorted(at, len(key) - step)]):
+            at = at[key[at] == key[at + step]]
+            differences = sorted_codes[at] ^ sorted_codes[at + step]
+            near = np.bitwise_count(differences) <= distance
+            for earlier in masks[:i]:
+                near &= differences & earlier != 0
+            if near.any():
+                yield order[at[near]], order[at[near] + step]
+            step += 1
+
+
+def near_links(
+    fingerprints: DataFrame,
+    column: str,
+    distance: int,
+    cell_rows: int = CELL_ROWS,
+    search: Callable[[np.ndarray, np.ndarray, int], Pairs] = gray_pairs,
+) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``distance`` bits of each other.
 
     The links of a cell form stars around its smallest members rather than all
@@ -149,7 +192,7 @@ def near_links(fingerprints: DataFrame, column: str, distance: int, cell_rows: i
         for table in whole_groups(batches, "cell"):
             codes = table.column(column).to_numpy().view(np.uint64)
             labels = np.arange(len(codes))
-            for left, right in GrayIndex(table.column("cell").to_numpy(), codes).near_pairs(distance):
+            for left, right in search(table.column("cell").to_numpy(), codes, distance):
                 labels = join_labels(labels, left, right)
             linked = np.flatnonzero(labels != np.arange(len(codes)))
             ends = [pa.array(codes[rows].view(np.int64)) for rows in (linked, labels[linked])]

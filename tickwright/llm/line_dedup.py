@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.frames import broadcast_if_small, spread_small_input
 from tickwright.llm.components import connected_components
 from tickwright.llm.frames import saved, text_slices, whole_groups
-from tickwright.llm.hamming import GrayIndex, deal_into_cells, first_meetings, join_labels, near_links
+from tickwright.llm.hamming import block_pairs, deal_into_cells, first_meetings, join_labels, near_links
 from tickwright.llm.simhash import majority_bits
 
 MIN_WORDS = 5
@@ -156,17 +156,19 @@ def similar_lines(texts: DataFrame, max_distance: int, min_similarity: float) ->
             lines = [line.split() for line in table.column("line_text").to_pylist()]
             codes = table.column("fingerprint").to_numpy().view(np.uint64)
             labels = np.arange(len(keys))
-            for left, right in GrayIndex(cells, codes).near_pairs(max_distance):
+            for left, right in block_pairs(cells, codes, max_distance):
                 own = first_meetings(cells[left], codes[left] ^ codes[right], max_distance)
                 left, right = left[own], right[own]
-                while len(left):
+                while True:
+                    apart = labels[left] != labels[right]  # lines already connected need no check
+                    left, right = left[apart], right[apart]
+                    if not len(left):
+                        break
                     some = list(zip(left[:VERIFIED_AT_ONCE], right[:VERIFIED_AT_ONCE], strict=True))
                     true = np.array([p for p in some if similar(lines[p[0]], lines[p[1]], min_similarity)], np.int64)
                     if len(true):
                         labels = join_labels(labels, true[:, 0], true[:, 1])
                     left, right = left[VERIFIED_AT_ONCE:], right[VERIFIED_AT_ONCE:]
-                    apart = labels[left] != labels[right]  # lines already connected need no check
-                    left, right = left[apart], right[apart]
             linked = np.flatnonzero(labels != np.arange(len(keys)))
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(keys[labels[linked]])], ["a", "b"])
 
@@ -189,7 +191,7 @@ def repeated_lines(
         "distinct-lines",
     )
     codes = distinct.groupBy("fingerprint").agg(F.count("*").alias("n"))
-    links = saved(near_links(codes, "fingerprint", max_distance), "near-lines")
+    links = saved(near_links(codes, "fingerprint", max_distance, search=block_pairs), "near-lines")
     near = (
         links.select(F.explode(F.array("a", "b")).alias("fingerprint"))
         .union(codes.filter("n > 1").select("fingerprint")).distinct()
