@@ -1,6 +1,8 @@
+import shutil
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import messages
@@ -66,6 +68,41 @@ def test_compaction_leaves_no_day_with_more_files(spark):
     assert after[days[2]] == before[days[2]]
 
 
+@pytest.mark.parametrize("next_write", ["append", "compact", "rewrite"])
+def test_days_survive_a_crash_while_they_are_replaced(spark, monkeypatch, next_write):
+    """The crash comes after a day folder was deleted and before the new one is in place."""
+    path = fresh_dir(spark, "t")
+    late, early = T0 + timedelta(hours=2), T0 + timedelta(hours=1)
+    days = [T0, T0 + timedelta(days=1)]
+    tick_table.write_tick_table(ticks(spark, [("Q", "KLT-USD", "1", "1", d, late) for d in days]), path)
+    better = ticks(spark, [("Q", "KLT-USD", "1", "1", days[0], early)])
+
+    def crash(spark, staged, path):
+        shutil.rmtree(f"{path}/ts_date={days[0].date()}")
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tick_table, "_put_days", crash)
+        with pytest.raises(RuntimeError):
+            tick_table.rewrite_arrivals(spark, path, better)
+    expected = [(days[0], early), (days[1], late)]
+
+    def found():
+        return [(r.ts.replace(tzinfo=timezone.utc), r.ingested_at.replace(tzinfo=timezone.utc)) for r in table_rows(spark, path)]
+
+    assert found() == expected
+    if next_write == "append":
+        new = ("Q", "KLT-USD", "1", "1", days[0] + timedelta(minutes=1), late)
+        tick_table.append_ticks(spark, ticks(spark, [new]), path)
+        expected.insert(1, (new[4], late))
+    elif next_write == "compact":
+        tick_table.compact_tick_days(spark, path)
+    else:
+        tick_table.rewrite_arrivals(spark, path, better)
+    assert found() == expected
+    assert spark.read.parquet(path).count() == len(expected)
+
+
 def test_values_equal_after_rounding_collide(spark):
     raw = messages(spark, [
         ("A", "JsonSnake", '{"s":"X","p":"1.000000001","q":"1","T":1}'),

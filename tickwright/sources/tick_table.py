@@ -16,8 +16,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickwright.functions.times import utc_date
 from tickwright.operators.dedup import distinct_ticks
@@ -27,6 +29,9 @@ from tickwright.session import fresh_dir, work_root
 # Rows per output file when the layout is rewritten (about 64 MB of ticks).
 ROWS_PER_FILE = 1_000_000
 
+# Names the staging folder of days being replaced; table readers skip names that start with "_".
+SWAP_NOTE = "_swap"
+
 
 def with_ts_date(ticks: DataFrame) -> DataFrame:
     return ticks.select(*TICK_COLUMNS, utc_date(F.col("ts")).alias("ts_date"))
@@ -44,9 +49,27 @@ def write_tick_table(ticks: DataFrame, path: str, mode: str = "errorifexists") -
     _clustered(with_ts_date(ticks)).write.mode(mode).partitionBy("ts_date").parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType, kind: str = "parquet") -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def read_tick_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table with its declared schema (``ts_date`` is the partition column)."""
-    return spark.read.schema(TICK_TABLE_SCHEMA).parquet(path)
+    """Read the table with its declared schema (``ts_date`` is the partition column).
+
+    Days whose replacement was interrupted come from their staging folder.
+    """
+    table = spark.read.schema(TICK_TABLE_SCHEMA).parquet(path)
+    staged = _open_swap(spark, path)
+    if not staged:
+        return table
+    replaced = spark.read.schema(TICK_TABLE_SCHEMA).parquet(staged)
+    days = [r[0] for r in replaced.select("ts_date").distinct().collect()]
+    return table.filter(~F.col("ts_date").isin(days)).unionByName(replaced)
 
 
 def load_days(load: DataFrame) -> list[date]:
@@ -75,6 +98,7 @@ def append_ticks(spark: SparkSession, load: DataFrame, path: str) -> int:
     written; an empty load writes nothing.
     """
     work_root(spark)
+    finish_swap(spark, path)
     unique = distinct_ticks(load).checkpoint()  # read for its days and again for its rows
     days = load_days(unique)
     if not days:
@@ -88,38 +112,76 @@ def write_new_rows(fresh: DataFrame, path: str) -> None:
     _clustered(with_ts_date(fresh)).write.mode("append").partitionBy("ts_date").parquet(path)
 
 
-def compact_tick_days(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> list[date]:
-    """Rewrite the chosen day folders (all by default) into fewer files, rows unchanged.
+def _note_swap(spark: SparkSession, path: str, staged: str) -> None:
+    note = spark.createDataFrame([(staged,)], "staged string").coalesce(1)
+    note.write.mode("overwrite").text(f"{path}/{SWAP_NOTE}")
 
-    Each day gets as many files as its own rows need.  The new layout is
-    checkpointed under the work root, then swapped in with a dynamic
-    partition overwrite, which replaces only those day folders.
+
+def _open_swap(spark: SparkSession, path: str) -> str | None:
+    """The staging folder of a swap that began and has not ended."""
+    note = read_if_exists(spark, f"{path}/{SWAP_NOTE}", StructType([StructField("value", StringType())]), "text")
+    return next((r.value for r in note.collect() if r.value), None) if note is not None else None
+
+
+def _put_days(spark: SparkSession, staged: str, path: str) -> list[date]:
+    """Lay out the days staged at ``staged`` and put them in place of those at ``path``.
+
+    Each day gets as many files as its own rows need.
     """
-    table = read_tick_table(spark, path)
-    chosen = table if days is None else table.filter(F.col("ts_date").isin(list(days)))
-    files = {r[0]: -(-r[1] // ROWS_PER_FILE) for r in chosen.groupBy("ts_date").count().collect()}
-    if not files:
-        return []
-    work_root(spark)
-    per_day = F.element_at(F.create_map(*[F.lit(v) for item in files.items() for v in item]), F.col("ts_date"))
-    laid_out = (
-        chosen.select(*TICK_COLUMNS, "ts_date").withColumn("_file", F.pmod(F.xxhash64("ticker"), per_day))
-        .repartition(sum(files.values()), "ts_date", "_file").sortWithinPartitions("ts_date", "ticker", "ts")
-        .drop("_file").checkpoint()
-    )
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(path)
+    rows = spark.read.schema(TICK_TABLE_SCHEMA).parquet(staged)
+    files = {r[0]: -(-r[1] // ROWS_PER_FILE) for r in rows.groupBy("ts_date").count().collect()}
+    if files:
+        per_day = F.element_at(F.create_map(*[F.lit(v) for item in files.items() for v in item]), F.col("ts_date"))
+        laid_out = (
+            rows.withColumn("_file", F.pmod(F.xxhash64("ticker"), per_day))
+            .repartition(sum(files.values()), "ts_date", "_file").sortWithinPartitions("ts_date", "ticker", "ts")
+        )
+        (
+            laid_out.select(*TICK_COLUMNS, "ts_date").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(path)
+        )
     return list(files)
 
 
+def _swap_days(spark: SparkSession, days: DataFrame, path: str) -> list[date]:
+    """Replace whole day folders by the rows of ``days``, which may be read from the same table.
+
+    Spark deletes a day folder before it moves the new one into place.  So the
+    rows are staged first, and a note in the table's folder names the staging
+    folder until every day is in place.  After a crash in between, readers take
+    those days from there, and the next writer finishes the swap.
+    """
+    staged = fresh_dir(spark, "day-staging")
+    days.select(*TICK_COLUMNS, "ts_date").write.partitionBy("ts_date").parquet(staged)
+    _note_swap(spark, path, staged)
+    replaced = _put_days(spark, staged, path)
+    _note_swap(spark, path, "")
+    return replaced
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of day folders that a crash interrupted; every writer does this first."""
+    staged = _open_swap(spark, path)
+    if staged:
+        _put_days(spark, staged, path)
+        _note_swap(spark, path, "")
+
+
+def compact_tick_days(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> list[date]:
+    """Rewrite the chosen day folders (all by default) into fewer files, rows unchanged.  Returns their days."""
+    finish_swap(spark, path)
+    table = read_tick_table(spark, path)
+    return _swap_days(spark, table if days is None else table.filter(F.col("ts_date").isin(list(days))), path)
+
+
 def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:
     """Lower the ``ingested_at`` of stored keys to the earlier arrivals in ``earlier``.
 
     ``earlier`` holds tick keys with an ``ingested_at``; only the day folders
-    of those keys are rewritten: copied with the corrected times to a
-    staging folder under the work root, then swapped in by a dynamic
-    partition overwrite.  Rerunning it changes nothing more.  Returns the
-    number of day folders rewritten.
+    of those keys are rewritten.  Rerunning it changes nothing more.  Returns
+    the number of day folders rewritten.
     """
+    finish_swap(spark, path)
     days = load_days(earlier)
     if not days:
         return 0
@@ -129,14 +191,5 @@ def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:
         *[c for c in TICK_COLUMNS if c != "ingested_at"],
         F.least(F.col("ingested_at"), F.coalesce(F.col("_earlier"), F.col("ingested_at"))).alias("ingested_at"),
         "ts_date",
-    ).select(*TICK_COLUMNS, "ts_date")
-    staging = fresh_dir(spark, "rewrite-staging")
-    _clustered(fixed).write.partitionBy("ts_date").parquet(staging)
-    (
-        _clustered(read_tick_table(spark, staging))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ts_date")
-        .parquet(path)
     )
-    return len(days)
+    return len(_swap_days(spark, fixed, path))

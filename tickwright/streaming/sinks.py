@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwright.functions.times import utc_date
 from tickwright.session import work_root
+from tickwright.sources.tick_table import read_if_exists
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -33,15 +33,6 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple
     )
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A written table with its declared schema; empty if no batch had rows to write."""
     empty = spark.createDataFrame([], schema)
