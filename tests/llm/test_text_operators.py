@@ -101,10 +101,33 @@ def test_line_dedup_keeps_first_occurrence(spark):
     found = {r.doc_id: (r.text, r.lines_removed) for r in dedup_lines(
         spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()}
     assert found == {
-        1: (rows[1][1], 0), 2: (f"short\n{other}", 1), 3: (None, 0), 4: ("", 0), None: (line, 0), 5: ("", 2)
+        1: (rows[1][1], 0), 2: (other, 2), 3: (None, 0), 4: ("", 0), None: (line, 0), 5: ("", 2)
     }
 
 
+def test_line_dedup_equals_brute_force(spark):
+    rng = random.Random(5)
+    lines = []
+    for size in [5, 5, 6, 8, 9, 10, 14, 20, 24, 25, 27, 40] * 4:
+        line = rng.choices(WORDS, k=size)
+        changed = line[:]
+        for i in rng.sample(range(size), size // 5):
+            changed[i] = "changed" + rng.choice(WORDS)
+        far = changed[:]
+        far[changed.index(next(w for w in changed if not w.startswith("changed")))] = "further"
+        lines += [line, rng.choice([changed, far])]
+    lines += [["梦" * 3], ["梦" * 3], list("今日は天気がとても良いので散歩に行きます"), list("今日は天気がとても良いので買物に行きます")]
+    lines += [["one"], ["one"], ["two"]]
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        long = min(len("".join(lines[a])), len("".join(lines[b]))) >= 15
+        if 5 * edit_distance(lines[a], lines[b]) <= long * max(len(lines[a]), len(lines[b])):
+            group = [group[a] if g == group[b] else g for g in group]
+    texts = [("" if len(line[-1]) == 1 else " ").join(line) for line in lines]
+    rows = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if not r.lines_removed} == {group.index(g) for g in group}
+
+
 def test_edit_distance():
     assert [edit_distance(*p) for p in (("kitten", "sitting"), ("", "ab"), ("ab", "ab"), ("abc", "bcd"))] == [3, 2, 0, 2]
 

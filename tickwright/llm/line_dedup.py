@@ -1,15 +1,17 @@
 """Corpus-wide removal of repeated lines, exact or nearly so.
 
 Lines are compared in a normal form: lower case, digits as 0, punctuation and
-spacing ignored.  Distinct lines get a SimHash of their words; those whose
-fingerprints agree on a block of bits and differ in few bits overall are
-candidates, and the edit similarity of their word sequences confirms them.  Of every connected group of
+spacing ignored.  Equal lines form a group, however short they are.  Longer lines
+are also linked when at most one word in five differs.  Such lines share a run of
+three or four words, so lines are sent to where their runs meet, and the edit
+distance of their word sequences confirms each link.  Of every connected group of
 lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 import os.path
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,15 +22,18 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.frames import broadcast_if_small, spread_small_input
 from tickwright.llm.components import connected_components
-from tickwright.llm.frames import saved, text_slices, whole_groups
-from tickwright.llm.hamming import block_pairs, deal_into_cells, first_meetings, join_labels, near_links
-from tickwright.llm.simhash import majority_bits
-
-MIN_WORDS = 5
-MIN_SIMILARITY = 0.8
-MAX_DISTANCE = 3
-TEXT_CELL_ROWS = 1024
+from tickwright.llm.frames import saved, sums, text_slices, whole_groups
+from tickwright.llm.hamming import join_labels
+
+MIN_CHARS = 15
+WORDS_PER_EDIT = 5  # one edit in five words is a similarity of 0.8
+RUNS = ((3, 0, 24), (4, 20, 1 << 31))  # words in a run, and the fewest and most words of lines that are cut into such runs
+RUNS_KEPT = 24
+CELL_ROWS = 2048
+SAMPLED = 64  # one line in so many is counted to find runs that very many lines share
+TEXT_ROWS = 20_000
 VERIFIED_AT_ONCE = 512
+WIDE = 8
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse
 HASH_MIX = np.array([0xD6E8FEB86659FD93, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -36,6 +41,11 @@ PLAIN = bytes(
     48 if chr(b).isdigit() and b < 128 else b if b >= 128 or chr(b).isalpha() or b == 10 else 32 for b in range(256)
 )
 
+# A character of a script that writes no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile(
+    rb"[\xe0\xe1\xe3-\xe9](?:(?<=\xe0)[\xb8-\xbb]|(?<=\xe1)[\x80-\x82\x9e\x9f]|(?<=[\xe3-\xe9])[\x80-\xbf])[\x80-\xbf]"
+)
+
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the runs ``values[start:end]``, equal for equal runs wherever they stand.
@@ -53,8 +63,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def normal_form(text: str) -> bytes:
-    """Words in normal form, still with the line breaks and spaces between them."""
-    return text.lower().encode().translate(PLAIN)
+    """Words in normal form, still with the line breaks and spaces between them.
+
+    Where a script has no spaces, each character is a word.
+    """
+    return UNSPACED.sub(rb" \g<0> ", text.lower().encode().translate(PLAIN))
 
 
 def normal_lines(text: str) -> list[list[bytes]]:
@@ -86,14 +99,52 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return distance
 
 
-def similar(a: Sequence, b: Sequence, at_least: float) -> bool:
-    longest = max(len(a), len(b))
-    allowed = (1 - at_least) * longest
+def similar(a: Sequence, b: Sequence) -> bool:
+    allowed = max(len(a), len(b)) // WORDS_PER_EDIT
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
-def line_marks(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line, key, fingerprint) of every line with ``min_words`` words or more."""
+def chained(words: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each row of words."""
+    found = np.full(len(words[0]), len(words), np.uint64)
+    for word in words:
+        found = (found + word) * HASH_BASE
+        found ^= found >> np.uint64(29)
+    return found
+
+
+def shared_runs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of words in lines of ``sizes`` words each, in order of the lines, and how many each line has.
+
+    Of a line's runs, those with the smallest hashes are kept, so that similar
+    lines keep the same ones.  One edit in the middle of five words leaves no run
+    of three, so such lines also give what is left without each of their words.
+    """
+    ends = np.cumsum(sizes)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    found = []
+    for width, fewest, most in RUNS:
+        starts = np.flatnonzero((line[width - 1 :] == line[: len(line) - width + 1])) if len(line) >= width else line[:0]
+        starts = starts[(sizes[line[starts]] >= fewest) & (sizes[line[starts]] <= most)]
+        hashes = chained([words[starts + i] for i in range(width)])
+        runs = np.sort(line[starts].astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
+        runs = runs[np.diff(runs, prepend=~runs[:1]) != 0]
+        counts = np.bincount((runs >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
+        found.append(runs[np.arange(len(runs)) - np.repeat(np.cumsum(counts) - counts, counts) < RUNS_KEPT])
+    for size in (WORDS_PER_EDIT - 1, WORDS_PER_EDIT):
+        lines = np.flatnonzero(sizes == size)
+        for left_out in range(size) if size == WORDS_PER_EDIT else [size]:
+            hashes = chained([words[ends[lines] - size + i] for i in range(size) if i != left_out])
+            found.append(lines.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
+    runs = np.unique(np.concatenate(found))
+    return runs.astype(np.uint32).view(np.int32), np.bincount((runs >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
+
+
+def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, line, key, size, sketch, runs) of every line with a word; only lines of ``min_chars`` or more have runs.
+
+    Each word flips one bit of the sketch, so an edit changes at most two.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -104,12 +155,19 @@ def line_marks(docs: DataFrame, min_words: int) -> DataFrame:
             starts, ends = edges[::2], edges[1::2]
             words = run_hashes(symbols, starts, ends)
 
-            last = np.searchsorted(starts, np.append(np.flatnonzero(symbols == 10), len(symbols)))
-            first = np.append(0, last[:-1])
-            sizes = last - first
-            chosen = np.flatnonzero(sizes >= min_words)
-            bits = majority_bits(words[np.repeat(sizes >= min_words, sizes)], sizes[chosen])
-            keys = run_hashes(words, first[chosen], last[chosen])
+            breaks = np.append(np.flatnonzero(symbols == 10), len(symbols))
+            last = np.searchsorted(starts, breaks)
+            sizes = np.diff(last, prepend=0)
+            chosen = np.flatnonzero(sizes)
+            first, last, sizes = last[chosen] - sizes[chosen], last[chosen], sizes[chosen]
+            keys = run_hashes(words, first, last)
+            chars = sums((symbols > 32) & (symbols & 0xC0 != 0x80), breaks)[chosen]
+            long = chars >= min_chars
+            runs, n_runs = shared_runs(words[np.repeat(long, sizes)], sizes[long])
+            counts = np.zeros(len(chosen), np.int64)
+            counts[long] = n_runs
+            flips = np.uint64(1) << (words >> np.uint64(58))
+            sketches = np.bitwise_xor.reduceat(flips, first) if len(first) else flips
             rows = np.repeat(np.arange(len(texts)), n_lines)[chosen]
             places = chosen - (np.cumsum(n_lines) - n_lines)[rows]
             yield pa.RecordBatch.from_arrays(
@@ -117,17 +175,20 @@ def line_marks(docs: DataFrame, min_words: int) -> DataFrame:
                     batch.column("doc_id").take(pa.array(rows)),
                     pa.array(places.astype(np.int32)),
                     pa.array(keys.view(np.int64)),
-                    pa.array(bits.view(np.int64)),
+                    pa.array(sizes.astype(np.int32)),
+                    pa.array(sketches.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(runs)),
                 ],
-                ["doc_id", "line", "key", "fingerprint"],
+                ["doc_id", "line", "key", "size", "sketch", "runs"],
             )
 
     source = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    return spread_small_input(source).mapInArrow(mark, "doc_id long, line int, key long, fingerprint long")
+    schema = "doc_id long, line int, key long, size int, sketch long, runs array<int>"
+    return spread_small_input(source).mapInArrow(mark, schema)
 
 
 def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The normal form of chosen lines: (key, fingerprint, line_text) for ``lines(key, fingerprint, doc_id, line)``."""
+    """The normal form of chosen lines: (key, runs, line_text) for ``lines(key, runs, doc_id, line)``."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -135,91 +196,158 @@ def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
                 normal = normal_lines(text or "")
                 rows += [
-                    {"key": w["key"], "fingerprint": w["fingerprint"], "line_text": b" ".join(normal[w["line"]]).decode()}
+                    {"key": w["key"], "runs": w["runs"], "line_text": b" ".join(normal[w["line"]]).decode()}
                     for w in wanted
                     if w["line"] < len(normal)
                 ]
             if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "fingerprint")).alias("wanted"))
+    kinds = [("key", pa.int64()), ("runs", pa.list_(pa.int32())), ("line_text", pa.string())]
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "runs")).alias("wanted"))
     picked = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("text", "wanted")
-    return picked.mapInArrow(pick, "key long, fingerprint long, line_text string").dropDuplicates(["key", "fingerprint"])
+    return picked.mapInArrow(pick, "key long, runs array<int>, line_text string").dropDuplicates(["key"])
+
 
+def deal_by_runs(lines: DataFrame) -> DataFrame:
+    """A row for each run of each line, with the ``cell`` in which lines that share the run meet.
+
+    Where very many lines share a run, they are split into chunks by their keys,
+    and each pair of chunks is a cell of its own.  A sample tells which runs these
+    are; it decides only how the work is spread.
+    """
+    members = lines.select("key", "size", "sketch", F.explode("runs").alias("run"))
+    overfull = (
+        members.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).groupBy("run").count()
+        .filter(F.col("count") * SAMPLED > CELL_ROWS)
+        .select("run", F.ceil(F.col("count") * SAMPLED / CELL_ROWS).cast("int").alias("chunks"))
+    )
+    chunks = F.coalesce("chunks", F.lit(1))
+    return (
+        members.join(broadcast_if_small(overfull), "run", "left")
+        .withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(1)), chunks).cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .select(
+            F.xxhash64("run", F.least("chunk", "partner"), F.greatest("chunk", "partner")).alias("cell"),
+            "run", "key", "size", "sketch", F.when(F.col("chunk") != F.col("partner"), F.col("chunk")).otherwise(-1).alias("side"),
+        )
+    )
 
-def similar_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """Links (a, b) between keys that connect all lines near in fingerprint and in edits of their words."""
+
+def by_cell(rows: DataFrame) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "cell").sortWithinPartitions("cell")
+
+
+def possible_pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of pairs of rows of one cell whose sizes and sketches allow them to be similar, each pair once."""
+    cells, sizes, sides = (table.column(name).to_numpy() for name in ("cell", "size", "side"))
+    sketches = table.column("sketch").to_numpy().view(np.uint64)
+    at, step = np.arange(len(cells)), 1
+    while len(at := at[: np.searchsorted(at, len(cells) - step)]):
+        at = at[cells[at] == cells[at + step]]
+        a, b = at, at + step
+        allowed = np.maximum(sizes[a], sizes[b]) // WORDS_PER_EDIT
+        near = (np.abs(sizes[a] - sizes[b]) <= allowed) & (np.bitwise_count(sketches[a] ^ sketches[b]) <= 2 * allowed)
+        near &= (sides[a] != sides[b]) | (sides[a] < 0)  # lines of one chunk meet in its own cell
+        if near.any():
+            yield a[near], b[near]
+        step += 1
+
+
+def with_possible_partner(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` that another row of their cell may be similar to."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            paired = np.zeros(table.num_rows, bool)
+            for left, right in possible_pairs(table):
+                paired[left] = paired[right] = True
+            yield from table.filter(pa.array(paired)).to_batches()
+
+    return by_cell(members).mapInArrow(choose, members.schema)
+
+
+def wide_sketches(lines: list[str]) -> np.ndarray:
+    """A row of ``WIDE`` 64-bit numbers for each line, in which each word flips one bit."""
+    symbols = np.frombuffer("\n".join(lines).encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(symbols > 32, prepend=False, append=False))
+    words = run_hashes(symbols, edges[::2], edges[1::2])
+    first = np.searchsorted(edges[::2], np.append(0, np.flatnonzero(symbols == 10)))
+    flips = np.zeros((len(words), WIDE), np.uint64)
+    flips[np.arange(len(words)), words % np.uint64(WIDE)] = np.uint64(1) << (words >> np.uint64(58))
+    return np.bitwise_xor.reduceat(flips, first, axis=0)
+
+
+def similar_lines(members: DataFrame, line_texts: DataFrame) -> DataFrame:
+    """Links (a, b) between keys that connect all similar lines that share a cell."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "cell", TEXT_CELL_ROWS):
-            keys, cells = table.column("key").to_numpy(), table.column("cell").to_numpy()
-            lines = [line.split() for line in table.column("line_text").to_pylist()]
-            codes = table.column("fingerprint").to_numpy().view(np.uint64)
+        for table in whole_groups(batches, "cell", TEXT_ROWS):
+            keys, row_key = np.unique(table.column("key").to_numpy(), return_inverse=True)
+            met = table.column("run").to_numpy()
+            runs = [set(r) for r in table.column("runs").to_pylist()]
+            texts = table.column("line_text").to_pylist()
+            lines, sketches, sizes = [text.split() for text in texts], wide_sketches(texts), table.column("size").to_numpy()
             labels = np.arange(len(keys))
-            for left, right in block_pairs(cells, codes, max_distance):
-                own = first_meetings(cells[left], codes[left] ^ codes[right], max_distance)
-                left, right = left[own], right[own]
+            for left, right in possible_pairs(table):
+                flipped = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1)
+                near = flipped <= 2 * (np.maximum(sizes[left], sizes[right]) // WORDS_PER_EDIT)
+                left, right = left[near], right[near]
                 while True:
-                    apart = labels[left] != labels[right]  # lines already connected need no check
+                    apart = labels[row_key[left]] != labels[row_key[right]]  # lines already connected need no check
                     left, right = left[apart], right[apart]
                     if not len(left):
                         break
-                    some = list(zip(left[:VERIFIED_AT_ONCE], right[:VERIFIED_AT_ONCE], strict=True))
-                    true = np.array([p for p in some if similar(lines[p[0]], lines[p[1]], min_similarity)], np.int64)
+                    some = zip(left[:VERIFIED_AT_ONCE].tolist(), right[:VERIFIED_AT_ONCE].tolist(), strict=True)
+                    true = np.array(
+                        [(a, b) for a, b in some if min(runs[a] & runs[b]) == met[a] and similar(lines[a], lines[b])], np.int64
+                    )
                     if len(true):
-                        labels = join_labels(labels, true[:, 0], true[:, 1])
+                        labels = join_labels(labels, row_key[true[:, 0]], row_key[true[:, 1]])
                     left, right = left[VERIFIED_AT_ONCE:], right[VERIFIED_AT_ONCE:]
             linked = np.flatnonzero(labels != np.arange(len(keys)))
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(keys[labels[linked]])], ["a", "b"])
 
-    return deal_into_cells(texts, "fingerprint", max_distance, TEXT_CELL_ROWS).mapInArrow(verify, "a long, b long")
+    return by_cell(members.join(line_texts, "key")).mapInArrow(verify, "a long, b long")
 
 
-def repeated_lines(
-    docs: DataFrame,
-    min_words: int = MIN_WORDS,
-    min_similarity: float = MIN_SIMILARITY,
-    max_distance: int = MAX_DISTANCE,
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; line numbers start at 0.
 
     The first occurrence is that with the smallest (doc_id, line).
     """
-    marks = saved(line_marks(docs, min_words), "lines")
+    marks = saved(line_marks(docs, min_chars), "lines")
     distinct = saved(
-        marks.groupBy("key", "fingerprint").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")),
+        marks.groupBy("key").agg(
+            F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"),
+            *[F.first(name).alias(name) for name in ("size", "sketch", "runs")],
+        ),
         "distinct-lines",
     )
-    codes = distinct.groupBy("fingerprint").agg(F.count("*").alias("n"))
-    links = saved(near_links(codes, "fingerprint", max_distance, search=block_pairs), "near-lines")
-    near = (
-        links.select(F.explode(F.array("a", "b")).alias("fingerprint"))
-        .union(codes.filter("n > 1").select("fingerprint")).distinct()
-    )
-    candidates = distinct.join(near, "fingerprint").select("key", "fingerprint", "first.*")
+    members = saved(with_possible_partner(deal_by_runs(distinct)), "near-lines")
+    candidates = distinct.join(members.select("key").distinct(), "key").select("key", "runs", "first.*")
     texts = saved(with_line_text(docs, candidates), "line-texts")
-    groups = connected_components(similar_lines(texts, max_distance, min_similarity))
+    groups = connected_components(similar_lines(members, texts))
 
-    grouped = distinct.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+    grouped = distinct.select("key", "first", "n").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).filter("total > 1")
-    repeats = grouped.join(kept, "component").select("key", "fingerprint", "kept")
-    return (
-        marks.join(repeats, ["key", "fingerprint"])
-        .filter(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line")
-    )
+    repeats = grouped.join(kept, "component").select("key", "kept")
+    return marks.join(repeats, "key").filter(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line")
 
 
-def dedup_lines(docs: DataFrame, **rules: float) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without repeated lines, and a column ``lines_removed``.
 
-    Lines with fewer than ``min_words`` words are never compared and stay, as do
-    null texts and rows without a doc_id.  Rows with the same doc_id count as
+    Lines of fewer than ``min_chars`` letters and digits go only if an earlier line
+    has the same words.  Lines without a letter or digit stay, as do null texts and
+    rows without a doc_id.  Rows with the same doc_id count as
     copies of one document and lose the same lines.  A text may end up empty.
     All columns of ``docs`` are kept; an empty table gives an empty result.
     """
-    removed = repeated_lines(docs, **rules).groupBy("doc_id").agg(F.collect_set("line").alias("__removed"))
+    removed = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line").alias("__removed"))
     joined = docs.join(removed, "doc_id", "left").select(
         *docs.columns, F.coalesce(F.size("__removed"), F.lit(0)).cast("long").alias("lines_removed"), "__removed"
     )
