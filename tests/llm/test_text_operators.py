@@ -173,6 +173,20 @@ def test_fertility_rules_judge_odd_texts(docs):
     assert {r.doc_id for r in keep_good_documents(docs).collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_fertility_rules_keep_prose_in_scripts_spelt_in_bytes(spark):
+    prose = {
+        "am": "የሰው ልጅ ሁሉ ሲወለድ ነጻና በክብርና በመብትም እኩልነት ያለው ነው። የተፈጥሮ ማስተዋልና ሕሊና ስላለው አንዱ ሌላውን በወንድማማችነት መንፈስ መመልከት ይገባዋል።",
+        "gu": "પ્રતિષ્ઠા અને અધિકારોની દૃષ્ટિએ સર્વ માનવો જન્મથી સ્વતંત્ર અને સમાન હોય છે. તેમનામાં વિચારશક્તિ અને અંતઃકરણ હોય છે અને તેમણે પરસ્પર બંધુત્વની ભાવનાથી વર્તવું જોઇએ.",
+        "pa": "ਸਾਰਾ ਮਨੁੱਖੀ ਪਰਿਵਾਰ ਆਪਣੀ ਮਹਿਮਾ, ਸ਼ਾਨ ਅਤੇ ਹੱਕਾਂ ਦੇ ਪੱਖੋਂ ਜਨਮ ਤੋਂ ਹੀ ਆਜ਼ਾਦ ਹੈ ਅਤੇ ਸੁਤੇ ਸਿੱਧ ਸਾਰੇ ਲੋਕ ਬਰਾਬਰ ਹਨ।",
+    }
+    rng = random.Random(3)
+    noise = " ".join("".join(chr(rng.randrange(0xE000, 0xF000)) for _ in range(5)) for _ in range(40))  # made up: no letters
+    rows = [(i, text, lang) for i, (known, text) in enumerate(prose.items()) for lang in (known, None)]
+    rows += [(9, noise, None), (9, prose["gu"], "en"), (9, "ગ ગ ગ ગ " * 20, "gu")]
+    found = fertility_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert all(r.kept == (r.doc_id < 9) for r in found)
+
+
 def test_pieces_decode_and_rank(docs):
     rows = encode_pieces(docs).collect()
     assert len(rows) == docs.count() and all(r.decodes for r in rows)

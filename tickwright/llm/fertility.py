@@ -3,11 +3,14 @@
 Prose in a language that a vocabulary covers gives a few characters per token,
 hardly any byte-fallback tokens and a token entropy that fits its length.
 Gibberish, binary remains and endless repetition fall outside these bands.
+Scripts whose letters the vocabulary lacks are spelt in bytes, so texts in them
+have a band of their own.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,7 +43,7 @@ class Band:
     saturation: int = 256
 
 
-# Bands per language code; the entry for None serves every other language.
+# Bands per language code; the entry for None serves every other language in a script that the vocabulary covers.
 BANDS: dict[str | None, Band] = {
     "en": Band(1.5, 8.0, 0.10, 0.20, 0.45),
     "de": Band(1.3, 8.0, 0.10, 0.20, 0.45),
@@ -48,6 +51,10 @@ BANDS: dict[str | None, Band] = {
     "es": Band(1.3, 8.0, 0.10, 0.20, 0.45),
     None: Band(0.3, 12.0, 0.70, 0.40, 0.35),
 }
+# Up to four bytes spell a letter, and all but the last of them hardly vary.
+SPELT_BAND = Band(0.2, 12.0, 1.0, 0.40, 0.25)
+COVERED_LETTERS = 64  # a script with pieces for so many letters, or for most of its letters, is covered
+SCRIPT_POINTS = 0x20000  # letters beyond are Han
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -68,6 +75,32 @@ class WordTokens(WordTable):
         self.fallback = np.array([encoder.is_byte(i) for i in pieces])
         bare = [encoder.id_to_piece(i).replace("▁", "") for i in pieces]
         self.symbol = np.array([bool(p) and not any(map(str.isalnum, p)) for p in bare])
+        self.script, self.spelt = letter_scripts({p for p in bare if len(p) == 1})
+
+    def spells(self, text: str) -> bool:
+        """Whether most letters of a text belong to one script that is spelt in bytes."""
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        letters = np.bincount(self.script[np.minimum(points, SCRIPT_POINTS)], minlength=len(self.spelt))
+        letters[0] = 0
+        return bool(self.spelt[letters.argmax()]) and 2 * letters.max() > letters.sum()
+
+
+def letter_scripts(pieces: set[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The script of each code point, 0 for what is no letter, and which scripts have too few letters among ``pieces``.
+
+    The first word of a letter's name is its script.
+    """
+    numbers: dict[str, int] = {"": 0, "CJK": 1}
+    script = np.zeros(SCRIPT_POINTS + 1, np.int64)
+    script[SCRIPT_POINTS] = 1
+    for point in range(SCRIPT_POINTS):
+        if unicodedata.category(chr(point))[0] in "LM":
+            name = unicodedata.name(chr(point), "").split(" ")[0]
+            script[point] = numbers.setdefault(name, len(numbers))
+    covered = np.bincount(script[[min(ord(p), SCRIPT_POINTS) for p in pieces]], minlength=len(numbers))
+    spelt = (covered < COVERED_LETTERS) & (2 * covered < np.bincount(script, minlength=len(numbers)))
+    spelt[0] = False
+    return script, spelt
 
 
 def repeated_window_words(words: np.ndarray, width: int = WINDOW) -> int:
@@ -127,7 +160,12 @@ def measure(batch: pa.RecordBatch, vocabulary: WordTokens, bands: dict[str | Non
     fallback = sums(vocabulary.fallback[tokens], np.cumsum(per_text)) / total
     symbol = sums(vocabulary.symbol[tokens], np.cumsum(per_text)) / total
 
-    band = [bands.get(code, bands[None]) for code in batch.column("lang").to_pylist()]
+    band = [
+        bands[code] if code is not None and code in bands
+        else SPELT_BAND if share > bands[None].max_fallback_share / 2 and vocabulary.spells(text.decode())
+        else bands[None]
+        for code, share, text in zip(batch.column("lang").to_pylist(), fallback, texts, strict=True)
+    ]
     limit = lambda name: np.array([getattr(b, name) for b in band])
     fits = (
         (fertility >= limit("min_chars_per_token"))
@@ -151,8 +189,8 @@ def fertility_rules(
     ``docs`` needs doc_id, text and lang; other columns are not read.  ``model`` is
     the path of a piece vocabulary with byte fallback (default: the one in the
     folder that TOKENIZER_DIR names).  A null or empty text has no words and is
-    rejected.  A null or unlisted language takes the band of ``None``.  Equal rows
-    are each judged alike; an empty table gives an empty result.
+    rejected.  A null or unlisted language takes the band of ``None``, or that of
+    spelt scripts if most of its letters are in one.  Equal rows are each judged alike; an empty table gives an empty result.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     bands = bands or BANDS
