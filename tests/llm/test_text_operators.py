@@ -147,6 +147,24 @@ def test_mix_meets_targets(docs):
     assert sum(len(r.text.split()) for r in mixed.collect()) == pytest.approx(1.5 * total, abs=2)
 
 
+@pytest.mark.parametrize("share", [0.3, 0.55, 1.0, 1.45])
+def test_mix_meets_targets_among_repeated_rows(spark, share):
+    rows = [(i, prose(i), "en", source, 0) for source in "ab" for i in (1, 2) for _ in range(7)]
+    found = mix_sources(spark.createDataFrame(rows, DOCS), weights=(1,), total_share=share).collect()
+    assert len(found) == len(rows)
+    for source in "ab":
+        own = [r for r in found if r.source == source]
+        assert sum(r.taken for r in own) == round(own[0].target) == round(share * 7 * 120)
+        assert all(0 <= r.taken <= 2 * r.size for r in own)
+
+
+def test_near_dedup_keeps_one_row_of_a_group(spark):
+    texts = [prose(i) for i in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[1]), (4, texts[2]), (None, texts[2]), (4, "apart"), (4, "apart")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, texts[0]), (2, texts[1]), (4, texts[2]), (4, "apart"), (None, texts[2])], key=str)
+
+
 def test_shards_are_gapless_and_even(docs):
     rows = shard_records(docs, shards=4, ranges=8).collect()
     assert len(rows) == docs.count()

@@ -73,6 +73,7 @@ def with_source(df: DataFrame, other: DataFrame, how: str = "inner") -> DataFram
 def sample_cuts(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """Where each source's sample ends: adds ``epochs`` and ``cut(key, draw)``, the last document, with ``cut_words`` of it.
 
+    Repeated rows share a key: there are ``copies`` of the last document, which give ``cut_words`` together.
     Word counts per bucket of keys show which bucket the budget ends in, and only
     that bucket's documents are sorted.
     """
@@ -87,13 +88,13 @@ def sample_cuts(keys: DataFrame, targets: DataFrame) -> DataFrame:
     last = with_source(sums, budgets).filter("before < rest AND before + words >= rest")
     last = broadcast_if_small(last.select("source", F.col("bucket").alias("last"), "before", "rest"))
     inside = with_source(keys, last).filter("bucket = last")
-    by_key = Window.partitionBy("source").orderBy("key")
-    inside = inside.withColumn("key", F.struct("__key", "__draw")).withColumn(
-        "start", F.col("before") + F.sum("__size").over(by_key) - F.col("__size")
+    by_key = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    inside = inside.groupBy("source", F.struct("__key", "__draw").alias("key"), "before", "rest").agg(
+        F.sum("__size").alias("words"), F.count("*").alias("copies")
     )
-    cuts = (
-        inside.filter("start < rest AND start + __size >= rest")
-        .groupBy("source").agg(F.min("key").alias("cut"), F.min(F.col("rest") - F.col("start")).alias("cut_words"))
+    inside = inside.withColumn("start", F.col("before") + F.coalesce(F.sum("words").over(by_key), F.lit(0)))
+    cuts = inside.filter("start < rest AND start + words >= rest").select(
+        "source", F.col("key").alias("cut"), (F.col("rest") - F.col("start")).alias("cut_words"), "copies"
     )
     return with_source(budgets, cuts, "left")
 
@@ -109,8 +110,8 @@ def mix_sources(
     ``taken`` counts repeats.  The document at which a source's budget runs out
     gives only the words that are left, so each source meets its target to the
     word.  Sizes are words between white space; null and empty texts have none and
-    give none.  A null source is a source of its own.  Equal rows are drawn alike,
-    and a second run over the same rows takes the same words.  The new columns
+    give none.  A null source is a source of its own.  Equal rows are drawn together;
+    where the budget runs out among them, they give their words one after another.  A second run over the same rows takes the same words.  The new columns
     replace columns of the same name; an empty table gives an empty result.
     """
     columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
@@ -120,9 +121,16 @@ def mix_sources(
     targets = saved(source_targets(sizes, weights, total_share, max_epochs), "mix-targets")
     cuts = saved(sample_cuts(keys, targets), "mix-cuts")
     own = F.struct("__key", "__draw")
-    part = F.when(own < F.col("cut"), F.col("__size")).when(own == F.col("cut"), F.col("cut_words")).otherwise(0)
+    placed = with_source(drawn, broadcast_if_small(cuts)).withColumn("__before", F.lit(0).cast("long"))
+    if not cuts.filter("copies > 1").isEmpty():
+        last = own.eqNullSafe(F.col("cut"))
+        earlier = Window.partitionBy("source").orderBy("__draw").rowsBetween(Window.unboundedPreceding, -1)
+        copies = placed.filter(last).withColumn("__before", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+        placed = placed.filter(~last).unionByName(copies)
+    left = F.greatest(F.col("cut_words") - F.col("__before"), F.lit(0))
+    part = F.when(own < F.col("cut"), F.col("__size")).when(own == F.col("cut"), F.least("__size", left)).otherwise(0)
     taken = F.col("epochs") * F.col("__size") + part
-    return with_source(drawn, broadcast_if_small(cuts)).select(
+    return placed.select(
         *columns, F.col("__size").alias("size"), "source_size", "target", taken.cast("long").alias("taken")
     )
 

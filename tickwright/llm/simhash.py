@@ -55,18 +55,40 @@ def shingle_hashes(text: bytes, width: int) -> list[int]:
     return [digest(joined[a:b], SEED) for a, b in zip(starts, ends, strict=False)]
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every text; a text without words has fingerprint 0."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with the ``fingerprint`` of every text; a text without words has fingerprint 0."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             hashes = [np.array(shingle_hashes(t, shingle_words), np.uint64) for t in as_bytes(batch.column("text"))]
             bits = majority_bits(np.concatenate(hashes), np.fromiter(map(len, hashes), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"]
-            )
+            columns = [batch.column(name) for name in kept]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(bits.view(np.int64))], [*kept, "fingerprint"])
+
+    kept = [name for name in docs.columns if name != "fingerprint"]
+    schema = docs.select(kept).withColumn("fingerprint", F.lit(0).cast("long")).schema
+    return spread_small_input(docs).mapInArrow(compute, schema)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, fingerprint) of every text."""
+    return with_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint")
+
 
-    return spread_small_input(docs.select("doc_id", "text")).mapInArrow(compute, "doc_id long, fingerprint long")
+def grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, fingerprint, component_id, group); ``group`` tells groups apart that have the same smallest doc_id."""
+    marks = saved(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = saved(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    nodes = connected_components(near_links(distinct, "fingerprint", max_distance))
+    members = nodes.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = members.join(smallest, "component").select("fingerprint", "component_id", "component")
+    groups = distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("group"),
+    )
+    return marks.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "group")
 
 
 def near_duplicate_groups(
@@ -80,22 +102,27 @@ def near_duplicate_groups(
     like any other.  Rows without a doc_id get a component but never name one;
     equal rows each appear in the result.  Other columns are not read.
     """
-    marks = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    nodes = connected_components(near_links(distinct, "fingerprint", max_distance))
-    members = nodes.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = members.join(smallest, "component").select("fingerprint", "component_id")
-    groups = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return marks.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped_fingerprints(docs, shingle_words, max_distance).drop("group")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each near-duplicate group.  Rows without a doc_id stay."""
-    extra = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, with the smallest doc_id, of each near-duplicate group.  Rows without a doc_id stay.
+
+    Of several rows of a group with that doc_id, one with the first text in order stays.
+    """
+    groups = grouped_fingerprints(docs, SHINGLE_WORDS, MAX_DISTANCE).filter("doc_id IS NOT NULL")
+    groups = saved(groups, "document-groups")
+    repeated = saved(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    extra = groups.filter("doc_id != component_id").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    first = groups.join(repeated, "doc_id").filter("doc_id = component_id").drop("component_id").distinct()
+    row = F.struct(*docs.columns).alias("row")
+    rows = with_fingerprints(docs.join(repeated, "doc_id", "left_semi").select("doc_id", "text", row))
+    rows = rows.join(first, ["doc_id", "fingerprint"])
+    one = rows.groupBy("doc_id", "group").agg(F.min_by("row", F.struct("text")).alias("row"))
+    single = docs.join(extra.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    return single.union(one.select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
