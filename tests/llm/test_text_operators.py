@@ -254,6 +254,26 @@ def test_main_text():
     assert main_blocks("") == ([], 0)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["div class='content-sidebar-wrap'", "main class='has-sidebar'", "article class='post no-comments'", "form id=aspnetForm",
+     "div class='sidebar left'", "div"],
+)
+def test_main_text_inside_wrappers_named_like_boilerplate(wrapper):
+    story = [f"{prose(i, 36).replace(chr(10), ' ')}." for i in range(4)]
+    page = (
+        f"<body><{wrapper}><nav><a href=x>Home</a> <a href=y>News</a></nav>{''.join(f'<p>{p}</p>' for p in story)}"
+        f"<div class=sidebar><p>Most read today</p></div></{wrapper.split()[0]}><footer>All rights reserved</footer>"
+    )
+    assert main_blocks(page)[0] == story
+
+
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    story, comments = prose(1, 36).replace("\n", " ") + ".", [prose(i, 24).replace("\n", " ") for i in range(9)]
+    page = f"<article><p>{story}</p></article><div id=comments>{''.join(f'<p>{c}</p>' for c in comments)}</div>"
+    assert main_blocks(page)[0] == [story]
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a b", "x"), (2, None, "x"), (3, "u", None), (None, "u", "y"), (5, "ü", "WARC/1.1\r\n\r\n")]
     found = {tuple(r) for r in archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

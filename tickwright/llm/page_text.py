@@ -54,6 +54,10 @@ NAME_SCORES = {
     2.0: "article body content entry main post story text",
 }
 WORD_SCORES = {word: score for score, words in NAME_SCORES.items() for word in words.split()}
+# Names such as has-sidebar, no-comments or content-sidebar-wrap tell of what an element lacks or holds, not what it is.
+OTHER_NAMES = re.compile(r"\b(?:no|has|with|without|hide|show)[-_][\w-]+|[\w-]*(?:wrap|wrapper|container|layout)\b")
+LEAST_CONTEXT, MOST_CONTEXT = -3.5, 3.0  # long sentences without links outweigh either
+ELSEWHERE = 0.1  # share of an element's text that marked content outside of it must reach to count
 
 LINK_SCORE = -6.0  # for a block that is all links
 LENGTH_SCORE = 0.8  # for each doubling of the words beyond eight
@@ -67,40 +71,65 @@ SCHEMA = "page_id long, url string, text string, n_chars long, n_blocks int, n_k
 
 @dataclass(slots=True)
 class Block:
-    """A text, the score of what it lies in, how many characters are links, and the elements around its own."""
+    """A text, the score of what it lies in, how many characters are links, its element, and the elements around that."""
 
     text: str
     context: float
     linked: int
+    element: int
     parents: tuple[int, ...]
 
 
-def element_score(tag: str, attributes: str, inside: float) -> float:
-    """The score of what an element holds, given the score around it; boilerplate stays boilerplate."""
+def element_score(tag: str, attributes: str, in_content: bool) -> float:
+    """What an element's own name, class, id and role say about its text."""
     own = ELEMENT_SCORES.get(tag, 0.0)
-    if tag == "header" and inside <= 0:
+    if tag == "header" and not in_content:
         own = HEADER_SCORE
-    if attributes:
-        words = re.findall(r"[a-z]+", " ".join(NAMES.findall(attributes)).lower())
-        told = [WORD_SCORES[w] for w in words if w in WORD_SCORES]
-        if tag not in ("html", "body") and told:
-            own = min(own, *told) if min(told) < 0 else max(own, *told)
-    return min(inside, own) if own < 0 or inside < 0 else max(inside, own)
+    if attributes and tag not in ("html", "body"):
+        names = OTHER_NAMES.sub(" ", " ".join(NAMES.findall(attributes)).lower())
+        told = [WORD_SCORES[w] for w in re.findall(r"[a-z]+", names) if w in WORD_SCORES]
+        if told:
+            own = min(own, *told) if min(told) < 0 else max(own, *told) if own >= 0 else own
+    return own
+
+
+def set_contexts(blocks: list[Block], around: list[int], scores: list[float]) -> None:
+    """Give each block the bounded sum of the scores of its elements, from the outermost in.
+
+    A negative score does not count for an element that holds most of the page's
+    text, unless other text is marked as content: such an element wraps the page.
+    """
+    held, marked = [0] * len(scores), [0] * len(scores)
+    for block in blocks:
+        elements = {0, *block.parents, block.element}
+        content = any(scores[e] > 0 for e in elements)
+        for e in elements:
+            held[e] += len(block.text)
+            marked[e] += len(block.text) * content
+    contexts = [0.0] * len(scores)
+    for e in range(1, len(scores)):
+        wraps = 2 * held[e] > held[0] and marked[0] - marked[e] <= ELSEWHERE * held[e]
+        own = 0.0 if scores[e] < 0 and wraps else scores[e]
+        contexts[e] = max(LEAST_CONTEXT, min(MOST_CONTEXT, contexts[around[e]] + own))
+    for block in blocks:
+        block.context = contexts[block.element]
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with white space joined and character references decoded."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = links = number = at = 0
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    linked = links = at = 0
+    stack: list[tuple[str, int]] = [("", 0)]
+    around, scores = [0], [0.0]  # of each element: the one around it, and its own score
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, stack[-1][1], min(linked, len(text)), tuple([s[2] for s in stack[:-1]] or [0])))
+                parents = tuple([s[1] for s in stack[:-1]] or [0])
+                blocks.append(Block(text, 0.0, min(linked, len(text)), stack[-1][1], parents))
             parts.clear()
         linked = 0
 
@@ -125,10 +154,13 @@ def text_blocks(page: str) -> list[Block]:
         elif tag in BLOCKS and tag not in EMPTY:
             if stack[-1][0] in CLOSED_BY_BLOCK:
                 stack.pop()
-            number += 1
-            stack.append((tag, element_score(tag, found[4], stack[-1][1]), number))
+            in_content = tag == "header" and any(scores[s[1]] > 0 for s in stack)
+            around.append(stack[-1][1])
+            scores.append(element_score(tag, found[4], in_content))
+            stack.append((tag, len(scores) - 1))
     parts.append(page[at:])
     close()
+    set_contexts(blocks, around, scores)
     return blocks
 
 
