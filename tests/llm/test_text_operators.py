@@ -215,6 +215,16 @@ def test_pieces_decode_and_rank(docs):
         assert ways[0][0] == lattice.forward(word)[1][0]
 
 
+def test_pieces_of_a_text_equal_those_of_an_uncut_lattice(spark):
+    texts = ['He said "no." Then (see a.b), "yes",\r\nand m².', "f(x)[0], {a_b}.  ...and '../x_1', don't", "हिन्दी, ไทย. 梦。(a)"]
+    lattice = lattice_for(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 3)
+    found = encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        ways = lattice.segment(" " + texts[row.doc_id])
+        assert row.decodes and row.score == pytest.approx(ways[0][0] / 10_000)
+        assert [a.loss for a in row.alternatives] == pytest.approx([(ways[0][0] - score) / 10_000 for score, _ in ways[1:]])
+
+
 def test_edited_texts_are_nearer_than_next_texts(docs):
     ids = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text or "" for r in ids.collect()}

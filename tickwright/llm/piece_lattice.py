@@ -5,9 +5,8 @@ the best score up to every position.  Those scores are an exact estimate of what
 remains for an A-star search that runs backwards from the end, so the search
 finds the best segmentations in order and hardly leaves their paths.
 
-Vocabulary pieces do not reach from a word into a space, line break, comma or stop
-behind it.  Texts are cut there first, the few pieces that do reach across are not
-used, and the n best segmentations of a text follow from those of its words.
+Texts are first cut into words at places that no vocabulary piece reaches across,
+so the n best segmentations of a text follow from those of its words.
 """
 
 from __future__ import annotations
@@ -31,7 +30,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BEST = 3
 WORDS_REMEMBERED = 400_000
 SCALE = 10_000  # scores are whole numbers, so that equal paths compare as equal
-WORD = re.compile(r" *[^ \n.,]+| *[.,]+| +|\n")
+# Ways to cut a text, finest first: runs of letters and digits or of marks, each with the spaces before; what
+# stands between spaces; lines; not at all.  The raised two counts as a mark, since pieces join it to a stop.
+WORDS = [r" *[^\W_²]+| *(?:[^\w \n]|[_²])+| +|\n", r" *[^ \n]+| +|\n", r"[^\n]+|\n", r"(?s:.+)"]
 
 SCHEMA = (
     "doc_id long, ids array<int>, n_pieces int, score double, decodes boolean,"
@@ -45,7 +46,7 @@ class PieceLattice(WordTable):
     The margin is what the second best segmentation loses.  A piece of rank r has
     the log probability of a Zipf law, since vocabularies list pieces by falling
     frequency.  Characters outside the vocabulary are spelt in bytes, at less than
-    the score of any piece.
+    the score of any piece.  ``word`` cuts texts as finely as the pieces allow.
     """
 
     def __init__(self, model: str, best: int = BEST):
@@ -64,9 +65,9 @@ class PieceLattice(WordTable):
                 self.spelling[i] = bytes([int(piece[1:-1], 16)])
             elif not source.is_control(i) and not source.is_unknown(i):
                 text = piece.replace("▁", " ")
-                if WORD.findall(text) == [text]:
-                    self.pieces[text] = (-round(SCALE * math.log(i + 2)), i)
-                    self.spelling[i] = text.encode()
+                self.pieces[text] = (-round(SCALE * math.log(i + 2)), i)
+                self.spelling[i] = text.encode()
+        self.word = next(w for w in map(re.compile, WORDS) if all(len(w.findall(text)) == 1 for text in self.pieces))
         for text in list(self.pieces):
             for end in range(1, len(text)):
                 self.pieces.setdefault(text[:end], (0, -1))
@@ -188,7 +189,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, best: int = BEST) -
         lattice = lattice_for(model, best)
         for batch in text_slices(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            documents = [WORD.findall(" " + t) if t else [] for t in texts]
+            documents = [lattice.word.findall(" " + t) if t else [] for t in texts]
             numbers = lattice.number(documents)
             word_ends = np.cumsum([0, *map(len, documents)])
             flat, lengths = lattice.gather(numbers)
