@@ -184,6 +184,20 @@ def test_licenses(spark):
     assert {m.label for m in found[4].kept} == {"cc-by-sa"}
 
 
+def test_license_texts_that_do_not_name_themselves(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        " documentation files (the \"Software\"), to deal in the Software",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided"
+        " that the following conditions are met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "mpl-2.0": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    }
+    found = scan_licenses(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()
+    assert all({m.label for m in r.kept} == {r.name} for r in found) and len(found) == len(texts)
+
+
 def test_fertility_rules_judge_odd_texts(docs):
     found = {r.doc_id: r for r in fertility_rules(docs).collect()}
     assert found[0].n_words == 60 and found[0].kept

@@ -100,6 +100,87 @@ FORMS = [
     (r"(NAME)", 0.6),
 ]
 
+# Sentences of license texts and file headers, which need not name the license: label, keyword, priority and words.
+# Priority 1 is for sentences that only one license has, 2 for those that a family of licenses shares.
+SENTENCES = """
+mit          | sublicense     | 1 | to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell
+mit          | hereby         | 2 | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit          | substantial    | 2 | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+mit          | noninfringement| 2 | the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement
+x11          | advertising    | 1 | shall not be used in advertising or otherwise to promote the sale use or other dealings in this software without prior written authorization
+isc          | fee            | 1 | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+0bsd         | fee            | 2 | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)
+isc          | disclaims      | 2 | the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness
+hpnd         | fee            | 1 | permission to use copy modify and distribute this software and its documentation for any purpose (and )?without fee is hereby granted
+bsd          | redistribution | 2 | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd          | redistributions| 2 | redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+bsd          | redistributions| 2 | redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+bsd-3-clause | endorse        | 1 | neither the names? of .{1,120}? nor the names of (its|their|any) contributors may be used to endorse or promote products derived from this software
+bsd-3-clause | endorse        | 1 | the names? of .{1,80}? may not be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause | advertising    | 1 | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+bsd          | bsd            | 2 | use of this source code is governed by a bsd style license
+apache-2.0   | apache         | 1 | you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0
+apache-2.0   | apache         | 1 | www apache org licenses license 2 0
+apache       | asf            | 2 | licensed to the apache software foundation asf under one or more contributor license agreements
+apache-2.0   | sublicense     | 1 | copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work
+apache-2.0   | royalty        | 1 | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable
+apache-1.1   | apache         | 1 | this product includes software developed by the apache software foundation
+gpl          | redistribute   | 2 | is free software you can redistribute it and or modify it under the terms of the gnu general public license
+gpl-2.0      | gnu            | 1 | under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version
+gpl-3.0      | gnu            | 1 | under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version
+gpl-2.0      | gnu            | 1 | under the terms of the gnu general public license version 2( only)? as published by the free software foundation
+gpl          | freedom        | 2 | the licenses for most software are designed to take away your freedom to share and change it
+gpl-3.0      | copyleft       | 1 | the gnu general public license is a free copyleft license for software and other kinds of works
+gpl-3.0      | convey         | 2 | you may convey verbatim copies of the program s source code as you receive it
+gpl-2.0      | verbatim       | 1 | you may copy and distribute verbatim copies of the program s source code as you receive it
+lgpl         | lesser         | 1 | under the terms of the gnu lesser general public license as published by the free software foundation
+lgpl         | library        | 1 | under the terms of the gnu library general public license as published by the free software foundation
+lgpl         | library        | 1 | a work that uses the library
+agpl-3.0     | affero         | 1 | under the terms of the gnu affero general public license as published by the free software foundation
+agpl-3.0     | remotely       | 1 | must prominently offer all users interacting with it remotely through a computer network
+gfdl         | invariant      | 1 | with no invariant sections no front cover texts and no back cover texts
+mpl-2.0      | mozilla        | 1 | this source code form is subject to the terms of the mozilla public license v 2 0
+mpl-2.0      | mpl            | 1 | if a copy of the mpl was not distributed with this file you can obtain one at
+mpl-1.1      | mozilla        | 1 | the contents of this file are subject to the mozilla public license version 1 1
+mpl-2.0      | incompatible   | 1 | this source code form is incompatible with secondary licenses
+epl          | eclipse        | 1 | this program and the accompanying materials are made available under the terms of the eclipse public license
+epl-2.0      | eclipse        | 1 | www eclipse org legal epl 2 0
+epl          | recipient      | 2 | any use reproduction or distribution of the program constitutes recipient s acceptance of this agreement
+cddl         | distribution   | 1 | the contents of this file are subject to the terms of the common development and distribution license
+bsl-1.0      | machine        | 1 | unless such copies or derivative works are solely in the form of machine executable object code generated by a source language processor
+zlib         | misrepresented | 1 | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+zlib         | altered        | 1 | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+zlib         | damages        | 2 | in no event will the authors be held liable for any damages arising from the use of this software
+unlicense    | unencumbered   | 1 | this is free and unencumbered software released into the public domain
+unlicense    | compile        | 1 | anyone is free to copy modify publish use compile sell or distribute this software
+wtfpl        | fuck           | 1 | you just do what the fuck you want to
+cc0          | waives         | 1 | overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s copyright
+cc0          | publicdomain   | 1 | creativecommons org publicdomain zero 1 0
+cc-by        | creativecommons| 1 | creativecommons org licenses by [1-4] [05]
+cc-by-sa     | creativecommons| 1 | creativecommons org licenses by sa [1-4] [05]
+cc-by-nc     | creativecommons| 1 | creativecommons org licenses by nc [1-4] [05]
+cc-by-nd     | creativecommons| 1 | creativecommons org licenses by nd [1-4] [05]
+cc-by-nc-sa  | creativecommons| 1 | creativecommons org licenses by nc sa [1-4] [05]
+cc-by-nc-nd  | creativecommons| 1 | creativecommons org licenses by nc nd [1-4] [05]
+ofl-1.1      | font           | 1 | the font software may be sold as part of a larger software package but no copy of one or more of the font software typefaces may be sold by itself
+ofl-1.1      | font           | 1 | neither the font software nor any of its individual components in original or modified versions may be sold by itself
+ncsa         | deal           | 1 | to deal with the software without restriction including without limitation the rights to use
+openssl      | openssl        | 1 | this product includes software developed by the openssl project for use in the openssl toolkit
+php          | php            | 1 | this product includes php software freely available from
+psf          | psf            | 1 | psf hereby grants licensee a nonexclusive royalty free world wide license
+postgresql   | paragraphs     | 1 | without fee and without a written agreement is hereby granted provided that the above copyright notice and this paragraph and the following two paragraphs appear in all copies
+artistic-2.0 | permitted      | 1 | you are permitted to use the standard version and create and use modified versions for any purpose without restriction
+busl-1.1     | licensor       | 1 | the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+elastic-2.0  | hosted         | 1 | you may not provide the software to third parties as a hosted or managed service
+sspl         | service        | 1 | if you make the functionality of the program or a modified version available to third parties as a service
+ms-pl        | reproduction   | 1 | the terms reproduce reproduction derivative works and distribution have the same meaning here as under u s copyright law
+upl          | licensable     | 1 | any and all copyright rights owned or freely licensable by each licensor hereunder
+vim          | vim            | 1 | there are no restrictions on distributing unmodified copies of vim
+lppl         | latex          | 1 | this work may be distributed and or modified under the conditions of the latex project public license
+public-domain| domain         | 2 | (has been|is hereby|is) (placed|released|dedicated) (in|into|to) the public domain
+proprietary  | unauthorized   | 2 | unauthorized copying of this file via any medium is strictly prohibited
+"""
+
 # Phrases whose every place is counted, with the label each stands for.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -119,13 +200,16 @@ def whole_words(pattern: str) -> str:
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float, bool]]:
-    """(keyword, pattern, label, priority, score, phrase) of every rule: each license in each form, then the phrases."""
+    """(keyword, pattern, label, priority, score, phrase) of every rule: names in each form, sentences, then the phrases."""
     rows = [[part.strip() for part in line.split("|", 2)] for line in LICENSES.strip().splitlines()]
     rules = [
         (keyword, whole_words(form.replace("NAME", name)), label, priority, score, False)
         for priority, (form, score) in enumerate(FORMS)
         for label, keyword, name in rows
     ]
+    for line in SENTENCES.strip().splitlines():
+        label, keyword, priority, words = [part.strip() for part in line.split("|", 3)]
+        rules.append((keyword, whole_words(words), label, int(priority), FORMS[int(priority)][1], False))
     return rules + [(p.split()[0], whole_words(p), label, len(FORMS), 0.5, True) for p, label in PHRASES.items()]
 
 
