@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tickwright.plans import ingest_jobs, report_jobs, store_jobs
+from tickwright.plans import ingest_jobs, market_jobs, report_jobs, store_jobs
 
 CASES = [
     (ingest_jobs.read_feed, ingest_jobs.READ_FEED_SQL),
@@ -44,6 +44,9 @@ CASES = [
     (store_jobs.new_ticks, store_jobs.NEW_TICKS_SQL),
     (store_jobs.append_ticks, store_jobs.APPEND_TICKS_SQL),
     (store_jobs.backfill_arrival_window, store_jobs.BACKFILL_ARRIVAL_WINDOW_SQL),
+    (market_jobs.build_candles, market_jobs.BUILD_CANDLES_SQL),
+    (market_jobs.cross_exchange_price_gaps, market_jobs.CROSS_EXCHANGE_PRICE_GAPS_SQL),
+    (market_jobs.repair_split_tickers, market_jobs.REPAIR_SPLIT_TICKERS_SQL),
 ]
 
 TABLES = ["feeds", "feed_messages", "stored_ticks", "batch_log"]
