@@ -73,7 +73,7 @@ def test_stream_ingest_with_files_landing_out_of_order(spark, small_dir):
     for h in sorted((r[0] for r in halves.select("_half").distinct().collect()), reverse=True):
         halves.filter(F.col("_half") == h).drop("_day", "_half").coalesce(1).write.mode("append").parquet(landing)
     targets = IngestTargets(
-        table=fresh_dir(spark, "ticks"), additions=fresh_dir(spark, "additions"), quarantine=fresh_dir(spark, "q"),
+        table=fresh_dir(spark, "ticks"), recent=fresh_dir(spark, "recent"), quarantine=fresh_dir(spark, "q"),
         batch_log=fresh_dir(spark, "log"), checkpoint=fresh_dir(spark, "ck"),
     )
     tick_table.write_tick_table(t.stored, targets.table)

@@ -51,7 +51,7 @@ def _ingest_targets(spark: SparkSession, t: Inputs) -> IngestTargets:
     tick_table.write_tick_table(t.stored, table)
     return IngestTargets(
         table=table,
-        additions=fresh_dir(spark, "additions"),
+        recent=fresh_dir(spark, "recent"),
         quarantine=fresh_dir(spark, "quarantine"),
         batch_log=fresh_dir(spark, "batch-log"),
         checkpoint=fresh_dir(spark, "checkpoint"),

@@ -17,11 +17,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickwright.functions.times import utc_date
+from tickwright.functions.times import utc_date, utc_floor
 from tickwright.operators.dedup import distinct_ticks
 from tickwright.schema import KEY, TICK_COLUMNS, TICK_TABLE_SCHEMA
 from tickwright.session import fresh_dir, work_root
@@ -29,12 +29,17 @@ from tickwright.session import fresh_dir, work_root
 # Rows per output file when the layout is rewritten (about 64 MB of ticks).
 ROWS_PER_FILE = 1_000_000
 
+# Who added a row: a stream and its micro-batch, or null.  Only the streams' own rows carry it.
+ADDED_BY = StructField("added_by", StringType())
+MARKED_SCHEMA = StructType([*TICK_TABLE_SCHEMA.fields[:-1], ADDED_BY, TICK_TABLE_SCHEMA.fields[-1]])
+
 # Names the staging folder of days being replaced; table readers skip names that start with "_".
 SWAP_NOTE = "_swap"
 
 
 def with_ts_date(ticks: DataFrame) -> DataFrame:
-    return ticks.select(*TICK_COLUMNS, utc_date(F.col("ts")).alias("ts_date"))
+    marks = [c for c in ticks.columns if c == ADDED_BY.name]
+    return ticks.select(*TICK_COLUMNS, *marks, utc_date(F.col("ts")).alias("ts_date"))
 
 
 def _clustered(df: DataFrame, files: int | None = None) -> DataFrame:
@@ -58,16 +63,17 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType, kind: str
         raise
 
 
-def read_tick_table(spark: SparkSession, path: str) -> DataFrame:
+def read_tick_table(spark: SparkSession, path: str, schema: StructType = TICK_TABLE_SCHEMA) -> DataFrame:
     """Read the table with its declared schema (``ts_date`` is the partition column).
 
-    Days whose replacement was interrupted come from their staging folder.
+    Days whose replacement was interrupted come from their staging folder.  Any table
+    by UTC day whose days are replaced by ``swap_days`` can be read with its ``schema``.
     """
-    table = spark.read.schema(TICK_TABLE_SCHEMA).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
     staged = _open_swap(spark, path)
     if not staged:
         return table
-    replaced = spark.read.schema(TICK_TABLE_SCHEMA).parquet(staged)
+    replaced = spark.read.schema(schema).parquet(staged)
     days = [r[0] for r in replaced.select("ts_date").distinct().collect()]
     return table.filter(~F.col("ts_date").isin(days)).unionByName(replaced)
 
@@ -77,9 +83,11 @@ def load_days(load: DataFrame) -> list[date]:
     return [r[0] for r in load.select(utc_date(F.col("ts")).alias("d")).distinct().collect()]
 
 
-def stored_on_days(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
+def stored_on_days(
+    spark: SparkSession, path: str, days: Sequence[date], schema: StructType = TICK_TABLE_SCHEMA
+) -> DataFrame:
     """Stored rows of the given days only: the filter prunes day folders."""
-    table = read_tick_table(spark, path)
+    table = read_tick_table(spark, path, schema)
     if not days:
         return table.limit(0)
     return table.filter(F.col("ts_date").isin(list(days)))
@@ -123,36 +131,58 @@ def _open_swap(spark: SparkSession, path: str) -> str | None:
     return next((r.value for r in note.collect() if r.value), None) if note is not None else None
 
 
+def _in_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Number the files of each day in ``_file``, with about equally many rows, and count them all.
+
+    Rows are counted by instrument and minute, and files are cut along these counts in
+    order.  So an instrument with most of a day's rows spreads over several files, and
+    each file still holds a narrow range of instruments and times.
+    """
+    time = "ts" if "ts" in rows.columns else "start"
+    slots = rows.withColumn("_minute", utc_floor(F.col(time), 60))
+    counts = slots.groupBy("ts_date", "ticker", "_minute").count()
+    day = Window.partitionBy("ts_date")
+    before = F.sum("count").over(day.orderBy("ticker", "_minute")) - F.col("count")
+    total = F.sum("count").over(day)
+    files = F.ceil(total / ROWS_PER_FILE)
+    cut = counts.select("ts_date", "ticker", "_minute", F.floor(before * files / total).alias("_file"))
+    per_day = rows.groupBy("ts_date").count().select(F.ceil(F.col("count") / ROWS_PER_FILE).alias("files"))
+    number, largest = per_day.agg(F.sum("files"), F.max("files")).first()
+    if largest is None or largest == 1:
+        return rows.withColumn("_file", F.lit(0)), number or 0
+    return slots.join(cut, ["ts_date", "ticker", "_minute"]).drop("_minute"), number
+
+
 def _put_days(spark: SparkSession, staged: str, path: str) -> list[date]:
     """Lay out the days staged at ``staged`` and put them in place of those at ``path``.
 
     Each day gets as many files as its own rows need.
     """
-    rows = spark.read.schema(TICK_TABLE_SCHEMA).parquet(staged)
-    files = {r[0]: -(-r[1] // ROWS_PER_FILE) for r in rows.groupBy("ts_date").count().collect()}
-    if files:
-        per_day = F.element_at(F.create_map(*[F.lit(v) for item in files.items() for v in item]), F.col("ts_date"))
-        laid_out = (
-            rows.withColumn("_file", F.pmod(F.xxhash64("ticker"), per_day))
-            .repartition(sum(files.values()), "ts_date", "_file").sortWithinPartitions("ts_date", "ticker", "ts")
-        )
-        (
-            laid_out.select(*TICK_COLUMNS, "ts_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(path)
-        )
-    return list(files)
-
-
-def _swap_days(spark: SparkSession, days: DataFrame, path: str) -> list[date]:
+    rows = spark.read.parquet(staged)
+    numbered, files = _in_files(rows)
+    if not files:
+        return []
+    order = ["ts_date", "ticker", "ts" if "ts" in rows.columns else "start"]
+    (
+        numbered.repartition(files, "ts_date", "_file").sortWithinPartitions(*order).drop("_file")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(path)
+    )
+    return [r[0] for r in rows.select("ts_date").distinct().collect()]
+
+
+def swap_days(spark: SparkSession, days: DataFrame, path: str) -> list[date]:
     """Replace whole day folders by the rows of ``days``, which may be read from the same table.
 
-    Spark deletes a day folder before it moves the new one into place.  So the
-    rows are staged first, and a note in the table's folder names the staging
-    folder until every day is in place.  After a crash in between, readers take
-    those days from there, and the next writer finishes the swap.
+    ``days`` has a ticker, a time (ts or start) and its day as ``ts_date``.  Spark
+    deletes a day folder before it moves the new one into place.  So the rows are staged
+    first, and a note in the table's folder names the staging folder until every day is
+    in place.  After a crash in between, readers take those days from there, and the next
+    writer finishes the swap.
     """
     staged = fresh_dir(spark, "day-staging")
-    days.select(*TICK_COLUMNS, "ts_date").write.partitionBy("ts_date").parquet(staged)
+    days.write.partitionBy("ts_date").parquet(staged)
+    if read_if_exists(spark, staged, days.schema).isEmpty():
+        return []
     _note_swap(spark, path, staged)
     replaced = _put_days(spark, staged, path)
     _note_swap(spark, path, "")
@@ -170,8 +200,8 @@ def finish_swap(spark: SparkSession, path: str) -> None:
 def compact_tick_days(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> list[date]:
     """Rewrite the chosen day folders (all by default) into fewer files, rows unchanged.  Returns their days."""
     finish_swap(spark, path)
-    table = read_tick_table(spark, path)
-    return _swap_days(spark, table if days is None else table.filter(F.col("ts_date").isin(list(days))), path)
+    table = read_tick_table(spark, path, MARKED_SCHEMA)
+    return swap_days(spark, table if days is None else table.filter(F.col("ts_date").isin(list(days))), path)
 
 
 def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:
@@ -186,10 +216,10 @@ def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:
     if not days:
         return 0
     better = earlier.groupBy(*KEY).agg(F.min("ingested_at").alias("_earlier"))
-    current = stored_on_days(spark, path, days)
+    current = stored_on_days(spark, path, days, MARKED_SCHEMA)
     fixed = current.join(better, KEY, "left").select(
         *[c for c in TICK_COLUMNS if c != "ingested_at"],
         F.least(F.col("ingested_at"), F.coalesce(F.col("_earlier"), F.col("ingested_at"))).alias("ingested_at"),
-        "ts_date",
+        ADDED_BY.name, "ts_date",
     )
-    return len(_swap_days(spark, fixed, path))
+    return len(swap_days(spark, fixed, path))

@@ -10,7 +10,7 @@ day folders are read to skip it.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +40,22 @@ def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return empty if table is None else table.select(*empty.columns)
 
 
-def append_once_by_seq(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
+def append_once_by_seq(
+    spark: SparkSession, df: DataFrame, path: str, batch_id: int, key: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Write the rows of ``df`` whose seq no earlier batch wrote; one row per seq.
 
-    The table is partitioned by ``arrival_date`` and ``batch_id``.  Returns
+    Where several sources number their messages each for itself, ``key`` names the
+    columns that identify a message.  The table is partitioned by ``arrival_date`` and ``batch_id``.  Returns
     the rows written, checkpointed under the session's checkpoint folder.
     """
     work_root(spark)
-    rows = df.dropDuplicates(["seq"]).withColumn("arrival_date", utc_date(F.col("ingested_at")))
+    rows = df.dropDuplicates(list(key)).withColumn("arrival_date", utc_date(F.col("ingested_at")))
     days = [r[0] for r in rows.select("arrival_date").distinct().collect()]
     earlier = read_if_exists(spark, path, _with_batch(rows.schema))
     if earlier is not None and days:
-        seen = earlier.filter(F.col("arrival_date").isin(days) & (F.col("batch_id") != batch_id)).select("arrival_date", "seq")
-        rows = rows.join(seen, ["arrival_date", "seq"], "left_anti")
+        seen = earlier.filter(F.col("arrival_date").isin(days) & (F.col("batch_id") != batch_id)).select("arrival_date", *key)
+        rows = rows.join(seen, ["arrival_date", *key], "left_anti")
     # Cut the lineage before writing: the rows were chosen by reading this
     # same table, which the write below changes.
     fresh = rows.checkpoint(eager=True)
