@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")  # it walks the test runner's stack for every column
         .config("spark.checkpoint.dir", str(work))
         .config("spark.executorEnv.PYTHONPATH", str(REPO))
         .getOrCreate()
