@@ -78,7 +78,7 @@ def sample_cuts(keys: DataFrame, targets: DataFrame) -> DataFrame:
     that bucket's documents are sorted.
     """
     words = F.round("target").cast("long")
-    budgets = targets.withColumn("epochs", F.coalesce(F.floor(words / F.col("source_size")), F.lit(0)).cast("long"))
+    budgets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide(words, F.col("source_size"))), F.lit(0)).cast("long"))
     budgets = budgets.withColumn("rest", words - F.col("epochs") * F.col("source_size"))
     bucket = F.floor((1 - F.exp(-F.col("__key"))) * KEY_BUCKETS)
     keys = keys.filter("__size > 0").withColumn("bucket", bucket)
@@ -110,39 +110,42 @@ def mix_sources(
     ``taken`` counts repeats.  The document at which a source's budget runs out
     gives only the words that are left, so each source meets its target to the
     word.  Sizes are words between white space; null and empty texts have none and
-    give none.  A null source is a source of its own.  Equal rows are drawn together;
+    give none, and neither does a source without any.  A null source is a source of its own.  Equal rows are drawn together;
     where the budget runs out among them, they give their words one after another.  A second run over the same rows takes the same words.  The new columns
     replace columns of the same name; an empty table gives an empty result.
     """
     columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
-    drawn = draws(docs)
+    drawn = draws(docs.select(*columns))
     keys = saved(drawn.select("source", "__size", "__key", "__draw"), "mix-keys")
     sizes = keys.groupBy("source").agg(F.sum("__size").alias("source_size"))
     targets = saved(source_targets(sizes, weights, total_share, max_epochs), "mix-targets")
     cuts = saved(sample_cuts(keys, targets), "mix-cuts")
-    own = F.struct("__key", "__draw")
-    placed = with_source(drawn, broadcast_if_small(cuts)).withColumn("__before", F.lit(0).cast("long"))
+    own, mix = F.struct("__key", "__draw"), F.struct(*(c for c in cuts.columns if c != "source")).alias("__mix")
+    placed = with_source(drawn, broadcast_if_small(cuts.select("source", mix))).withColumn("__before", F.lit(0).cast("long"))
+    mix = F.col("__mix")
     if not cuts.filter("copies > 1").isEmpty():
-        last = own.eqNullSafe(F.col("cut"))
+        last = own.eqNullSafe(mix["cut"])
         earlier = Window.partitionBy("source").orderBy("__draw").rowsBetween(Window.unboundedPreceding, -1)
         copies = placed.filter(last).withColumn("__before", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
         placed = placed.filter(~last).unionByName(copies)
-    left = F.greatest(F.col("cut_words") - F.col("__before"), F.lit(0))
-    part = F.when(own < F.col("cut"), F.col("__size")).when(own == F.col("cut"), F.least("__size", left)).otherwise(0)
-    taken = F.col("epochs") * F.col("__size") + part
+    left = F.greatest(mix["cut_words"] - F.col("__before"), F.lit(0))
+    part = F.when(own < mix["cut"], F.col("__size")).when(own == mix["cut"], F.least("__size", left)).otherwise(0)
+    taken = mix["epochs"] * F.col("__size") + part
     return placed.select(
-        *columns, F.col("__size").alias("size"), "source_size", "target", taken.cast("long").alias("taken")
+        *columns, F.col("__size").alias("size"), mix["source_size"].alias("source_size"), mix["target"].alias("target"),
+        taken.cast("long").alias("taken"),
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix: repeated as often as they are taken, the last one of a source cut to its share."""
+    others = [c for c in docs.columns if c != "text"]
     copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
-    mixed = mix_sources(docs).filter("taken > 0").withColumn("__copy", F.explode(copies))
+    mixed = mix_sources(docs.withColumn("__row", F.struct(*others))).filter("taken > 0").withColumn("__copy", F.explode(copies))
     words = F.col("taken") - (F.col("__copy") - 1) * F.col("size")
     parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     text = F.when(words >= F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(parts, 1, words.cast("int")), ""))
-    return mixed.withColumn("text", text).select(docs.columns)
+    return mixed.select(text.alias("text"), *(F.col("__row")[c].alias(c) for c in others)).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
