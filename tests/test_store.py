@@ -68,6 +68,21 @@ def test_compaction_leaves_no_day_with_more_files(spark):
     assert after[days[2]] == before[days[2]]
 
 
+def test_a_dominant_ticker_spreads_over_files_of_similar_size(spark, monkeypatch):
+    path = fresh_dir(spark, "t")
+    busy = [("Q", "HOT-USD", "1", "1", T0 + timedelta(seconds=20 * i), T0) for i in range(900)]
+    quiet = [("Q", f"T{i}-USD", "1", "1", T0 + timedelta(minutes=i), T0) for i in range(100)]
+    tick_table.write_tick_table(ticks(spark, busy + quiet), path)
+    monkeypatch.setattr(tick_table, "ROWS_PER_FILE", 250)
+    before = table_rows(spark, path)
+    tick_table.compact_tick_days(spark, path)
+    sizes = tick_table.read_tick_table(spark, path).groupBy(F.input_file_name().alias("file")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("ticker") == "HOT-USD").alias("hot")
+    ).collect()
+    assert table_rows(spark, path) == before
+    assert len(sizes) == 4 and all(240 <= r.n <= 260 for r in sizes) and all(r.hot for r in sizes)
+
+
 @pytest.mark.parametrize("next_write", ["append", "compact", "rewrite"])
 def test_days_survive_a_crash_while_they_are_replaced(spark, monkeypatch, next_write):
     """The crash comes after a day folder was deleted and before the new one is in place."""

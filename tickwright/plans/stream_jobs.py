@@ -11,25 +11,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickwright.operators import decode, reports, stats
 from tickwright.operators.clean import clean_ticks, rejected
 from tickwright.operators.decode import parse_messages
 from tickwright.plans.tables import Inputs
-from tickwright.schema import DECODED_SCHEMA, DEFAULT_TTL_SECONDS, KEY, MESSAGES_SCHEMA, STORED_DECIMAL, TICK_COLUMNS
+from tickwright.schema import DECODED_SCHEMA, DEFAULT_TTL_SECONDS, KEY, MESSAGES_SCHEMA, TICK_COLUMNS, TICKS_SCHEMA
 from tickwright.session import fresh_dir
 from tickwright.sources import tick_table
 from tickwright.sources.feeds import read_messages_stream, require_known_formats
 from tickwright.sources.landing import write_landing_files
-from tickwright.streaming import sinks, ttl_state
+from tickwright.streaming import sinks
 from tickwright.streaming.ingest import IngestTargets, start_ingest_stream
-
-cloudpickle.register_pickle_by_value(ttl_state)
+from tickwright.streaming.recent import new_arrivals
 
 # Files read per micro-batch: several batches even on small inputs.
 FILES_PER_TRIGGER = 3
@@ -149,50 +146,27 @@ def feed_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-NEW_ARRIVALS = "seq long, exchange string, ticker string, _price string, _volume string, _ts_us long, _at_us long"
+NEW_ARRIVALS = StructType([StructField("seq", LongType()), *TICKS_SCHEMA.fields])
 
 
-def _new_arrivals_stream(spark: SparkSession, stream: DataFrame, ttl_seconds: int) -> DataFrame:
-    """Arrivals the repeat rule marks new, with the per-key expiry held in checkpointed state."""
-    arrivals = clean_ticks(parse_messages(stream)).select(
-        "seq", "exchange", "ticker",
-        F.col("price").cast("string").alias("_price"),
-        F.col("volume").cast("string").alias("_volume"),
-        F.unix_micros("ts").alias("_ts_us"),
-        F.unix_micros("ingested_at").alias("_at_us"),
-        F.unix_millis("ingested_at").alias("_ms"),
-        "ingested_at",
-    )
-    return arrivals.withWatermark("ingested_at", f"{ttl_seconds} seconds").groupBy(
-        "exchange", "ticker", "_price", "_volume", "_ts_us"
-    ).applyInPandasWithState(
-        ttl_state.new_arrivals(ttl_seconds * 1000),
-        NEW_ARRIVALS,
-        "expiry long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def _new_arrivals(spark: SparkSession, stream: DataFrame, ttl_seconds: int, name: str) -> DataFrame:
+    """Arrivals the repeat rule marks new, with what it still needs of earlier ones kept in the shared folder."""
+    out, recent = fresh_dir(spark, "new-arrivals"), fresh_dir(spark, "recent")
 
+    def batch(df: DataFrame, batch_id: int) -> None:
+        news = new_arrivals(spark, df.dropDuplicates(["seq"]), recent, batch_id, ttl_seconds)
+        sinks.overwrite_batch(news, out, batch_id)
 
-def _typed_arrivals(df: DataFrame) -> DataFrame:
-    return df.select(
-        "seq", "exchange", "ticker",
-        F.col("_price").cast(STORED_DECIMAL).alias("price"),
-        F.col("_volume").cast(STORED_DECIMAL).alias("volume"),
-        F.timestamp_micros("_ts_us").alias("ts"),
-        F.timestamp_micros("_at_us").alias("ingested_at"),
-    )
+    _run(clean_ticks(parse_messages(stream)).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
+         .foreachBatch(batch), name)
+    return sinks.read_back(spark, out, NEW_ARRIVALS)
 
 
 def dedup_stream(spark: SparkSession, tables_dir: str, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Arrivals the repeat rule marks new, computed on the message stream."""
     t = Inputs(spark, tables_dir)
     require_known_formats(t.feeds, t.messages)
-    out = fresh_dir(spark, "new-arrivals")
-    news = _new_arrivals_stream(spark, _landed_stream(spark, t), ttl_seconds)
-    _run(news.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", fresh_dir(spark, "checkpoint")).outputMode("append"), "dedup")
-    return _typed_arrivals(sinks.read_back(spark, out, NEW_ARRIVALS))
+    return _new_arrivals(spark, _landed_stream(spark, t), ttl_seconds, "dedup")
 
 
 def metrics_report_stream(spark: SparkSession, tables_dir: str, every_seconds: int = 3600) -> DataFrame:
@@ -200,7 +174,7 @@ def metrics_report_stream(spark: SparkSession, tables_dir: str, every_seconds: i
     increments by interval, and the stateful repeat rule."""
     t = Inputs(spark, tables_dir)
     require_known_formats(t.feeds, t.messages)
-    seen, increments, news_out = fresh_dir(spark, "seen"), fresh_dir(spark, "interval-increments"), fresh_dir(spark, "new")
+    seen, increments = fresh_dir(spark, "seen"), fresh_dir(spark, "interval-increments")
     stream = _landed_stream(spark, t)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -213,9 +187,7 @@ def metrics_report_stream(spark: SparkSession, tables_dir: str, every_seconds: i
         fresh.unpersist()
 
     _run(stream.writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint")).foreachBatch(batch), "metrics")
-    news = _new_arrivals_stream(spark, stream, DEFAULT_TTL_SECONDS)
-    _run(news.writeStream.format("parquet").option("path", news_out)
-         .option("checkpointLocation", fresh_dir(spark, "checkpoint")).outputMode("append"), "metrics_dedup")
+    news = _new_arrivals(spark, stream, DEFAULT_TTL_SECONDS, "metrics_dedup")
 
     counted = sinks.read_back(spark, increments, "ingested_at timestamp, received long, parse_failures long")
     first_us, last_us = counted.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
@@ -224,7 +196,7 @@ def metrics_report_stream(spark: SparkSession, tables_dir: str, every_seconds: i
         return spark.createDataFrame([], columns)
     spine = reports.interval_spine(spark, first_us, last_us, every_seconds)
     events = counted.select("ingested_at", "received", "parse_failures", F.lit(0).cast("long").alias("new_rows")).unionByName(
-        _typed_arrivals(sinks.read_back(spark, news_out, NEW_ARRIVALS)).select(
+        news.select(
             "ingested_at", F.lit(0).cast("long").alias("received"), F.lit(0).cast("long").alias("parse_failures"),
             F.lit(1).cast("long").alias("new_rows"),
         )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -132,25 +133,28 @@ def _open_swap(spark: SparkSession, path: str) -> str | None:
 
 
 def _in_files(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Number the files of each day in ``_file``, with about equally many rows, and count them all.
+    """Number the files of all days in ``_file``, each with about as many rows as others of its day, and count them.
 
     Rows are counted by instrument and minute, and files are cut along these counts in
     order.  So an instrument with most of a day's rows spreads over several files, and
     each file still holds a narrow range of instruments and times.
     """
-    time = "ts" if "ts" in rows.columns else "start"
-    slots = rows.withColumn("_minute", utc_floor(F.col(time), 60))
+    per_day = sorted((r[0], -(-r[1] // ROWS_PER_FILE)) for r in rows.groupBy("ts_date").count().collect())
+    if not per_day:
+        return rows, 0
+    ends = list(accumulate(n for _, n in per_day))
+    numbers = [F.lit(x) for (day, n), end in zip(per_day, ends, strict=True) for x in (day, end - n)]
+    first = F.element_at(F.create_map(*numbers), F.col("ts_date"))
+    if ends[-1] == len(per_day):
+        return rows.withColumn("_file", first), ends[-1]
+    slots = rows.withColumn("_minute", utc_floor(F.col("ts" if "ts" in rows.columns else "start"), 60))
     counts = slots.groupBy("ts_date", "ticker", "_minute").count()
     day = Window.partitionBy("ts_date")
     before = F.sum("count").over(day.orderBy("ticker", "_minute")) - F.col("count")
     total = F.sum("count").over(day)
-    files = F.ceil(total / ROWS_PER_FILE)
-    cut = counts.select("ts_date", "ticker", "_minute", F.floor(before * files / total).alias("_file"))
-    per_day = rows.groupBy("ts_date").count().select(F.ceil(F.col("count") / ROWS_PER_FILE).alias("files"))
-    number, largest = per_day.agg(F.sum("files"), F.max("files")).first()
-    if largest is None or largest == 1:
-        return rows.withColumn("_file", F.lit(0)), number or 0
-    return slots.join(cut, ["ts_date", "ticker", "_minute"]).drop("_minute"), number
+    cut = first + F.floor(before * F.ceil(total / ROWS_PER_FILE) / total).cast("int")
+    files = counts.select("ts_date", "ticker", "_minute", cut.alias("_file"))
+    return slots.join(files, ["ts_date", "ticker", "_minute"]).drop("_minute"), ends[-1]
 
 
 def _put_days(spark: SparkSession, staged: str, path: str) -> list[date]:
@@ -164,7 +168,7 @@ def _put_days(spark: SparkSession, staged: str, path: str) -> list[date]:
         return []
     order = ["ts_date", "ticker", "ts" if "ts" in rows.columns else "start"]
     (
-        numbered.repartition(files, "ts_date", "_file").sortWithinPartitions(*order).drop("_file")
+        numbered.repartitionById(files, "_file").sortWithinPartitions(*order).drop("_file")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(path)
     )
     return [r[0] for r in rows.select("ts_date").distinct().collect()]
