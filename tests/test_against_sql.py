@@ -47,6 +47,8 @@ CASES = [
     (market_jobs.build_candles, market_jobs.BUILD_CANDLES_SQL),
     (market_jobs.cross_exchange_price_gaps, market_jobs.CROSS_EXCHANGE_PRICE_GAPS_SQL),
     (market_jobs.repair_split_tickers, market_jobs.REPAIR_SPLIT_TICKERS_SQL),
+    (market_jobs.restate_tick_days, market_jobs.RESTATE_TICK_DAYS_SQL),
+    (market_jobs.build_index_prices, market_jobs.BUILD_INDEX_PRICES_SQL),
 ]
 
 TABLES = ["feeds", "feed_messages", "stored_ticks", "batch_log"]

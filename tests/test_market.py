@@ -3,11 +3,15 @@
 import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from statistics import median
 
 from tickwright.operators.candles import build_candles
+from tickwright.operators.index_prices import build_index_prices
 from tickwright.operators.price_gaps import cross_exchange_price_gaps
 from tickwright.operators.ticker_repair import repair_split_tickers
 from tickwright.schema import TICKS_SCHEMA
+from tickwright.session import fresh_dir
+from tickwright.sources import tick_table
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -104,3 +108,33 @@ def test_repair_follows_separated_symbols_only_where_they_agree(spark):
         ("X-YZUSD", 1, plain(at[0])), ("kor-usd", 1, plain(at[0])),
     ]
     assert sorted(repair_split_tickers(once, symbols).collect()) == sorted(once.collect())
+
+
+def test_index_prices_equal_brute_force(spark):
+    rows = random_ticks(random.Random(5), 200, 500)
+    expected = {}
+    for at in range(-600, 700, 10):
+        instant = T0 + timedelta(seconds=at)
+        for ticker in ("A-USD", "B-USD"):
+            last = {}
+            for r in sorted(rows, key=lambda r: (r[4], r[5], r[2], r[3])):
+                if r[1] == ticker and r[2] > 0 and timedelta(0) <= instant - r[4] <= timedelta(seconds=25):
+                    last[r[0]] = float(r[2])
+            if last:
+                expected[ticker, plain(instant)] = (median(last.values()), len(last))
+    got = build_index_prices(spark.createDataFrame(rows, TICKS_SCHEMA), 10, 25).collect()
+    assert {(r.ticker, r["at"]): (r.index_price, r.exchanges) for r in got} == expected and len(got) == len(expected)
+
+
+def test_restating_a_day_replaces_only_exchanges_with_new_rows(spark):
+    day = timedelta(days=1)
+    tick = lambda exchange, ts, price=1: (exchange, "A-USD", Decimal(price), Decimal(1), ts, T0)
+    stored = [tick("Q", T0), tick("Q", T0 + day), tick("R", T0), tick("Q", T0 + 2 * day)]
+    fresh = [tick("Q", T0, 5), tick("Q", T0 + day / 2, 6), tick("Q", T0 + 2 * day, 7)]
+    path = fresh_dir(spark, "t")
+    tick_table.write_tick_table(spark.createDataFrame(stored, TICKS_SCHEMA), path)
+    for _ in range(2):
+        tick_table.restate_days(spark, path, spark.createDataFrame(fresh, TICKS_SCHEMA), T0.date(), (T0 + day).date())
+        got = sorted((r.exchange, r.ts, int(r.price)) for r in tick_table.read_tick_table(spark, path).collect())
+        assert got == sorted([("Q", plain(T0), 5), ("Q", plain(T0 + day / 2), 6), ("Q", plain(T0 + day), 1),
+                              ("R", plain(T0), 1), ("Q", plain(T0 + 2 * day), 1)])

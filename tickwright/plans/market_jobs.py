@@ -6,19 +6,24 @@ session's work root and read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.symbols import canonical_symbol
-from tickwright.operators import candles, price_gaps, ticker_repair
+from tickwright.operators import candles, index_prices, price_gaps, ticker_repair
 from tickwright.operators.decode import decoded_view, parse_messages
-from tickwright.plans.ingest_jobs import ACCEPTED_CTES
+from tickwright.plans.ingest import ingest
+from tickwright.plans.ingest_jobs import ACCEPTED_CTES, DISTINCT_TICKS_SQL
 from tickwright.plans.tables import Inputs
 from tickwright.schema import TICK_COLUMNS
 from tickwright.session import fresh_dir
 from tickwright.sources import tick_table
 from tickwright.sources.feeds import require_known_formats
 
+RESTATED_DAYS = (date(2026, 3, 3), date(2026, 3, 4))
+
 
 def build_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute, hour and day candles of the stored ticks."""
@@ -43,6 +48,26 @@ def repair_split_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tick_table.read_tick_table(spark, path).select(*TICK_COLUMNS)
 
 
+def restate_tick_days(
+    spark: SparkSession, tables_dir: str, first_day: date = RESTATED_DAYS[0], last_day: date = RESTATED_DAYS[1]
+) -> DataFrame:
+    """Rebuild the chosen days of the stored table from the archive, e.g. after a decoder was mended."""
+    t = Inputs(spark, tables_dir)
+    require_known_formats(t.feeds, t.messages)
+    path = fresh_dir(spark, "ticks")
+    tick_table.write_tick_table(t.stored, path)
+    tick_table.restate_days(spark, path, ingest(t.messages), first_day, last_day)
+    return tick_table.read_tick_table(spark, path).select(*TICK_COLUMNS)
+
+
+def build_index_prices(
+    spark: SparkSession, tables_dir: str,
+    every_seconds: int = index_prices.DEFAULT_EVERY_SECONDS, max_age_seconds: int = index_prices.DEFAULT_MAX_AGE_SECONDS,
+) -> DataFrame:
+    """A fair price of every stored instrument at regular instants, from all exchanges."""
+    return index_prices.build_index_prices(Inputs(spark, tables_dir).stored, every_seconds, max_age_seconds)
+
+
 # --- the same answers in plain SQL over the input tables ---
 
 
@@ -80,3 +105,23 @@ SELECT s.exchange, coalesce(e.ticker, s.ticker) AS ticker, s.price, s.volume, s.
 FROM stored_ticks s LEFT JOIN evidence e ON e.letters = replace(s.ticker, '-', '')
 GROUP BY ALL
 """
+
+RESTATE_TICK_DAYS_SQL = f"""
+WITH fresh AS (SELECT * FROM ({DISTINCT_TICKS_SQL}) WHERE ts >= DATE '2026-03-03' AND ts < DATE '2026-03-05')
+SELECT exchange, ticker, price, volume, ts, ingested_at FROM stored_ticks s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.exchange = s.exchange AND date_trunc('day', f.ts) = date_trunc('day', s.ts))
+UNION ALL SELECT exchange, ticker, price, volume, ts, ingested_at FROM fresh
+"""
+
+BUILD_INDEX_PRICES_SQL = """
+WITH traded AS (SELECT *, epoch_us(ts) AS us FROM stored_ticks WHERE price > 0),
+instants AS (
+  SELECT DISTINCT exchange, ticker, unnest(generate_series(
+           CAST(ceil(us / 3e8) AS BIGINT) * 300000000, CAST(floor((us + 3600000000) / 3e8) AS BIGINT) * 300000000, 300000000)) AS instant
+  FROM traded),
+last AS (
+  SELECT i.exchange, i.ticker, i.instant, last(t.price ORDER BY t.ts, t.ingested_at, t.price, t.volume) AS price
+  FROM instants i JOIN traded t ON t.exchange = i.exchange AND t.ticker = i.ticker AND t.us BETWEEN i.instant - 3600000000 AND i.instant
+  GROUP BY ALL)
+SELECT ticker, make_timestamp(instant) AS "at", median(CAST(price AS DOUBLE)) AS index_price, count(*) AS exchanges FROM last GROUP BY ALL
+"""

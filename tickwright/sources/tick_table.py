@@ -227,3 +227,18 @@ def rewrite_arrivals(spark: SparkSession, path: str, earlier: DataFrame) -> int:
         ADDED_BY.name, "ts_date",
     )
     return len(swap_days(spark, fixed, path))
+
+
+def restate_days(spark: SparkSession, path: str, ticks: DataFrame, first_day: date, last_day: date) -> list[date]:
+    """Replace what is stored of each exchange and day, from first_day to last_day, by its rows in ``ticks``.
+
+    An exchange without a row in ``ticks`` on a day keeps what is stored of it.  Only day
+    folders with new rows are rewritten; a run after a crash ends in the same table.
+    """
+    finish_swap(spark, path)
+    work_root(spark)
+    fresh = with_ts_date(ticks).filter(F.col("ts_date").between(F.lit(first_day), F.lit(last_day))).checkpoint()
+    restated = fresh.select("exchange", "ts_date").distinct()
+    days = [r[0] for r in restated.select("ts_date").distinct().collect()]
+    kept = stored_on_days(spark, path, days, MARKED_SCHEMA).join(restated, ["exchange", "ts_date"], "left_anti")
+    return swap_days(spark, kept.unionByName(fresh, allowMissingColumns=True), path)
