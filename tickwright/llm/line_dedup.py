@@ -2,10 +2,13 @@
 
 Lines are compared in a normal form: lower case, digits as 0, punctuation and
 spacing ignored.  Equal lines form a group, however short they are.  Longer lines
-are also linked when at most one word in five differs.  Such lines share a run of
-three or four words, so lines are sent to where their runs meet, and the edit
-distance of their word sequences confirms each link.  Of every connected group of
-lines, the first occurrence in the corpus stays.
+are also linked when at most one word in five differs.
+
+Such lines are found by SimHash.  A line's fingerprint consists of many blocks, and
+each word votes on the bits of a few of them only.  An edit leaves the other blocks
+as they are, so similar lines almost always agree on a whole block.  Lines that
+agree on one meet, and the edit distance of their word sequences confirms each
+link.  Of every connected group of lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -27,14 +30,18 @@ from tickwright.llm.hamming import join_labels
 
 MIN_CHARS = 15
 WORDS_PER_EDIT = 5  # one edit in five words is a similarity of 0.8
-RUNS = ((3, 0, 24), (4, 20, 1 << 31))  # words in a run, and the fewest and most words of lines that are cut into such runs
-RUNS_KEPT = 24
+BLOCKS = 20
+VOTERS = 3.5  # words that vote on a block, on average
+SHORT_BYTES, SHORT_WEIGHT = 3, 0.3  # short words are common and tell little, so they vote less often
+LONG_LINE = 16  # from so many words on, a block needs three different voters, else two
 CELL_ROWS = 2048
-SAMPLED = 64  # one line in so many is counted to find runs that very many lines share
+SAMPLED = 64  # one line in so many is counted to find blocks that very many lines share
 TEXT_ROWS = 20_000
 VERIFIED_AT_ONCE = 512
 WIDE = 8
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse
+BLOCK_FACTORS = np.random.default_rng(1).integers(1 << 31, size=BLOCKS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+BIT_PER_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)  # the eight bits of a byte, a byte each
 HASH_MIX = np.array([0xD6E8FEB86659FD93, 0xD6E8FEB86659FD93], np.uint64)
 
 PLAIN = bytes(
@@ -104,44 +111,63 @@ def similar(a: Sequence, b: Sequence) -> bool:
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
-def chained(words: Sequence[np.ndarray]) -> np.ndarray:
-    """One hash for each row of words."""
-    found = np.full(len(words[0]), len(words), np.uint64)
-    for word in words:
-        found = (found + word) * HASH_BASE
-        found ^= found >> np.uint64(29)
-    return found
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
+def votes_to_bits(lines: np.ndarray, voters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line, bits, number of voters) for 32-bit hashes of voters in order of their lines; a bit is 1 if over half have it."""
+    starts = np.flatnonzero(np.diff(lines, prepend=-1))
+    n = np.diff(np.append(starts, len(lines)))
+    if not len(starts):
+        return lines, voters.astype(np.uint32), n
+    counts = np.stack([np.add.reduceat(BIT_PER_BYTE[voters >> np.uint64(s) & np.uint64(255)], starts) for s in (0, 8, 16, 24)], axis=1)
+    bits = counts.view(np.uint8) > np.minimum(n // 2, 255)[:, None]
+    return lines[starts], np.packbits(bits, axis=1).view(np.uint32).ravel(), n
+
+
+def blocks_without_a_word(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The line number above 32 bits that stand for all words of a line, and for all but each one of them."""
+    starts = np.cumsum(sizes) - sizes
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    terms = words * HASH_BASE
+    terms ^= terms >> np.uint64(29)
+    totals = np.add.reduceat(terms, starts) if len(starts) else terms
+    found = np.concatenate([totals, totals[line] - terms]) * HASH_BASE
+    return np.concatenate([np.arange(len(sizes)), line]).astype(np.uint64) << np.uint64(32) | found >> np.uint64(32)
 
 
-def shared_runs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of runs of words in lines of ``sizes`` words each, in order of the lines, and how many each line has.
+def fingerprint_blocks(words: np.ndarray, letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint blocks of lines of ``sizes`` words each, in order of the lines, and how many each line has.
 
-    Of a line's runs, those with the smallest hashes are kept, so that similar
-    lines keep the same ones.  One edit in the middle of five words leaves no run
-    of three, so such lines also give what is left without each of their words.
+    ``words`` are hashes and ``letters`` their lengths in bytes.  Different words have
+    one vote each, however often they stand in the line.  Lines in which only one edit
+    is allowed have few words to vote; they give what is left without each word instead.
     """
-    ends = np.cumsum(sizes)
     line = np.repeat(np.arange(len(sizes)), sizes)
-    found = []
-    for width, fewest, most in RUNS:
-        starts = np.flatnonzero((line[width - 1 :] == line[: len(line) - width + 1])) if len(line) >= width else line[:0]
-        starts = starts[(sizes[line[starts]] >= fewest) & (sizes[line[starts]] <= most)]
-        hashes = chained([words[starts + i] for i in range(width)])
-        runs = np.sort(line[starts].astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
-        runs = runs[np.diff(runs, prepend=~runs[:1]) != 0]
-        counts = np.bincount((runs >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
-        found.append(runs[np.arange(len(runs)) - np.repeat(np.cumsum(counts) - counts, counts) < RUNS_KEPT])
-    for size in (WORDS_PER_EDIT - 1, WORDS_PER_EDIT):
-        lines = np.flatnonzero(sizes == size)
-        for left_out in range(size) if size == WORDS_PER_EDIT else [size]:
-            hashes = chained([words[ends[lines] - size + i] for i in range(size) if i != left_out])
-            found.append(lines.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
-    runs = np.unique(np.concatenate(found))
-    return runs.astype(np.uint32).view(np.int32), np.bincount((runs >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
+    one_edit = (sizes >= WORDS_PER_EDIT - 1) & (sizes <= 2 * WORDS_PER_EDIT)
+    found = [blocks_without_a_word(words[one_edit[line]], sizes[one_edit])]
+    found[0] += (np.flatnonzero(one_edit) - np.arange(one_edit.sum())).astype(np.uint64)[found[0] >> np.uint64(32)] << np.uint64(32)
+
+    several = (sizes >= 2 * WORDS_PER_EDIT - 1)[line]
+    words, line = words[several], line[several]
+    weights = np.where(letters[several] <= SHORT_BYTES, SHORT_WEIGHT, 1.0)
+    shares = VOTERS * weights / np.bincount(line, weights, len(sizes))[line]
+    limits = (np.minimum(shares, 0.5) * (1 << 32)).astype(np.uint32)
+    draws = (words >> np.uint64(32)).astype(np.uint32)
+    ballots = line.astype(np.uint64) << np.uint64(32) | words & np.uint64(0xFFFFFFFF)
+    for factor in BLOCK_FACTORS:
+        votes = distinct_sorted(ballots[draws * factor < limits])
+        lines, bits, voters = votes_to_bits((votes >> np.uint64(32)).astype(np.int64), votes & np.uint64(0xFFFFFFFF))
+        enough = voters >= np.where(sizes[lines] >= LONG_LINE, 3, 2)
+        found.append(lines[enough].astype(np.uint64) << np.uint64(32) | bits[enough])
+    blocks = distinct_sorted(np.concatenate(found))
+    return blocks.astype(np.uint32).view(np.int32), np.bincount((blocks >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
 
 
 def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line, key, size, sketch, runs) of every line with a word; only lines of ``min_chars`` or more have runs.
+    """(doc_id, line, key, size, sketch, blocks) of every line with a word; only lines of ``min_chars`` or more have blocks.
 
     Each word flips one bit of the sketch, so an edit changes at most two.
     """
@@ -163,9 +189,10 @@ def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
             keys = run_hashes(words, first, last)
             chars = sums((symbols > 32) & (symbols & 0xC0 != 0x80), breaks)[chosen]
             long = chars >= min_chars
-            runs, n_runs = shared_runs(words[np.repeat(long, sizes)], sizes[long])
+            compared = np.repeat(long, sizes)
+            blocks, n_blocks = fingerprint_blocks(words[compared], (ends - starts)[compared], sizes[long])
             counts = np.zeros(len(chosen), np.int64)
-            counts[long] = n_runs
+            counts[long] = n_blocks
             flips = np.uint64(1) << (words >> np.uint64(58))
             sketches = np.bitwise_xor.reduceat(flips, first) if len(first) else flips
             rows = np.repeat(np.arange(len(texts)), n_lines)[chosen]
@@ -177,18 +204,18 @@ def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
                     pa.array(keys.view(np.int64)),
                     pa.array(sizes.astype(np.int32)),
                     pa.array(sketches.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(runs)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(blocks)),
                 ],
-                ["doc_id", "line", "key", "size", "sketch", "runs"],
+                ["doc_id", "line", "key", "size", "sketch", "blocks"],
             )
 
     source = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    schema = "doc_id long, line int, key long, size int, sketch long, runs array<int>"
+    schema = "doc_id long, line int, key long, size int, sketch long, blocks array<int>"
     return spread_small_input(source).mapInArrow(mark, schema)
 
 
 def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The normal form of chosen lines: (key, runs, line_text) for ``lines(key, runs, doc_id, line)``."""
+    """The normal form of chosen lines: (key, blocks, line_text) for ``lines(key, blocks, doc_id, line)``."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -196,40 +223,42 @@ def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
                 normal = normal_lines(text or "")
                 rows += [
-                    {"key": w["key"], "runs": w["runs"], "line_text": b" ".join(normal[w["line"]]).decode()}
+                    {"key": w["key"], "blocks": w["blocks"], "line_text": b" ".join(normal[w["line"]]).decode()}
                     for w in wanted
                     if w["line"] < len(normal)
                 ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    kinds = [("key", pa.int64()), ("runs", pa.list_(pa.int32())), ("line_text", pa.string())]
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "runs")).alias("wanted"))
+    kinds = [("key", pa.int64()), ("blocks", pa.list_(pa.int32())), ("line_text", pa.string())]
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "blocks")).alias("wanted"))
     picked = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("text", "wanted")
-    return picked.mapInArrow(pick, "key long, runs array<int>, line_text string").dropDuplicates(["key"])
+    return picked.mapInArrow(pick, "key long, blocks array<int>, line_text string").dropDuplicates(["key"])
 
 
-def deal_by_runs(lines: DataFrame) -> DataFrame:
-    """A row for each run of each line, with the ``cell`` in which lines that share the run meet.
+def deal_by_blocks(lines: DataFrame) -> DataFrame:
+    """A row for each block of each line, with the ``cell`` in which lines that agree on the block meet.
 
-    Where very many lines share a run, they are split into chunks by their keys,
-    and each pair of chunks is a cell of its own.  A sample tells which runs these
-    are; it decides only how the work is spread.
+    Where very many lines share a block, they are split into chunks by their keys,
+    and each pair of chunks is a cell of its own.  A sample tells which blocks these
+    are; it decides only how the work is spread.  A cell number holds the block
+    above the two chunks.
     """
-    members = lines.select("key", "size", "sketch", F.explode("runs").alias("run"))
+    members = lines.select("key", "size", "sketch", F.explode("blocks").alias("block"))
     overfull = (
-        members.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).groupBy("run").count()
+        members.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).groupBy("block").count()
         .filter(F.col("count") * SAMPLED > CELL_ROWS)
-        .select("run", F.ceil(F.col("count") * SAMPLED / CELL_ROWS).cast("int").alias("chunks"))
+        .select("block", F.least(F.ceil(F.col("count") * SAMPLED / CELL_ROWS), F.lit(1 << 16)).cast("int").alias("chunks"))
     )
     chunks = F.coalesce("chunks", F.lit(1))
+    low, high = F.least("chunk", "partner"), F.greatest("chunk", "partner")
     return (
-        members.join(broadcast_if_small(overfull), "run", "left")
+        members.join(broadcast_if_small(overfull), "block", "left")
         .withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(1)), chunks).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .select(
-            F.xxhash64("run", F.least("chunk", "partner"), F.greatest("chunk", "partner")).alias("cell"),
-            "run", "key", "size", "sketch", F.when(F.col("chunk") != F.col("partner"), F.col("chunk")).otherwise(-1).alias("side"),
+            (F.shiftleft(F.col("block").cast("long"), 32) + F.shiftleft(low.cast("long"), 16) + high).alias("cell"),
+            "key", "size", "sketch", F.when(F.col("chunk") != F.col("partner"), F.col("chunk")).otherwise(-1).alias("side"),
         )
     )
 
@@ -285,8 +314,8 @@ def similar_lines(members: DataFrame, line_texts: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", TEXT_ROWS):
             keys, row_key = np.unique(table.column("key").to_numpy(), return_inverse=True)
-            met = table.column("run").to_numpy()
-            runs = [set(r) for r in table.column("runs").to_pylist()]
+            met = table.column("cell").to_numpy() >> 32
+            blocks = [set(b) for b in table.column("blocks").to_pylist()]
             texts = table.column("line_text").to_pylist()
             lines, sketches, sizes = [text.split() for text in texts], wide_sketches(texts), table.column("size").to_numpy()
             labels = np.arange(len(keys))
@@ -301,7 +330,7 @@ def similar_lines(members: DataFrame, line_texts: DataFrame) -> DataFrame:
                         break
                     some = zip(left[:VERIFIED_AT_ONCE].tolist(), right[:VERIFIED_AT_ONCE].tolist(), strict=True)
                     true = np.array(
-                        [(a, b) for a, b in some if min(runs[a] & runs[b]) == met[a] and similar(lines[a], lines[b])], np.int64
+                        [(a, b) for a, b in some if min(blocks[a] & blocks[b]) == met[a] and similar(lines[a], lines[b])], np.int64
                     )
                     if len(true):
                         labels = join_labels(labels, row_key[true[:, 0]], row_key[true[:, 1]])
@@ -321,12 +350,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     distinct = saved(
         marks.groupBy("key").agg(
             F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"),
-            *[F.first(name).alias(name) for name in ("size", "sketch", "runs")],
+            *[F.first(name).alias(name) for name in ("size", "sketch", "blocks")],
         ),
         "distinct-lines",
     )
-    members = saved(with_possible_partner(deal_by_runs(distinct)), "near-lines")
-    candidates = distinct.join(members.select("key").distinct(), "key").select("key", "runs", "first.*")
+    members = saved(with_possible_partner(deal_by_blocks(distinct)), "near-lines")
+    candidates = distinct.join(members.select("key").distinct(), "key").select("key", "blocks", "first.*")
     texts = saved(with_line_text(docs, candidates), "line-texts")
     groups = connected_components(similar_lines(members, texts))
 
