@@ -38,6 +38,7 @@ CELL_ROWS = 2048
 SAMPLED = 64  # one line in so many is counted to find blocks that very many lines share
 TEXT_ROWS = 20_000
 VERIFIED_AT_ONCE = 512
+SLOTS = 32
 WIDE = 8
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse
 BLOCK_FACTORS = np.random.default_rng(1).integers(1 << 31, size=BLOCKS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -215,7 +216,7 @@ def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The normal form of chosen lines: (key, blocks, line_text) for ``lines(key, blocks, doc_id, line)``."""
+    """The normal form of chosen lines: (key, line_text) for ``lines(key, doc_id, line)``."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -223,17 +224,17 @@ def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
                 normal = normal_lines(text or "")
                 rows += [
-                    {"key": w["key"], "blocks": w["blocks"], "line_text": b" ".join(normal[w["line"]]).decode()}
+                    {"key": w["key"], "line_text": b" ".join(normal[w["line"]]).decode()}
                     for w in wanted
                     if w["line"] < len(normal)
                 ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    kinds = [("key", pa.int64()), ("blocks", pa.list_(pa.int32())), ("line_text", pa.string())]
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "blocks")).alias("wanted"))
+    kinds = [("key", pa.int64()), ("line_text", pa.string())]
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key")).alias("wanted"))
     picked = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("text", "wanted")
-    return picked.mapInArrow(pick, "key long, blocks array<int>, line_text string").dropDuplicates(["key"])
+    return picked.mapInArrow(pick, "key long, line_text string").dropDuplicates(["key"])
 
 
 def deal_by_blocks(lines: DataFrame) -> DataFrame:
@@ -268,10 +269,30 @@ def by_cell(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks, "cell").sortWithinPartitions("cell")
 
 
+def slotted(blocks: pa.ChunkedArray) -> np.ndarray:
+    """A row of ``SLOTS`` places for each list of blocks, each block in the place that its last bits name; 0 where none is."""
+    lists = blocks.combine_chunks()
+    rows, values = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    places = np.zeros((len(lists), SLOTS), np.int32)
+    places[rows, values & SLOTS - 1] = values
+    return places
+
+
+def meet_first(places: np.ndarray, met: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs are to be compared in this cell: of the blocks that two lines share, one is chosen for both."""
+    shared = (places[left] == places[right]) & (places[left] != 0)
+    first = shared.argmax(axis=1)
+    return ~shared[np.arange(len(left)), first] | (places[left, first] == met[left])
+
+
 def possible_pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of pairs of rows of one cell whose sizes and sketches allow them to be similar, each pair once."""
+    """Batches of pairs of rows of one cell whose sizes and sketches allow them to be similar, each pair once.
+
+    With a column ``blocks``, pairs that meet in several cells are given in one of them only.
+    """
     cells, sizes, sides = (table.column(name).to_numpy() for name in ("cell", "size", "side"))
     sketches = table.column("sketch").to_numpy().view(np.uint64)
+    places = slotted(table.column("blocks")) if "blocks" in table.column_names else None
     at, step = np.arange(len(cells)), 1
     while len(at := at[: np.searchsorted(at, len(cells) - step)]):
         at = at[cells[at] == cells[at + step]]
@@ -279,8 +300,12 @@ def possible_pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         allowed = np.maximum(sizes[a], sizes[b]) // WORDS_PER_EDIT
         near = (np.abs(sizes[a] - sizes[b]) <= allowed) & (np.bitwise_count(sketches[a] ^ sketches[b]) <= 2 * allowed)
         near &= (sides[a] != sides[b]) | (sides[a] < 0)  # lines of one chunk meet in its own cell
-        if near.any():
-            yield a[near], b[near]
+        a, b = a[near], b[near]
+        if places is not None and len(a):
+            here = meet_first(places, cells >> 32, a, b)
+            a, b = a[here], b[here]
+        if len(a):
+            yield a, b
         step += 1
 
 
@@ -314,8 +339,6 @@ def similar_lines(members: DataFrame, line_texts: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", TEXT_ROWS):
             keys, row_key = np.unique(table.column("key").to_numpy(), return_inverse=True)
-            met = table.column("cell").to_numpy() >> 32
-            blocks = [set(b) for b in table.column("blocks").to_pylist()]
             texts = table.column("line_text").to_pylist()
             lines, sketches, sizes = [text.split() for text in texts], wide_sketches(texts), table.column("size").to_numpy()
             labels = np.arange(len(keys))
@@ -329,9 +352,7 @@ def similar_lines(members: DataFrame, line_texts: DataFrame) -> DataFrame:
                     if not len(left):
                         break
                     some = zip(left[:VERIFIED_AT_ONCE].tolist(), right[:VERIFIED_AT_ONCE].tolist(), strict=True)
-                    true = np.array(
-                        [(a, b) for a, b in some if min(blocks[a] & blocks[b]) == met[a] and similar(lines[a], lines[b])], np.int64
-                    )
+                    true = np.array([(a, b) for a, b in some if similar(lines[a], lines[b])], np.int64)
                     if len(true):
                         labels = join_labels(labels, row_key[true[:, 0]], row_key[true[:, 1]])
                     left, right = left[VERIFIED_AT_ONCE:], right[VERIFIED_AT_ONCE:]
@@ -354,8 +375,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         ),
         "distinct-lines",
     )
-    members = saved(with_possible_partner(deal_by_blocks(distinct)), "near-lines")
-    candidates = distinct.join(members.select("key").distinct(), "key").select("key", "blocks", "first.*")
+    met = with_possible_partner(deal_by_blocks(distinct))
+    members = saved(with_possible_partner(met.join(distinct.select("key", "blocks"), "key")), "near-lines")
+    candidates = distinct.join(members.select("key").distinct(), "key").select("key", "first.*")
     texts = saved(with_line_text(docs, candidates), "line-texts")
     groups = connected_components(similar_lines(members, texts))
 
