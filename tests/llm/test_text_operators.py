@@ -18,7 +18,7 @@ from tickwright.llm.hamming import CELL_SHIFT, GrayIndex, block_edges, block_pai
 from tickwright.llm.license_scan import document_licenses, scan_licenses
 from tickwright.llm.line_dedup import dedup_lines, edit_distance
 from tickwright.llm.mixing import mix_sources, mixed_documents
-from tickwright.llm.page_text import content_side, main_blocks
+from tickwright.llm.page_text import content_side, main_blocks, text_blocks
 from tickwright.llm.piece_lattice import encode_pieces, lattice_for
 from tickwright.llm.sharding import shard_records
 from tickwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -292,6 +292,25 @@ def test_main_text_inside_wrappers_named_like_boilerplate(wrapper):
     assert main_blocks(page)[0] == story
 
 
+def test_main_text_keeps_headings_lists_and_short_paragraphs_of_an_article_in_a_plain_element():
+    story = [f"{prose(i, 17).replace(chr(10), ' ')}." for i in range(3)]
+    page = (
+        f"<body><div><a href=x>Home</a> <a href=y>News</a></div><div><h1>Old bridge</h1><p>{story[0]}</p><h2>Why now</h2>"
+        f"<p>{story[1]}</p><ul><li>New deck<li>New rails<li>New lamps</ul><p>Costs: <math><mi>x</mi></math></p><p>{story[2]}</p></div>"
+        "<div><h3>Most read</h3><ul><li><a href=z>Weather</a><li>Sport</ul></div><div>Copyright 2020 Example Ltd</div></body>"
+    )
+    kept = ["Old bridge", story[0], "Why now", story[1], "New deck", "New rails", "New lamps", "Costs: x", story[2]]
+    assert main_blocks(page)[0] == kept
+
+
+def test_elements_whose_end_tag_is_left_out_do_not_nest():
+    page = "<ul><li>a<li>b<ul><li>c<li>d</ul><li>e</ul><table><tr><td>f<tr><td>g</table><dl><dt>h<dd>i<dt>j</dl>"
+    blocks, tree = text_blocks(page)
+    assert [(b.text, tree.depths[b.element]) for b in blocks] == [
+        ("a", 2), ("b", 2), ("c", 4), ("d", 4), ("e", 2), ("f", 2), ("g", 2), ("h", 2), ("i", 2), ("j", 2)
+    ]
+
+
 def test_main_text_leaves_out_comments_longer_than_the_article():
     story, comments = prose(1, 36).replace("\n", " ") + ".", [prose(i, 24).replace("\n", " ") for i in range(9)]
     page = f"<article><p>{story}</p></article><div id=comments>{''.join(f'<p>{c}</p>' for c in comments)}</div>"

@@ -12,8 +12,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,7 +23,9 @@ from tickwright.functions.frames import spread_small_input
 from tickwright.llm.frames import text_slices
 
 # Elements whose text is never shown as such.
-UNSEEN = "script|style|noscript|template|head|title|svg|math|iframe|object|canvas|select|button|textarea"
+UNSEEN = (
+    "script|style|noscript|template|head|title|svg|annotation-xml|annotation|iframe|object|canvas|select|button|textarea"
+)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</\1\s*>|(?=<body\b)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|</?[a-z!?][^>]*(?:>|\Z)",
@@ -40,6 +42,12 @@ BLOCKS = frozenset(
 SPACED = frozenset(["br", "td", "th"])
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_BLOCK = frozenset(["p"])
+# Elements whose end tag may be left out: what they end when they begin, and the elements that they look no further than.
+ENDS = {
+    "li": (["li"], ["ul", "ol", "menu"]), "dt": (["dt", "dd"], ["dl"]), "dd": (["dt", "dd"], ["dl"]), "tr": (["tr"], ["table"]),
+    "thead": (["thead", "tbody", "tfoot", "caption"], ["table"]), "tbody": (["thead", "tbody", "tfoot", "caption"], ["table"]),
+    "tfoot": (["thead", "tbody", "tfoot", "caption"], ["table"]),
+}
 
 # What element names and words in class, id or role say about everything inside.
 ELEMENT_SCORES = {
@@ -62,6 +70,11 @@ ELSEWHERE = 0.1  # share of an element's text that marked content outside of it
 LINK_SCORE = -6.0  # for a block that is all links
 LENGTH_SCORE = 0.8  # for each doubling of the words beyond eight
 SENTENCE_SCORE = 0.5
+PROSE_WORDS = 10  # of a block that makes what surrounds it a story
+PROSE_SCORE = 2.5  # for a block that only prose surrounds
+PROSE_FADES = (1.0, 1.0, 0.75, 0.5)  # with prose directly in the block's own element, in that around it, and so on
+NOTICE = re.compile(r"©|\(c\) ?\d{4}|\bcopyright\b|\ball rights reserved\b", re.I)
+NOTICE_SCORE = -4.0  # for a block too short to be prose that states rights
 NEXT_EDGE = 1.2
 TREE_EDGE = 0.6
 SCALE = 1000
@@ -71,13 +84,51 @@ SCHEMA = "page_id long, url string, text string, n_chars long, n_blocks int, n_k
 
 @dataclass(slots=True)
 class Block:
-    """A text, the score of what it lies in, how many characters are links, its element, and the elements around that."""
+    """A text, its element, how many characters are links, and the scores of what it lies in and of the prose around it."""
 
     text: str
-    context: float
-    linked: int
     element: int
-    parents: tuple[int, ...]
+    linked: int
+    context: float = 0.0
+    prose: float = 0.0
+
+    @property
+    def words(self) -> int:
+        return self.text.count(" ") + 1
+
+
+@dataclass(slots=True)
+class Tree:
+    """The block elements of a page in order: the one around each, its depth, its own score, and if it lies in content."""
+
+    around: list[int]
+    depths: list[int]
+    scores: list[float]
+    content: list[bool]
+
+    def add(self, around: int, score: float) -> int:
+        self.around.append(around)
+        self.depths.append(self.depths[around] + 1)
+        self.scores.append(score)
+        self.content.append(self.content[around] or score > 0)
+        return len(self.around) - 1
+
+    def distance(self, a: int, b: int) -> int:
+        """Steps between two elements.  Over all blocks in order these add up to a walk around the tree."""
+        steps = 0
+        while a != b:
+            if self.depths[a] < self.depths[b]:
+                a, b = b, a
+            a = self.around[a]
+            steps += 1
+        return steps
+
+    def totals(self, amounts: list[int]) -> list[int]:
+        """The amounts of each element and all elements inside it."""
+        sums = amounts[:]
+        for e in range(len(sums) - 1, 0, -1):
+            sums[self.around[e]] += sums[e]
+        return sums
 
 
 def element_score(tag: str, attributes: str, in_content: bool) -> float:
@@ -93,46 +144,64 @@ def element_score(tag: str, attributes: str, in_content: bool) -> float:
     return own
 
 
-def set_contexts(blocks: list[Block], around: list[int], scores: list[float]) -> None:
-    """Give each block the bounded sum of the scores of its elements, from the outermost in.
+def set_surroundings(blocks: list[Block], tree: Tree) -> None:
+    """Give each block the bounded sum of the scores of its elements, from the outermost in, and that of the prose around it.
 
     A negative score does not count for an element that holds most of the page's
     text, unless other text is marked as content: such an element wraps the page.
+    Prose counts by its share of the text in the elements next around the block that
+    hold it directly.  So headings, lists and short paragraphs go with the story they
+    stand in, but not with a story in the box beside theirs.
     """
-    held, marked = [0] * len(scores), [0] * len(scores)
+    size = len(tree.around)
+    held, marked, prose = [0] * size, [0] * size, [0] * size
     for block in blocks:
-        elements = {0, *block.parents, block.element}
-        content = any(scores[e] > 0 for e in elements)
-        for e in elements:
-            held[e] += len(block.text)
-            marked[e] += len(block.text) * content
-    contexts = [0.0] * len(scores)
-    for e in range(1, len(scores)):
-        wraps = 2 * held[e] > held[0] and marked[0] - marked[e] <= ELSEWHERE * held[e]
-        own = 0.0 if scores[e] < 0 and wraps else scores[e]
-        contexts[e] = max(LEAST_CONTEXT, min(MOST_CONTEXT, contexts[around[e]] + own))
+        length = len(block.text)
+        held[block.element] += length
+        marked[block.element] += length * tree.content[block.element]
+        prose[tree.around[block.element]] += (length - block.linked) * (block.words >= PROSE_WORDS)
+    held, marked = tree.totals(held), tree.totals(marked)
+    contexts = [0.0] * size
+    for e in range(1, size):
+        own = tree.scores[e]
+        wraps = own < 0 and 2 * held[e] > held[0] and marked[0] - marked[e] <= ELSEWHERE * held[e]
+        contexts[e] = max(LEAST_CONTEXT, min(MOST_CONTEXT, contexts[tree.around[e]] + (0.0 if wraps else own)))
     for block in blocks:
         block.context = contexts[block.element]
+        e = block.element
+        for fade in PROSE_FADES if block.context >= 0 else ():
+            block.prose = max(block.prose, PROSE_SCORE * fade * prose[e] / held[e])
+            e = tree.around[e]
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with white space joined and character references decoded."""
+def text_blocks(page: str) -> tuple[list[Block], Tree]:
+    """The blocks of a page in order, with white space joined and character references decoded, and its elements."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked = links = at = 0
     stack: list[tuple[str, int]] = [("", 0)]
-    around, scores = [0], [0.0]  # of each element: the one around it, and its own score
+    opened: Counter[str] = Counter()
+    tree = Tree([0], [0], [0.0], [False])
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                parents = tuple([s[1] for s in stack[:-1]] or [0])
-                blocks.append(Block(text, 0.0, min(linked, len(text)), stack[-1][1], parents))
+                blocks.append(Block(text, stack[-1][1], min(linked, len(text))))
             parts.clear()
         linked = 0
 
+    def end(tags: Collection[str], within: Collection[str] = ()) -> None:
+        """End the innermost open element of these tags, and all inside it, unless one of ``within`` comes first."""
+        if any(opened[tag] for tag in tags):
+            depth = len(stack) - 1
+            while stack[depth][0] not in tags and stack[depth][0] not in within:
+                depth -= 1
+            if stack[depth][0] in tags:
+                opened.subtract(tag for tag, _ in stack[depth:])
+                del stack[depth:]
+
     for found in MARKUP.finditer(page):
         if found.start() > at:
             parts.append(page[at : found.start()])
@@ -148,31 +217,30 @@ def text_blocks(page: str) -> list[Block]:
         if tag == "a":
             links = 0 if found[2] else 1
         elif found[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            end([tag])
         elif tag in BLOCKS and tag not in EMPTY:
             if stack[-1][0] in CLOSED_BY_BLOCK:
-                stack.pop()
-            in_content = tag == "header" and any(scores[s[1]] > 0 for s in stack)
-            around.append(stack[-1][1])
-            scores.append(element_score(tag, found[4], in_content))
-            stack.append((tag, len(scores) - 1))
+                end([stack[-1][0]])
+            if tag in ENDS:
+                end(*ENDS[tag])
+            around = stack[-1][1]
+            stack.append((tag, tree.add(around, element_score(tag, found[4], tree.content[around]))))
+            opened[tag] += 1
     parts.append(page[at:])
     close()
-    set_contexts(blocks, around, scores)
-    return blocks
+    set_surroundings(blocks, tree)
+    return blocks, tree
 
 
 def block_score(block: Block) -> float:
     """The classifier: positive for content."""
-    words = block.text.count(" ") + 1
     sentence = SENTENCE_SCORE * (block.text[-1] in ".!?:…\"'”»)")
-    length = LENGTH_SCORE * min(4.0, math.log2(words / 8))
-    return block.context + length + sentence + LINK_SCORE * block.linked / len(block.text)
+    length = LENGTH_SCORE * min(4.0, math.log2(block.words / 8))
+    notice = NOTICE_SCORE * (block.words < 2 * PROSE_WORDS and NOTICE.search(block.text) is not None)
+    return block.context + block.prose + length + sentence + notice + LINK_SCORE * block.linked / len(block.text)
 
 
-def smoothness(blocks: list[Block]) -> list[dict[int, int]]:
+def smoothness(blocks: list[Block], tree: Tree) -> list[dict[int, int]]:
     """Edges of each block: to its neighbours on the page, and to the last block under the same parent."""
     edges: list[dict[int, int]] = [{} for _ in blocks]
     last: dict[int, int] = {}
@@ -181,13 +249,12 @@ def smoothness(blocks: list[Block]) -> list[dict[int, int]]:
         edges[a][b] = edges[b][a] = edges[a].get(b, 0) + round(SCALE * weight)
 
     for i, block in enumerate(blocks):
+        parent = tree.around[block.element]
         if i:
-            before = blocks[i - 1].parents
-            shared = sum(a == b for a, b in zip(before, block.parents, strict=False))
-            join(i - 1, i, NEXT_EDGE / (1 + len(before) + len(block.parents) - 2 * shared))
-        if (near := last.get(block.parents[-1])) is not None:
+            join(i - 1, i, NEXT_EDGE / (1 + tree.distance(tree.around[blocks[i - 1].element], parent)))
+        if (near := last.get(parent)) is not None:
             join(near, i, TREE_EDGE)
-        last[block.parents[-1]] = i
+        last[parent] = i
     return edges
 
 
@@ -231,9 +298,9 @@ def content_side(scores: list[int], edges: list[dict[int, int]]) -> list[bool]:
 
 def main_blocks(page: str) -> tuple[list[str], int]:
     """The texts of a page's content blocks, and the number of all its blocks."""
-    blocks = text_blocks(page)
+    blocks, tree = text_blocks(page)
     scores = [round(SCALE * block_score(b)) for b in blocks]
-    kept = content_side(scores, smoothness(blocks))
+    kept = content_side(scores, smoothness(blocks, tree))
     return [b.text for b, keep in zip(blocks, kept, strict=True) if keep], len(blocks)
 
 
