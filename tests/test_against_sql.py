@@ -49,6 +49,9 @@ CASES = [
     (market_jobs.repair_split_tickers, market_jobs.REPAIR_SPLIT_TICKERS_SQL),
     (market_jobs.restate_tick_days, market_jobs.RESTATE_TICK_DAYS_SQL),
     (market_jobs.build_index_prices, market_jobs.BUILD_INDEX_PRICES_SQL),
+    (market_jobs.correlate_returns, market_jobs.CORRELATE_RETURNS_SQL),
+    (market_jobs.quarantine_misprints, market_jobs.QUARANTINE_MISPRINTS_SQL),
+    (report_jobs.estimate_outage_losses, report_jobs.ESTIMATE_OUTAGE_LOSSES_SQL),
 ]
 
 TABLES = ["feeds", "feed_messages", "stored_ticks", "batch_log"]

@@ -5,8 +5,14 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from statistics import median
 
+import numpy as np
+import pytest
+
 from tickwright.operators.candles import build_candles
+from tickwright.operators.correlations import correlate_returns
 from tickwright.operators.index_prices import build_index_prices
+from tickwright.operators.misprints import judge_prices
+from tickwright.operators.outages import estimate_outage_losses
 from tickwright.operators.price_gaps import cross_exchange_price_gaps
 from tickwright.operators.ticker_repair import repair_split_tickers
 from tickwright.schema import TICKS_SCHEMA
@@ -138,3 +144,72 @@ def test_restating_a_day_replaces_only_exchanges_with_new_rows(spark):
         got = sorted((r.exchange, r.ts, int(r.price)) for r in tick_table.read_tick_table(spark, path).collect())
         assert got == sorted([("Q", plain(T0), 5), ("Q", plain(T0 + day / 2), 6), ("Q", plain(T0 + day), 1),
                               ("R", plain(T0), 1), ("Q", plain(T0 + 2 * day), 1)])
+
+
+@pytest.mark.parametrize("stretch", [2, 7, 1000])
+def test_misprints_equal_brute_force_however_ticks_are_dealt_out(spark, stretch):
+    rng = random.Random(stretch)
+    rows = [r for r in random_ticks(rng, 120, 9000)] + [("P", "LONE-USD", Decimal(5), Decimal(1), T0, T0)]
+    expected = {}
+    for ticker in {r[1] for r in rows}:
+        ticks = sorted((r for r in rows if r[1] == ticker), key=lambda r: (r[4], r[5], r[0], r[2], r[3]))
+        for i, r in enumerate(ticks):
+            near = [o[2] for o in ticks[max(0, i - 2) : i] + ticks[i + 1 : i + 3]]
+            around = median(near) if near else None
+            expected[r[:4] + (plain(r[4]),)] = (around, around is not None and abs(r[2] - around) > around / 2)
+    got = judge_prices(spark.createDataFrame(rows, TICKS_SCHEMA), neighbours=2, deviation_percent=50, stretch=stretch).collect()
+    assert {tuple(r)[:5]: (r.around, r.misprint) for r in got} == expected
+    assert len(got) == len(rows)
+
+
+def test_a_price_just_at_the_limit_is_no_misprint(spark):
+    rows = [("P", "A-USD", Decimal(p), Decimal(1), T0 + timedelta(seconds=i), T0) for i, p in enumerate(["0.1", "0.11", "0.1", "0.11000001"])]
+    got = judge_prices(spark.createDataFrame(rows, TICKS_SCHEMA), neighbours=1).collect()
+    assert {str(r.price): r.misprint for r in got if r.price > Decimal("0.1")} == {"0.11000000": False, "0.11000001": True}
+
+
+def test_outage_losses_equal_brute_force(spark):
+    rng = random.Random(5)
+    rows = random_ticks(rng, 400, 20_000)
+    gaps = set()
+    for _ in range(40):
+        start = T0 + timedelta(seconds=rng.randint(-22_000, 20_000))
+        gaps.add((rng.choice("PQRS"), start, start + timedelta(seconds=rng.choice([1, 60, 3600, 9000]))))
+    gaps = list({g[:2]: g for g in gaps}.values())
+    got = estimate_outage_losses(
+        spark.createDataFrame(gaps, "exchange string, gap_start timestamp, gap_end timestamp"), spark.createDataFrame(rows, TICKS_SCHEMA), 5000
+    ).collect()
+    assert len(got) == len(gaps)
+    found = {(r.exchange, r.gap_start): r for r in got}
+    for exchange, start, end in gaps:
+        count = lambda own, a, b: sum((r[0] == exchange) == own and a <= r[4] < b for r in rows)
+        before = start - timedelta(seconds=5000)
+        r = found[exchange, plain(start)]
+        assert (r.received, r.others) == (count(True, start, end), count(False, start, end))
+        if usual := count(False, before, start):
+            assert r.expected == pytest.approx(r.others * count(True, before, start) / usual)
+            assert r.missing == max(0, r.expected - r.received)
+        else:
+            assert r.expected is None and r.missing is None
+
+
+def test_correlations_equal_brute_force_however_tickers_are_dealt_out(spark):
+    rng = random.Random(7)
+    hours = {t: [h for h in range(60) if rng.random() < 0.9] for t in ("A", "B", "C", "D", "É", "flat")}
+    prices = {t: {h: Decimal(7 if t == "flat" else rng.randint(50, 99)) for h in found} for t, found in hours.items()}
+    prices["twice"] = {h: 2 * p for h, p in prices["A"].items()}
+    rows = [("P", t, p, Decimal(1), T0 + timedelta(hours=h), T0) for t, found in prices.items() for h, p in found.items()]
+    change = {t: {h: np.log(float(p / found[h - 1])) for h, p in found.items() if h - 1 in found} for t, found in prices.items()}
+    expected = {}
+    for a in prices:
+        for b in prices:
+            common = sorted(change[a].keys() & change[b].keys())
+            if a < b and len(common) >= 30:
+                x, y = ([change[t][h] for h in common] for t in (a, b))
+                expected[a, b] = (len(common), None if "flat" in (a, b) else np.corrcoef(x, y)[0, 1])
+    for block, stretch in [(200, 4096), (2, 7)]:
+        got = correlate_returns(spark.createDataFrame(rows, TICKS_SCHEMA), 30, block, stretch).collect()
+        assert {(r.ticker_a, r.ticker_b): (r.hours, r.correlation) for r in got} == {
+            pair: (n, c if c is None else pytest.approx(c)) for pair, (n, c) in expected.items()
+        }
+        assert len(got) == len(expected) > 10

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.symbols import canonical_symbol
-from tickwright.operators import candles, index_prices, price_gaps, ticker_repair
+from tickwright.operators import candles, correlations, index_prices, misprints, price_gaps, ticker_repair
 from tickwright.operators.decode import decoded_view, parse_messages
 from tickwright.plans.ingest import ingest
 from tickwright.plans.ingest_jobs import ACCEPTED_CTES, DISTINCT_TICKS_SQL
@@ -68,6 +68,33 @@ def build_index_prices(
     return index_prices.build_index_prices(Inputs(spark, tables_dir).stored, every_seconds, max_age_seconds)
 
 
+def correlate_returns(
+    spark: SparkSession, tables_dir: str, min_hours: int = correlations.DEFAULT_MIN_HOURS
+) -> DataFrame:
+    """How closely the hourly returns of every two stored instruments move together."""
+    return correlations.correlate_returns(Inputs(spark, tables_dir).stored, min_hours)
+
+
+def quarantine_misprints(
+    spark: SparkSession, tables_dir: str,
+    neighbours: int = misprints.DEFAULT_NEIGHBOURS, deviation_percent: float = misprints.DEFAULT_DEVIATION_PERCENT,
+) -> DataFrame:
+    """Ingest the archive into two tables: implausible prices in quarantine, all other ticks by UTC day.
+
+    Returns the quarantined ticks, each with the price around it.
+    """
+    t = Inputs(spark, tables_dir)
+    require_known_formats(t.feeds, t.messages)
+    judged_path, quarantine_path = fresh_dir(spark, "judged-ticks"), fresh_dir(spark, "misprints")
+    judged = misprints.judge_prices(ingest(t.messages), neighbours, deviation_percent)
+    judged.write.parquet(judged_path)
+    judged = spark.read.schema(judged.schema).parquet(judged_path)
+    tick_table.write_tick_table(judged.filter("NOT misprint").select(*TICK_COLUMNS), fresh_dir(spark, "ticks"))
+    found = judged.filter("misprint").drop("misprint")
+    found.write.parquet(quarantine_path)
+    return spark.read.schema(found.schema).parquet(quarantine_path)
+
+
 # --- the same answers in plain SQL over the input tables ---
 
 
@@ -125,3 +152,27 @@ last AS (
   GROUP BY ALL)
 SELECT ticker, make_timestamp(instant) AS "at", median(CAST(price AS DOUBLE)) AS index_price, count(*) AS exchanges FROM last GROUP BY ALL
 """
+
+CORRELATE_RETURNS_SQL = """
+WITH prices AS (
+  SELECT ticker, CAST(floor(epoch_us(ts) / 3.6e9) AS BIGINT) AS hour,
+         CAST(last(price ORDER BY ts, ingested_at, exchange, price, volume) AS DOUBLE) AS price
+  FROM stored_ticks WHERE price > 0 GROUP BY ALL),
+returns AS (SELECT b.ticker, b.hour, ln(b.price / a.price) AS change FROM prices a JOIN prices b ON a.ticker = b.ticker AND a.hour = b.hour - 1)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS hours,
+       CASE WHEN max(a.change) - min(a.change) > 1e-15 AND max(b.change) - min(b.change) > 1e-15 THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.hour = b.hour AND a.ticker < b.ticker
+GROUP BY ALL HAVING count(*) >= 24
+"""
+
+QUARANTINE_MISPRINTS_SQL = f"""
+WITH placed AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts, ingested_at, exchange, price, volume) AS place FROM ({DISTINCT_TICKS_SQL})),
+judged AS (
+  SELECT a.exchange, a.ticker, a.price, a.volume, a.ts, a.ingested_at,
+         quantile_disc(b.price, 0.5) AS low, -quantile_disc(-b.price, 0.5) AS high
+  FROM placed a JOIN placed b ON a.ticker = b.ticker AND b.place BETWEEN a.place - 5 AND a.place + 5 AND a.place <> b.place
+  GROUP BY ALL)
+SELECT exchange, ticker, price, volume, ts, ingested_at, CAST(low + high AS DOUBLE) / 2 AS around
+FROM judged WHERE abs(2 * price - (low + high)) * 10 > low + high
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.symbols import canonical_symbol
 from tickwright.functions.times import utc_date
-from tickwright.operators import clean, decode, reports, stats
+from tickwright.operators import clean, decode, outages, reports, stats
 from tickwright.operators.dedup import dedup_ttl as flag_repeats
 from tickwright.operators.dedup import dedup_ttl_counts, distinct_ticks, hot_key_fraction, hot_keys
 from tickwright.plans import ingest_jobs
@@ -154,6 +154,15 @@ def feed_gaps(spark: SparkSession, tables_dir: str, as_of_us: int | None = None,
     return reports.feed_gaps(t.messages, as_of_us, idle_seconds)
 
 
+def estimate_outage_losses(
+    spark: SparkSession, tables_dir: str, as_of_us: int | None = None, idle_seconds: int = 1800,
+    history_seconds: int = outages.DEFAULT_HISTORY_SECONDS,
+) -> DataFrame:
+    """The trades that each silence of a feed probably lost, by what the other exchanges traded meanwhile."""
+    t = _checked(spark, tables_dir)
+    return outages.estimate_outage_losses(feed_gaps(spark, tables_dir, as_of_us, idle_seconds), ingest(t.messages), history_seconds)
+
+
 def symbol_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _checked(spark, tables_dir)
     ok = decode.decode_feeds(t.messages).filter("accepted")
@@ -436,6 +445,23 @@ FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800 * 1000000
 """
 
 
+ESTIMATE_OUTAGE_LOSSES_SQL = f"""
+WITH gaps AS ({FEED_GAPS_SQL}), ticks AS ({ingest_jobs.DISTINCT_TICKS_SQL}),
+counted AS (
+  SELECT g.exchange, gap_start, gap_end,
+         count(*) FILTER (WHERE t.exchange = g.exchange AND t.ts >= gap_start) AS received,
+         count(*) FILTER (WHERE t.exchange <> g.exchange AND t.ts >= gap_start) AS others,
+         count(*) FILTER (WHERE t.exchange = g.exchange AND t.ts < gap_start) AS usual,
+         count(*) FILTER (WHERE t.exchange <> g.exchange AND t.ts < gap_start) AS others_usual
+  FROM gaps g LEFT JOIN ticks t ON t.ts >= gap_start - INTERVAL 86400 SECOND AND t.ts < gap_end
+  GROUP BY ALL),
+judged AS (SELECT *, CASE WHEN others_usual > 0 THEN CAST(others AS DOUBLE) * usual / others_usual END AS expected FROM counted)
+SELECT exchange, gap_start, gap_end, received, others, expected,
+       CASE WHEN expected IS NOT NULL THEN greatest(expected - received, 0) END AS missing
+FROM judged
+"""
+
+
 # Late and early arrivals, over every accepted arrival of the ingest's SQL statement.
 LATE_TICKS_BY_DAY_SQL = ingest_jobs.ACCEPTED_CTES + """,
 l AS (SELECT exchange, epoch_us(ingested_at) - epoch_us(ts) AS lag_us,
