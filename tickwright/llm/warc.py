@@ -212,19 +212,18 @@ def read_records(archives: DataFrame) -> DataFrame:
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``pages`` with ``refers_to``: of pages with equal payloads, all but the largest page_id refer to that one."""
+    """``pages`` with ``refers_to``: of pages with equal payloads, all but the largest page_id refer to that one.
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "html"):
-            payloads = [(p or "").encode() for p in batch.column("html").to_pylist()]
-            columns = [pa.array([hashlib.sha1(p).digest() for p in payloads]), pa.array(map(len, payloads), pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), *columns], ["page_id", "digest", "bytes"])
-
-    sums = spread_small_input(pages.select("page_id", "html")).mapInArrow(digest, "page_id long, digest binary, bytes long")
-    sums = saved(sums.filter(F.col("bytes") >= min_bytes), "page-digests")
+    A page is known by its id and payload, so pages that share an id each follow their own payload.
+    """
+    payload = F.coalesce("html", F.lit(""))
+    digest = F.unhex(F.sha1(payload.cast("binary")))
+    sums = spread_small_input(pages.select("page_id", "html")).filter(F.octet_length(payload) >= min_bytes)
+    sums = saved(sums.select("page_id", digest.alias("digest")), "page-digests")
     kept = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = sums.join(kept, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
-    return pages.drop("refers_to").join(broadcast_if_small(saved(revisits, "revisits")), "page_id", "left")
+    revisits = sums.join(kept, "digest").filter("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
+    known = pages.drop("refers_to", "digest").withColumn("digest", digest)
+    return known.join(broadcast_if_small(saved(revisits, "revisits")), ["page_id", "digest"], "left").drop("digest")
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
