@@ -15,7 +15,7 @@ from tickwright.llm.components import connected_components
 from tickwright.llm.edit_sketch import fingerprint_documents
 from tickwright.llm.fertility import fertility_rules, keep_good_documents
 from tickwright.llm.hamming import CELL_SHIFT, GrayIndex, block_edges, block_pairs, near_links
-from tickwright.llm.license_scan import document_licenses, scan_licenses
+from tickwright.llm.license_scan import IDENTIFIERS, document_licenses, scan_licenses
 from tickwright.llm.line_dedup import dedup_lines, edit_distance
 from tickwright.llm.mixing import mix_sources, mixed_documents
 from tickwright.llm.page_text import content_side, main_blocks, text_blocks
@@ -198,6 +198,28 @@ def test_license_texts_that_do_not_name_themselves(spark):
     assert all({m.label for m in r.kept} == {r.name} for r in found) and len(found) == len(texts)
 
 
+@pytest.mark.parametrize(
+    "text,labels",
+    [
+        ("// SPDX-License-Identifier: MIT", {"mit"}), ("# SPDX-License-Identifier: MPL-2.0", {"mpl-2.0"}),
+        ("SPDX-License-Identifier: ISC", {"isc"}), ("SPDX-License-Identifier: Apache-2.0 OR MIT", {"apache-2.0", "mit"}),
+        ("SPDX-License-Identifier: BSL-1.0", {"bsl-1.0"}), ("SPDX-License-Identifier: Zlib", {"zlib"}),
+        ("This crate is licensed under MIT.", {"mit"}), ("released under the LGPLv3", {"lgpl"}), ("Code: AGPLv3", {"agpl-3.0"}),
+        ("licensed under the Unlicense", {"unlicense"}), ("The unlicense dog owner", set()), ("Er kam mit der Vim und Ruby", set()),
+    ],
+)
+def test_license_identifiers(spark, text, labels):
+    [row] = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {m.label for m in row.kept} == labels
+
+
+def test_each_license_identifier_is_found(spark):
+    names = IDENTIFIERS.split()
+    rows = [(i, f"/* SPDX-License-identifier: {name} */") for i, name in enumerate(names)]
+    found = {r.doc_id: [m.label for m in r.kept] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(len(found[i]) == 1 and found[i][0].split("-")[0] == name.lower().split("-")[0] for i, name in enumerate(names))
+
+
 def test_fertility_rules_judge_odd_texts(docs):
     found = {r.doc_id: r for r in fertility_rules(docs).collect()}
     assert found[0].n_words == 60 and found[0].kept
@@ -327,6 +349,16 @@ def test_archives_round_trip(spark):
     }
 
 
+def test_archived_pages_that_share_an_id_each_follow_their_own_payload(spark):
+    rows = [(1, "u", "x"), (1, "u", "y"), (2, "u", "x"), (3, "u", "z"), (3, "u", "z"), (4, "u", None), (4, "u", "y")]
+    found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    name = {base64.b32encode(hashlib.sha1(t.encode()).digest()).decode(): t for t in ("", "x", "y", "z")}
+    assert sorted((r[0], name[r[2]], r[3], r[4] or 0) for r in found) == [
+        (1, "x", "revisit", 2), (1, "y", "revisit", 4), (2, "x", "response", 0), (3, "z", "response", 0), (3, "z", "response", 0),
+        (4, "", "response", 0), (4, "y", "response", 0),
+    ]
+
+
 @pytest.mark.parametrize(
     "operator",
     [near_duplicate_groups, dedup_lines, mix_sources, shard_records, scan_licenses, fertility_rules, encode_pieces, fingerprint_documents],

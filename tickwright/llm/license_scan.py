@@ -9,6 +9,7 @@ is suppressed.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ LICENSES = """
 afl               | academic     | academic free license
 agpl-3.0          | affero       | gnu affero general public license( version 3| v3)?( or later)?
 agpl              | agpl         | agpl( 3 0| v3| 3)?
+agpl-3.0          | agplv3       | (gnu )?agplv3
 apache-1.1        | apache       | apache (software )?license (version )?1 1
 apache-2.0        | apache       | apache( software)? (license )?(version |v)?2( 0)?
 apache            | apache       | apache license
@@ -65,6 +67,8 @@ isc               | isc          | isc license
 lgpl              | lesser       | gnu lesser general public license( version [23]( [01])?)?( or later)?
 lgpl              | library      | gnu library general public license( version 2( 0)?)?
 lgpl              | lgpl         | lgpl( ?v?[23]( [01])?)?
+lgpl              | lgplv2       | (gnu )?lgplv2( 1)?
+lgpl              | lgplv3       | (gnu )?lgplv3
 lppl              | latex        | latex project public license
 mit-0             | mit          | mit no attribution( license)?|mit 0
 mit               | mit          | mit license
@@ -82,7 +86,6 @@ postgresql        | postgresql   | postgresql license
 psf               | python       | python software foundation license( version 2)?
 public-domain     | domain       | public domain dedication
 sspl              | server       | server side public license( version)?( 1)?
-unlicense         | unlicense    | unlicense
 upl               | universal    | universal permissive license( version)?( 1 0)?
 vim               | vim          | vim license
 w3c               | w3c          | w3c software( notice and)? license
@@ -100,9 +103,26 @@ FORMS = [
     (r"(NAME)", 0.6),
 ]
 
+# Identifiers of the public SPDX list whose words are too short or too common to stand for a license by themselves.
+# They count in the first two forms; the label is the identifier in lower case.
+IDENTIFIERS = """
+MIT ISC Zlib Unlicense X11 NCSA HPND ICU IJG FTL IPA FSFAP JSON Ruby Fair curl OpenSSL PostgreSQL Vim W3C Sleepycat SISSL
+AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 APL-1.0 APSL-1.0 APSL-1.1 APSL-1.2 APSL-2.0 Apache-1.0 Artistic-1.0
+BSD-1-Clause BSD-3-Clause-Clear BSD-3-Clause-LBNL BSL-1.0 BUSL-1.1 CAL-1.0 CATOSL-1.1 CDDL-1.0 CDDL-1.1 CDLA-Permissive-2.0
+CECILL-2.1 CECILL-B CECILL-C CERN-OHL-P-2.0 CERN-OHL-S-2.0 CERN-OHL-W-2.0 CNRI-Python CPAL-1.0 CPL-1.0 CUA-OPL-1.0
+ECL-1.0 ECL-2.0 EFL-1.0 EFL-2.0 EPL-1.0 EPL-2.0 EUDatagrid Entessa Frameworx-1.0 GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0
+ImageMagick Info-ZIP IPL-1.0 LPL-1.0 LPL-1.02 LPPL-1.3c LiLiQ-P-1.1 LiLiQ-R-1.1 Libpng MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL
+MirOS Motosoto MulanPSL-1.0 MulanPSL-2.0 Multics NASA-1.3 NGPL NPL-1.0 NPL-1.1 NPOSL-3.0 NTP Naumen Nokia OCLC-2.0 ODC-By-1.0
+ODbL-1.0 OFL-1.0 OFL-1.1 OGTSL OLDAP-2.8 OPL-1.0 OSET-PL-2.1 OSL-1.0 OSL-2.0 OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01
+PSF-2.0 PolyForm-Noncommercial-1.0.0 PolyForm-Small-Business-1.0.0 Python-2.0 QPL-1.0 RPL-1.1 RPL-1.5 RPSL-1.0 RSCPL SPL-1.0
+SSPL-1.0 SimPL-2.0 UCL-1.0 UPL-1.0 Unicode-3.0 Unicode-DFS-2016 VSL-1.0 Watcom-1.0 Xnet ZPL-2.0 ZPL-2.1 Zend-2.0
+"""
+
 # Sentences of license texts and file headers, which need not name the license: label, keyword, priority and words.
 # Priority 1 is for sentences that only one license has, 2 for those that a family of licenses shares.
 SENTENCES = """
+mit          | mit            | 2 | (apache 2 0|bsd [23] clause|gpl [23] 0) (or|and) mit|mit licensed
+unlicense    | unlicense      | 1 | refer to https? (www )?unlicense org
 mit          | sublicense     | 1 | to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell
 mit          | hereby         | 2 | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 mit          | substantial    | 2 | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
@@ -200,13 +220,17 @@ def whole_words(pattern: str) -> str:
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float, bool]]:
-    """(keyword, pattern, label, priority, score, phrase) of every rule: names in each form, sentences, then the phrases."""
+    """(keyword, pattern, label, priority, score, phrase) of every rule: names and identifiers in their forms, sentences, then the phrases."""
     rows = [[part.strip() for part in line.split("|", 2)] for line in LICENSES.strip().splitlines()]
     rules = [
         (keyword, whole_words(form.replace("NAME", name)), label, priority, score, False)
         for priority, (form, score) in enumerate(FORMS)
         for label, keyword, name in rows
     ]
+    for name in IDENTIFIERS.split():
+        words = " ".join(re.findall("[a-z0-9]+", name.lower()))
+        for priority, (form, score) in enumerate(FORMS[:2]):
+            rules.append((words.split()[0], whole_words(form.replace("NAME", words)), name.lower(), priority, score, False))
     for line in SENTENCES.strip().splitlines():
         label, keyword, priority, words = [part.strip() for part in line.split("|", 3)]
         rules.append((keyword, whole_words(words), label, int(priority), FORMS[int(priority)][1], False))
