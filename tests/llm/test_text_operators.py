@@ -14,7 +14,7 @@ import xxhash
 from tickwright.llm.components import connected_components
 from tickwright.llm.edit_sketch import fingerprint_documents
 from tickwright.llm.fertility import fertility_rules, keep_good_documents
-from tickwright.llm.hamming import CELL_SHIFT, GrayIndex, block_edges, block_pairs, near_links
+from tickwright.llm.hamming import GrayIndex, near_links, shared_blocks
 from tickwright.llm.license_scan import IDENTIFIERS, document_licenses, scan_licenses
 from tickwright.llm.line_dedup import dedup_lines, edit_distance
 from tickwright.llm.mixing import mix_sources, mixed_documents
@@ -67,13 +67,14 @@ def test_simhash_groups_equal_brute_force(docs):
     assert {r.doc_id for r in kept.collect()} == {*group.values(), None}
 
 
-def test_near_links_connect_all_near_fingerprints_even_in_overfull_cells(spark):
+@pytest.mark.parametrize("rows", [None, 10**9, 10**12])
+def test_near_links_connect_all_near_fingerprints_even_in_overfull_cells(spark, rows):
     rng = random.Random(5)
     codes = {rng.getrandbits(64) for _ in range(150)}
     for code in list(codes)[:40]:
         codes |= {code ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))) for _ in range(4)}
     signed = [c - (1 << 64) if c >> 63 else c for c in codes]
-    links = near_links(spark.createDataFrame([(c,) for c in signed], "code long"), "code", 4, cell_rows=5)
+    links = near_links(spark.createDataFrame([(c,) for c in signed], "code long"), "code", 4, cell_rows=5, rows=rows)
     found = {r.node: r.component for r in connected_components(links).collect()}
     want = {c: c for c in signed}
     near = [(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) % (1 << 64)).bit_count() <= 4]
@@ -128,6 +129,12 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id for r in rows if not r.lines_removed} == {group.index(g) for g in group}
 
 
+def test_line_dedup_replaces_a_column_of_the_same_name(spark):
+    rows = [(1, "the same words once more", 9), (2, "the same words once more", None)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, lines_removed int")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, "the same words once more", 0), (2, "", 1)]
+
+
 def test_edit_distance():
     assert [edit_distance(*p) for p in (("kitten", "sitting"), ("", "ab"), ("ab", "ab"), ("abc", "bcd"))] == [3, 2, 0, 2]
 
@@ -373,19 +380,21 @@ def test_license_query_columns(spark, tables_root):
     assert found.count() > 0
 
 
-@pytest.mark.parametrize("distance", [0, 2, 3, 6])
-def test_finer_blocks_find_each_near_pair_of_a_cell_once(distance):
-    rng = np.random.default_rng(distance)
-    blocks, width = block_edges(distance)
-    codes = rng.integers(0, 1 << 64, 20, np.uint64).repeat(15)
-    for _ in range(4):
-        codes ^= (rng.random(len(codes)) < 0.6).astype(np.uint64) << rng.integers(0, 64, len(codes), np.uint64)
-    cells, members = [], []
-    for number, (a, b) in enumerate(blocks):
-        cells.append((number << width) + (codes >> np.uint64(a) & np.uint64((1 << (b - a)) - 1)).astype(np.int64))
-        members.append(codes)
-    cells, codes = np.concatenate(cells) << CELL_SHIFT, np.concatenate(members)
-    found = [tuple(sorted(p)) for left, right in block_pairs(cells, codes, distance) for p in zip(left.tolist(), right.tolist())]
-    near = np.bitwise_count(codes[:, None] ^ codes) <= distance
-    expected = np.argwhere(np.triu(near & (cells[:, None] == cells), 1))
-    assert sorted(found) == [tuple(p) for p in expected.tolist()]
+@pytest.mark.parametrize("distance", [0, 2, 4])
+def test_near_fingerprints_share_blocks_whatever_their_number(distance):
+    rng = random.Random(distance)
+    for rows in (0, 10**6, 10**9, 10**11):
+        found = shared_blocks(rows, distance, 4096)
+        masks = [sum((1 << b) - (1 << a) for a, b in blocks) for blocks in found]
+        for _ in range(300):
+            difference = sum(1 << b for b in rng.sample(range(64), distance))
+            assert any(difference & mask == 0 for mask in masks)
+
+
+def test_copies_of_a_fingerprint_stay_few_as_cells_get_smaller():
+    copies = []
+    for cell_rows in (4096, 64, 1):
+        found = shared_blocks(10**9, 4, cell_rows)
+        bits = min(sum(b - a for a, b in blocks) for blocks in found)
+        copies.append(len(found) * max(1, 10**9 / 2**bits / cell_rows))
+    assert copies == sorted(copies) and copies[0] <= 15 and copies[-1] <= 70

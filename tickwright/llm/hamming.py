@@ -1,8 +1,8 @@
 """Near fingerprints: 64-bit fingerprints that differ in a few bits, found with a Gray-order hierarchical index.
 
 Fingerprints are first dealt into cells.  Two fingerprints within d bits agree
-on at least one of d + 1 blocks of bits, so one cell per block and block value
-holds every near pair.  A cell that grew too large is split into chunks, and each
+on at least k of d + k blocks of bits, so one cell per k blocks and their value
+holds every near pair.  The more fingerprints there are, the larger is k.  A cell that grew too large is split into chunks, and each
 pair of chunks becomes a cell of its own, so no task has to hold a large group.
 
 Inside a cell, fingerprints are sorted by Gray rank, which puts those with few
@@ -14,19 +14,22 @@ only adds to them, so whole groups are pruned as soon as the sum exceeds d.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.frames import broadcast_if_small
 from tickwright.llm.frames import whole_groups
 
 FANOUT = 8
 CELL_ROWS = 4096
 PAIRS_AT_ONCE = 1 << 20
-CELL_SHIFT = 40  # below it, a cell number holds the chunks of an overfull block
+MOST_SHARED = 4  # blocks that make up the key of a cell
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -93,34 +96,33 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
             labels = labels[labels]
 
 
-def block_edges(distance: int) -> tuple[list[tuple[int, int]], int]:
-    """The first and last bit of each of ``distance`` + 1 blocks, and the width of the widest."""
-    edges = [64 * i // (distance + 1) for i in range(distance + 2)]
-    blocks = list(zip(edges, edges[1:], strict=False))
-    return blocks, max(b - a for a, b in blocks)
+def shared_blocks(rows: int, distance: int, cell_rows: int) -> list[list[tuple[int, int]]]:
+    """Sets of blocks of bits, such that fingerprints within ``distance`` bits agree on all blocks of some set.
 
+    Of ``distance`` + k blocks at least k are equal.  Larger k make for more sets but
+    also for longer keys.  The k is chosen with which ``rows`` evenly spread
+    fingerprints are copied least often.
+    """
+
+    def sets(k: int) -> tuple[float, list[list[tuple[int, int]]]]:
+        edges = [64 * i // (distance + k) for i in range(distance + k + 1)]
+        found = [list(blocks) for blocks in combinations(zip(edges, edges[1:], strict=False), k)]
+        bits = min(sum(b - a for a, b in blocks) for blocks in found)
+        return len(found) * max(1, math.ceil(rows / 2**bits / cell_rows)), found
 
-def first_meetings(cells: np.ndarray, differences: np.ndarray, distance: int) -> np.ndarray:
-    """Which pairs do not also meet in the cell of an earlier block, given the bits in which they differ."""
-    blocks, width = block_edges(distance)
-    block = cells >> (CELL_SHIFT + width)
-    first = np.full(len(cells), len(blocks))
-    for i, (a, b) in reversed(list(enumerate(blocks))):
-        first[(differences >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1) == 0] = i
-    return first == block
+    return min((sets(k) for k in range(1, MOST_SHARED + 1)), key=lambda s: s[0])[1]
 
 
-def deal_into_cells(df: DataFrame, column: str, distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def deal_into_cells(df: DataFrame, column: str, distance: int, cell_rows: int = CELL_ROWS, rows: int | None = None) -> DataFrame:
     """Send rows to tasks so that any two fingerprints within ``distance`` bits share a ``cell``, sorted by it.
 
-    The table of overfull blocks is broadcast: it has at most one row per block
-    value, whatever the number of fingerprints.
+    ``rows`` is the number of fingerprints, counted if not given.  Cells are numbered by
+    hashes; two that happen to get one number are searched as one.
     """
-    blocks, width = block_edges(distance)
-    keys = [
-        F.shiftrightunsigned(column, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) + F.lit(i << width)
-        for i, (a, b) in enumerate(blocks)
-    ]
+    keys = []
+    for i, blocks in enumerate(shared_blocks(df.count() if rows is None else rows, distance, cell_rows)):
+        mask = sum((1 << b) - (1 << a) for a, b in blocks)
+        keys.append(F.xxhash64(F.lit(i), F.col(column).bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("long"))))
     members = df.withColumn("block", F.explode(F.array(*keys)))
     overfull = (
         members.groupBy("block").count().filter(F.col("count") > cell_rows)
@@ -128,59 +130,18 @@ def deal_into_cells(df: DataFrame, column: str, distance: int, cell_rows: int =
     )
     chunk = F.pmod(F.xxhash64(column), F.coalesce("chunks", F.lit(1)))
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("chunks", F.lit(1)) - 1))
-    cell = F.shiftleft("block", CELL_SHIFT) + F.shiftleft(F.least("chunk", "partner"), 20) + F.greatest("chunk", "partner")
+    cell = F.xxhash64("block", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.join(F.broadcast(overfull), "block", "left")
+        members.join(broadcast_if_small(overfull), "block", "left")
         .withColumn("chunk", chunk).withColumn("partner", partner)
         .select(cell.alias("cell"), *df.columns)
         .repartition(tasks, "cell").sortWithinPartitions("cell")
     )
 
 
-Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
-
-
-def gray_pairs(cells: np.ndarray, codes: np.ndarray, distance: int) -> Pairs:
-    return GrayIndex(cells, codes).near_pairs(distance)
-
-
-def block_pairs(cells: np.ndarray, codes: np.ndarray, distance: int) -> Pairs:
-    """Blocks of pairs of rows, each pair of one cell within ``distance`` bits once, found by finer blocks.
-
-    The members of a cell share one block, so their differences lie in the other
-    bits.  These are cut into ``distance`` + 1 parts, of which a near pair shares
-    at least one, and only rows that share a part are compared.
-    """
-    blocks, width = block_edges(distance)
-    past = np.array([b % 64 for _, b in blocks], np.uint64)[cells >> (CELL_SHIFT + width)]
-    turned = (codes >> past) | (codes << (np.uint64(64) - past))  # the shared block comes last
-    free = 64 - min(b - a for a, b in blocks)
-    edges = [free * i // (distance + 1) for i in range(distance + 2)]
-    masks = [np.uint64((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:], strict=False)]
-    cell = np.unique(cells, return_inverse=True)[1].astype(np.uint64) << np.uint64(32)
-    for i, mask in enumerate(masks):
-        key = cell | (turned & mask) >> np.uint64(edges[i])
-        order = np.argsort(key)
-        key, sorted_codes = key[order], turned[order]
-        at, step = np.arange(len(key)), 1
-        while len(at := at[: np.searchsorted(at, len(key) - step)]):
-            at = at[key[at] == key[at + step]]
-            differences = sorted_codes[at] ^ sorted_codes[at + step]
-            near = np.bitwise_count(differences) <= distance
-            for earlier in masks[:i]:
-                near &= differences & earlier != 0
-            if near.any():
-                yield order[at[near]], order[at[near] + step]
-            step += 1
-
-
 def near_links(
-    fingerprints: DataFrame,
-    column: str,
-    distance: int,
-    cell_rows: int = CELL_ROWS,
-    search: Callable[[np.ndarray, np.ndarray, int], Pairs] = gray_pairs,
+    fingerprints: DataFrame, column: str, distance: int, cell_rows: int = CELL_ROWS, rows: int | None = None
 ) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``distance`` bits of each other.
 
@@ -192,10 +153,10 @@ def near_links(
         for table in whole_groups(batches, "cell"):
             codes = table.column(column).to_numpy().view(np.uint64)
             labels = np.arange(len(codes))
-            for left, right in search(table.column("cell").to_numpy(), codes, distance):
+            for left, right in GrayIndex(table.column("cell").to_numpy(), codes).near_pairs(distance):
                 labels = join_labels(labels, left, right)
             linked = np.flatnonzero(labels != np.arange(len(codes)))
             ends = [pa.array(codes[rows].view(np.int64)) for rows in (linked, labels[linked])]
             yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
-    return deal_into_cells(fingerprints.select(column), column, distance, cell_rows).mapInArrow(link, "a long, b long")
+    return deal_into_cells(fingerprints.select(column), column, distance, cell_rows, rows).mapInArrow(link, "a long, b long")

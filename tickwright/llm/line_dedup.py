@@ -396,8 +396,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     has the same words.  Lines without a letter or digit stay, as do null texts and
     rows without a doc_id.  Rows with the same doc_id count as
     copies of one document and lose the same lines.  A text may end up empty.
-    All columns of ``docs`` are kept; an empty table gives an empty result.
+    All columns of ``docs`` are kept, but the new one replaces a column of the same
+    name; an empty table gives an empty result.
     """
+    docs = docs.drop("lines_removed")
     removed = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line").alias("__removed"))
     joined = docs.join(removed, "doc_id", "left").select(
         *docs.columns, F.coalesce(F.size("__removed"), F.lit(0)).cast("long").alias("lines_removed"), "__removed"

@@ -44,8 +44,9 @@ def shard_records(docs: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -
     """``docs`` with ``size``, ``shard`` and ``slot``, the record's gapless place in its shard from 0.
 
     The size of a record is its text's UTF-8 bytes plus eight; a null text has only
-    the eight.  Shards differ in size by about one record.  Equal texts stay in one
-    shard unless they are too many.  Records with equal text and id are placed side
+    the eight.  Shards differ in size by about one record.  Equal texts lie side by
+    side, so they share a shard unless a border falls among them or they are too
+    many.  Records with equal text and id are placed side
     by side in any order.  The new columns replace columns of the same name; with
     few or no records some shards stay empty.
     """
