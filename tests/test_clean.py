@@ -37,20 +37,20 @@ def test_canonicalising_twice_equals_once(spark, symbols):
 @pytest.mark.parametrize(
     "exchange,ticker,price,volume,rule",
     [
-        ("Q", "KLT-USD", "812", "0.004", None),
-        ("Q", "KLT-USD", "812", "0", None),
-        ("ExchangeA", "BTC-USDT", "0.000000004", "1", None),
-        ("", "BTC-USDT", "1", "1", "blank_exchange"),
-        ("   ", "BTC-USDT", "1", "1", "blank_exchange"),
-        (None, "BTC-USDT", "1", "1", "blank_exchange"),
-        ("ExchangeA", " \t", "1", "1", "blank_ticker"),
-        ("ExchangeA", None, "1", "1", "blank_ticker"),
-        ("ExchangeA", "BTC-USDT", "0", "1", "price_not_positive"),
-        ("ExchangeA", "BTC-USDT", "-1", "1", "price_not_positive"),
-        ("ExchangeA", "BTC-USDT", None, "1", "price_not_positive"),
-        ("ExchangeA", "BTC-USDT", "1", "-0.1", "volume_negative"),
-        ("ExchangeA", "BTC-USDT", "1000000000000", "1", "out_of_range"),
-        ("ExchangeA", "BTC-USDT", "1", "1000000000000", "out_of_range"),
+        ("Norda", "KLT-USD", "812", "0.004", None),
+        ("Norda", "KLT-USD", "812", "0", None),
+        ("Norda", "KLT-USD", "0.000000001", "7", None),
+        ("Norda", "KLT-USD", "999999999999.999", "7", None),
+        ("\t ", None, "-3", "-3", "blank_exchange"),
+        (None, "KLT-USD", "812", "7", "blank_exchange"),
+        ("Norda", "\u00a0", "-3", "-3", "blank_ticker"),
+        ("Norda", None, "812", "7", "blank_ticker"),
+        ("Norda", "KLT-USD", "0", "-3", "price_not_positive"),
+        ("Norda", "KLT-USD", None, "7", "price_not_positive"),
+        ("Norda", "KLT-USD", "5000000000000", "-3", "volume_negative"),
+        ("Norda", "KLT-USD", "812", None, "volume_negative"),
+        ("Norda", "KLT-USD", "5000000000000", "7", "out_of_range"),
+        ("Norda", "KLT-USD", "812", "5000000000000", "out_of_range"),
     ],
 )
 def test_tick_rules_in_order(spark, exchange, ticker, price, volume, rule):
