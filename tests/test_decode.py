@@ -143,16 +143,21 @@ def test_nested_rejects(spark, payload):
 
 
 @pytest.mark.parametrize(
-    "payload",
+    ("reason", "payloads"),
     [
-        "BTC/USDT;1;1", "BTC/USDT;1;1;1;x", "", None, "BTC/USDT;abc;1;1", "BTC/USDT;1;1;abc", ";1;1;1",
-        "BTC/USDT;1;1;1;", "BTC/USDT;1,000;1;1", "BTC/USDT;1;1;1.5", "BTC/USDT;1;1;253402300800",
-        "symbol;price;volume;epoch_s", "#hb 1772712619", "BTC/USDT;n/a;1;1",
+        ("null_or_empty", [None, "", " \t"]),
+        ("unparsable", ["KLT/USD", "KLT/USD,812.5,3,1773014461", "KLT/USD;812.5;1773014461", "KLT/USD;812.5;3;1773014461;"]),
+        ("missing_field", ["  ;812.5;3;1773014461"]),
+        ("bad_value", [
+            "KLT/USD;8 12;3;1773014461", "KLT/USD;1,812.5;3;1773014461", "KLT/USD;812.5;0x3;1773014461",
+            "KLT/USD;812.5;3;1773014461.25", "KLT/USD;812.5;3;253402300800", "KLT/USD;812.5;3;-62135596801",
+        ]),
+        ("invalid_tick", ["KLT/USD;-812.5;3;1773014461", "KLT/USD;0e5;3;1773014461", "KLT/USD;812.5;-0.01;1773014461"]),
     ],
 )
-def test_delimited_rejects(spark, payload):
-    r = decode_one(spark, CSV, payload)
-    assert not r.accepted and r.reject_reason
+def test_delimited_rejects(spark, reason, payloads):
+    rows = decode_feeds(messages(spark, [("Tern", CSV, payload) for payload in payloads])).collect()
+    assert [(r.accepted, r.price, r.reject_reason.split(":")[0]) for r in rows] == [(False, None, reason)] * len(payloads)
 
 
 def test_delimited_allows_outer_spaces_in_numbers(spark):
@@ -207,3 +212,10 @@ def test_single_format_decoders_are_the_union(spark):
 def test_decoding_runs_no_python(spark):
     plan = decode_feeds(messages(spark, [("A", FLAT, "{}")]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_a_null_time_is_missing_in_every_format(spark):
+    flat = '{"s":"KLTEUR","p":"812","q":"3","T":null}'
+    nested = '{"topic":"t","data":{"symbol":"KLT-EUR","price":812,"size":3,"timestamp":null}}'
+    rows = decode_feeds(messages(spark, [("Norda", FLAT, flat), ("Velo", NESTED, nested)])).collect()
+    assert [r.reject_reason.split(":")[0] for r in rows] == ["missing_field"] * 2

@@ -139,3 +139,10 @@ def test_hot_key_split_matches_brute_force(spark, seed, parts):
     for ttl in (1, 300, 86400):
         assert counts[ttl].new_rows == sum(brute_force(rows, ttl * 1000).values())
     assert counts == plain
+
+
+def test_a_negative_time_limit_is_refused(spark):
+    with pytest.raises(ValueError, match="-1"):
+        dedup_ttl(None, -1)
+    with pytest.raises(ValueError, match="-1"):
+        dedup_ttl_counts(None, [300, -1])

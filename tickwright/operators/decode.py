@@ -173,6 +173,7 @@ def _flat(c) -> dict[str, Column]:
             (c("_s_missing"), "missing_field:symbol"),
             (c("_p_missing"), "missing_field:price"),
             (c("_q_missing"), "missing_field:volume"),
+            (c("_T_t") == "VOID", "missing_field:time"),  # null; a message without T is valid
             (c("_s_t") != "STRING", "bad_value:symbol"),
             ((c("_p_t") != "STRING") | ~c("_p_ok"), "bad_value:price"),
             ((c("_q_t") != "STRING") | ~c("_q_ok"), "bad_value:volume"),

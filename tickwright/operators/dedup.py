@@ -170,6 +170,12 @@ def _hot_new_nodes(rows: DataFrame, ttl_ms: int) -> tuple[DataFrame, DataFrame]:
     return once, new_nodes
 
 
+def _millis(ttl_seconds: int) -> int:
+    if ttl_seconds < 0:
+        raise ValueError(f"ttl_seconds must be 0 or more, not {ttl_seconds}")
+    return int(ttl_seconds) * 1000
+
+
 def dedup_ttl(ticks: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS, hot: DataFrame | None = None) -> DataFrame:
     """Mark each arrival of ``ticks`` (seq + stored tick columns) new or duplicate.
 
@@ -181,7 +187,7 @@ def dedup_ttl(ticks: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS, hot: Dat
     batches.  Keys listed in ``hot`` (see ``hot_keys``) are instead spread
     over range partitions, so no single task holds a hot key.
     """
-    ttl_ms = int(ttl_seconds) * 1000
+    ttl_ms = _millis(ttl_seconds)
     cold, hot_rows = _split_hot(_arrival_rows(ticks), hot)
     flagged = _sorted_by_key(cold).mapInPandas(fold.flag_new(ttl_ms), _FLAGGED_SCHEMA)
     if hot_rows is not None:
@@ -213,7 +219,7 @@ def dedup_ttl_counts(ticks: DataFrame, ttls_seconds: Sequence[int], hot: DataFra
     row per ttl, and the rows are summed.  Keys in ``hot`` are counted from
     the range-partitioned fold of ``dedup_ttl``, one pass per ttl.
     """
-    ttls_ms = [int(t) * 1000 for t in ttls_seconds]
+    ttls_ms = [_millis(t) for t in ttls_seconds]
     cold, hot_rows = _split_hot(_arrival_rows(ticks), hot)
     per_task = _sorted_by_key(cold).mapInPandas(fold.count_new(ttls_ms), _COUNTS_SCHEMA)
     if hot_rows is not None:

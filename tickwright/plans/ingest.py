@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from tickwright.operators.clean import clean_ticks, rejected
 from tickwright.operators.decode import once_per_seq, parse_messages
 from tickwright.operators.dedup import distinct_ticks
 from tickwright.schema import DEFAULT_QUOTES
+from tickwright.session import fresh_dir
 
 
 def accepted_ticks(raw: DataFrame, quotes: Sequence[str] = DEFAULT_QUOTES) -> DataFrame:
@@ -38,17 +38,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return once_per_seq(rejected(parse_messages(raw)))
 
 
-def ingest_with_rejects(raw: DataFrame, quotes: Sequence[str] = DEFAULT_QUOTES) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decode once and return ``(ticks, rejects, slim)``.
+def ingest_with_rejects(raw: DataFrame, quotes: Sequence[str] = DEFAULT_QUOTES) -> tuple[DataFrame, DataFrame]:
+    """Decode once and return ``(ticks, rejects)``.
 
-    ``slim`` is the decoded frame persisted with the payload kept only for
-    rejected messages, so both outputs come from one decode.  The caller
-    unpersists ``slim`` when both outputs are written.
+    The decoded messages go to the shared work folder, with the payload of
+    rejected ones only, so both outputs come from one decode even if an
+    executor is lost in between.
     """
     parsed = parse_messages(raw)
-    slim = parsed.withColumn(
-        "payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    ticks = distinct_ticks(clean_ticks(slim, quotes, keep=()))
-    rejects = once_per_seq(rejected(slim))
-    return ticks, rejects, slim
+    slim = parsed.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
+    path = fresh_dir(raw.sparkSession, "decoded")
+    slim.write.parquet(path)
+    decoded = raw.sparkSession.read.schema(slim.schema).parquet(path)
+    return distinct_ticks(clean_ticks(decoded, quotes, keep=())), once_per_seq(rejected(decoded))

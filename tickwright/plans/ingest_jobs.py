@@ -124,13 +124,10 @@ def ingest_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Inputs(spark, tables_dir)
     feed_io.require_known_formats(t.feeds, t.messages)
-    ticks, rejects, slim = ingest_with_rejects(t.messages)
-    try:
-        write_quarantine(rejects, fresh_dir(spark, "quarantine"), batch_id=0)
-        table = fresh_dir(spark, "ticks")
-        write_tick_table(ticks, table)
-    finally:
-        slim.unpersist()
+    ticks, rejects = ingest_with_rejects(t.messages)
+    write_quarantine(rejects, fresh_dir(spark, "quarantine"), batch_id=0)
+    table = fresh_dir(spark, "ticks")
+    write_tick_table(ticks, table)
     return read_tick_table(spark, table).select(*TICK_COLUMNS)
 
 

@@ -28,6 +28,7 @@ from tickwright.streaming.sinks import read_back
 DEFAULT_TICKER = "ORBX-USDT"
 DEFAULT_RANGE = (datetime(2026, 2, 28, tzinfo=timezone.utc), datetime(2026, 3, 1, tzinfo=timezone.utc))
 DEFAULT_BACKFILL = (datetime(2026, 3, 5, tzinfo=timezone.utc), datetime(2026, 3, 6, tzinfo=timezone.utc))
+DAY_US = 86_400_000_000
 
 
 def _micros(t: datetime) -> int:
@@ -54,14 +55,26 @@ def compact_tick_days(spark: SparkSession, tables_dir: str, days=None) -> DataFr
     return tick_table.read_tick_table(spark, path)
 
 
+def _midnight(us: int) -> int:
+    return us - us % DAY_US
+
+
 def ticks_between(
     spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TICKER,
     start: datetime = DEFAULT_RANGE[0], end: datetime = DEFAULT_RANGE[1],
 ) -> DataFrame:
-    """One ticker's rows with start <= ts < end in time order, reading only the days the range touches."""
+    """One ticker's rows with start <= ts < end in time order.
+
+    Only the days that the range touches are laid out and read.
+    """
     t = Inputs(spark, tables_dir)
-    table = tick_table.read_tick_table(spark, _table_from_stored(spark, t))
-    return ticks_in_range(table, ticker, _micros(start), _micros(end))
+    first, last = _micros(start), _micros(end)
+    days = (F.col("ts") >= F.timestamp_micros(F.lit(_midnight(first)))) & (
+        F.col("ts") < F.timestamp_micros(F.lit(_midnight(last - 1) + DAY_US))
+    )
+    path = fresh_dir(spark, "ticks")
+    tick_table.write_tick_table(t.stored.filter(days), path)
+    return ticks_in_range(tick_table.read_tick_table(spark, path), ticker, first, last)
 
 
 def ticks_in_range(table: DataFrame, ticker: str, start_us: int, end_us: int) -> DataFrame:
