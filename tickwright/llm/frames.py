@@ -53,6 +53,20 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_00
         yield pa.Table.from_batches(held)
 
 
+def large_tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join batches into tables of at least ``rows`` rows; the last may be shorter."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 class WordTable:
     """Numbers distinct words and keeps the ids that ``encode`` gives each, as one flat array.
 

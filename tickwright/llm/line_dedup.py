@@ -8,7 +8,8 @@ Such lines are found by SimHash.  A line's fingerprint consists of many blocks,
 each word votes on the bits of a few of them only.  An edit leaves the other blocks
 as they are, so similar lines almost always agree on a whole block.  Lines that
 agree on one meet, and the edit distance of their word sequences confirms each
-link.  Of every connected group of lines, the first occurrence in the corpus stays.
+link.  Blocks travel packed in arrays until it is known which of them lines share;
+most meet no partner.  Of every connected group of lines, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.frames import broadcast_if_small, spread_small_input
 from tickwright.llm.components import connected_components
-from tickwright.llm.frames import saved, sums, text_slices, whole_groups
+from tickwright.llm.frames import large_tables, saved, sums, text_slices, whole_groups
 from tickwright.llm.hamming import join_labels
 
 MIN_CHARS = 15
@@ -37,6 +38,8 @@ LONG_LINE = 16  # from so many words on, a block needs three different voters, e
 CELL_ROWS = 2048
 SAMPLED = 64  # one line in so many is counted to find blocks that very many lines share
 TEXT_ROWS = 20_000
+PACKED_LINES = 100_000  # lines whose blocks are packed at once
+BIN_BLOCKS = 250_000
 VERIFIED_AT_ONCE = 512
 SLOTS = 32
 WIDE = 8
@@ -167,6 +170,16 @@ def fingerprint_blocks(words: np.ndarray, letters: np.ndarray, sizes: np.ndarray
     return blocks.astype(np.uint32).view(np.int32), np.bincount((blocks >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
 
 
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive lists of ``sizes`` values each."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
+def flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists one after another, and the size of each list."""
+    return pc.list_flatten(column).to_numpy(), pc.list_value_length(column).to_numpy()
+
+
 def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, line, key, size, sketch, blocks) of every line with a word; only lines of ``min_chars`` or more have blocks.
 
@@ -205,7 +218,7 @@ def line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
                     pa.array(keys.view(np.int64)),
                     pa.array(sizes.astype(np.int32)),
                     pa.array(sketches.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(blocks)),
+                    lists(blocks, counts),
                 ],
                 ["doc_id", "line", "key", "size", "sketch", "blocks"],
             )
@@ -237,6 +250,58 @@ def with_line_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return picked.mapInArrow(pick, "key long, line_text string").dropDuplicates(["key"])
 
 
+def equal_neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some sorted values begin a run of equal ones, and which stand in a run of two or more."""
+    first = np.diff(values, prepend=~values[:1]) != 0
+    return first, ~(first & np.append(first, True)[1:])
+
+
+def shared_blocks(lines: DataFrame) -> DataFrame:
+    """(key, block) for each fingerprint block that a line of ``lines(key, blocks)`` shares with another one.
+
+    The blocks of many lines are packed into a few arrays, a bin for each range of
+    hashed blocks.  What lines of one such pack share is known at once: only a
+    stand-in with key 0 goes to the block's bin, to tell the lines of other packs.  So
+    a block that very many lines share makes no bin large.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bins = max(tasks, lines.filter("size(blocks) > 0").count() * BLOCKS // BIN_BLOCKS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in large_tables(batches, PACKED_LINES):
+            blocks, counts = flat(table.column("blocks"))
+            order = np.argsort(blocks)
+            blocks, keys = blocks[order], np.repeat(table.column("key").to_numpy(), counts)[order]
+            first, shared = equal_neighbours(blocks)
+            places = (blocks.view(np.uint32) * BLOCK_FACTORS[0]).astype(np.int64) * bins >> 32
+            stand_ins = first & shared
+            places = np.concatenate([np.where(shared, bins + keys % bins, places), places[stand_ins]])
+            keys = np.concatenate([keys, np.zeros(stand_ins.sum(), np.int64)])
+            blocks = np.concatenate([blocks, blocks[stand_ins]])
+            order = np.argsort(places, kind="stable")
+            found, counts = np.unique(places, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), lists(keys[order], counts), lists(blocks[order], counts)], ["bin", "keys", "blocks"]
+            )
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bin", 1):
+            keys, sizes = flat(table.column("keys"))
+            blocks, _ = flat(table.column("blocks"))
+            known = np.repeat(table.column("bin").to_numpy() >= bins, sizes)
+            open_keys, open_blocks = keys[~known], blocks[~known]
+            order = np.argsort(open_blocks)
+            order = order[equal_neighbours(open_blocks[order])[1]]
+            order = order[open_keys[order] != 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([keys[known], open_keys[order]])), pa.array(np.concatenate([blocks[known], open_blocks[order]]))],
+                ["key", "block"],
+            )
+
+    packed = lines.select("key", "blocks").mapInArrow(pack, "bin long, keys array<long>, blocks array<int>")
+    return packed.repartition(tasks, "bin").sortWithinPartitions("bin").mapInArrow(meet, "key long, block int")
+
+
 def deal_by_blocks(lines: DataFrame) -> DataFrame:
     """A row for each block of each line, with the ``cell`` in which lines that agree on the block meet.
 
@@ -245,7 +310,7 @@ def deal_by_blocks(lines: DataFrame) -> DataFrame:
     are; it decides only how the work is spread.  A cell number holds the block
     above the two chunks.
     """
-    members = lines.select("key", "size", "sketch", F.explode("blocks").alias("block"))
+    members = lines.select("*", F.explode("blocks").alias("block"))
     overfull = (
         members.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).groupBy("block").count()
         .filter(F.col("count") * SAMPLED > CELL_ROWS)
@@ -259,7 +324,7 @@ def deal_by_blocks(lines: DataFrame) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .select(
             (F.shiftleft(F.col("block").cast("long"), 32) + F.shiftleft(low.cast("long"), 16) + high).alias("cell"),
-            "key", "size", "sketch", F.when(F.col("chunk") != F.col("partner"), F.col("chunk")).otherwise(-1).alias("side"),
+            "key", "size", "sketch", "blocks", F.when(F.col("chunk") != F.col("partner"), F.col("chunk")).otherwise(-1).alias("side"),
         )
     )
 
@@ -375,8 +440,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         ),
         "distinct-lines",
     )
-    met = with_possible_partner(deal_by_blocks(distinct))
-    members = saved(with_possible_partner(met.join(distinct.select("key", "blocks"), "key")), "near-lines")
+    shared = shared_blocks(distinct).groupBy("key").agg(F.collect_list("block").alias("blocks"))  # no more than a line has
+    met = saved(shared.join(distinct.select("key", "size", "sketch"), "key"), "meeting-lines")
+    members = saved(with_possible_partner(deal_by_blocks(met)), "near-lines")
     candidates = distinct.join(members.select("key").distinct(), "key").select("key", "first.*")
     texts = saved(with_line_text(docs, candidates), "line-texts")
     groups = connected_components(similar_lines(members, texts))
