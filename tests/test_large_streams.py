@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from conftest import messages
+from tickwright.plans.tables import Inputs
 from tickwright.session import fresh_dir
 from tickwright.sources.feeds import read_messages_stream
 from tickwright.sources.landing import FEWEST_FILES, write_landing_files
@@ -33,3 +34,8 @@ def test_a_micro_batch_of_few_files_is_spread_over_all_cores(spark):
     stream = read_messages_stream(spark, landed(spark, 40), 1).writeStream.option("checkpointLocation", fresh_dir(spark, "checkpoint"))
     sinks.run_to_end(stream.foreachBatch(lambda df, _: parts.append(df.rdd.getNumPartitions())).trigger(availableNow=True).start())
     assert set(parts) == {spark.sparkContext.defaultParallelism}
+
+
+def test_generated_code_stays_small_enough_to_be_compiled(spark, tmp_path):
+    Inputs(spark, str(tmp_path))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
