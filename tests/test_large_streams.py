@@ -1,6 +1,8 @@
 """What keeps jobs fast on long archives: few files of even size, all cores busy, code that the JVM compiles."""
 
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from tickwright.session import fresh_dir
 from tickwright.sources.feeds import read_messages_stream
 from tickwright.sources.landing import FEWEST_FILES, write_landing_files
 from tickwright.streaming import sinks
+from tickwright.streaming.price_alerts import WATCHED, find_moves
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -36,6 +39,11 @@ def test_a_micro_batch_of_few_files_is_spread_over_all_cores(spark):
     assert set(parts) == {spark.sparkContext.defaultParallelism}
 
 
+def test_instruments_are_watched_in_several_tasks(spark):
+    tick = ("AB-USD", 1, 1, "Q", Decimal(1), False)  # made up
+    assert find_moves(spark.createDataFrame([tick], WATCHED), Fraction(1), 1).rdd.getNumPartitions() > 1
+
+
 def test_generated_code_stays_small_enough_to_be_compiled(spark, tmp_path):
     Inputs(spark, str(tmp_path))
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -34,7 +34,10 @@ WATCHED = "ticker string, at long, seq long, exchange string, price decimal(20,8
 
 @dataclass(slots=True)
 class Extremes:
-    """The ticks of one instrument since its last alert that are, or may become, the lowest or highest in the window."""
+    """The ticks of one instrument since its last alert that are, or may become, the lowest or highest in the window.
+
+    ``units`` of a tick is its price in whole units of the last decimal place, which compares exactly and fast.
+    """
 
     low: deque = field(default_factory=deque)
     high: deque = field(default_factory=deque)
@@ -44,18 +47,18 @@ class Extremes:
             while side and side[0]["at"] < before:
                 side.popleft()
 
-    def furthest(self, price):
-        """The earlier price from which this one is furthest away in percent; the lower one of two."""
+    def furthest(self, units: int) -> dict | None:
+        """The earlier tick whose price is furthest away from this one in percent; the lower one of two."""
         if not self.low:
             return None
-        low, high = self.low[0]["price"], self.high[0]["price"]
-        rise, fall = Fraction(price) / Fraction(low) - 1, 1 - Fraction(price) / Fraction(high)
-        return low if rise >= fall else high
+        low, high = self.low[0], self.high[0]
+        # units / low - 1 >= 1 - units / high, in whole numbers
+        return low if units * (low["units"] + high["units"]) >= 2 * low["units"] * high["units"] else high
 
     def add(self, tick: dict) -> None:
-        while self.low and self.low[-1]["price"] >= tick["price"]:
+        while self.low and self.low[-1]["units"] >= tick["units"]:
             self.low.pop()
-        while self.high and self.high[-1]["price"] <= tick["price"]:
+        while self.high and self.high[-1]["units"] <= tick["units"]:
             self.high.pop()
         self.low.append(tick)
         self.high.append(tick)
@@ -88,16 +91,19 @@ def find_moves(ticks: DataFrame, move_percent: Fraction, window_micros: int) ->
                 if tick["ticker"] != ticker:
                     out += seen.ticks()
                     ticker, seen = tick["ticker"], Extremes()
+                tick["units"] = units = int(tick["price"].scaleb(8))
                 seen.expire(tick["at"] - window_micros)
-                start = None if tick["known"] else seen.furthest(tick["price"])
-                if start is not None and abs(Fraction(tick["price"]) - Fraction(start)) >= limit * Fraction(start):
-                    out.append({**tick, "from_price": start})
+                start = None if tick["known"] else seen.furthest(units)
+                if start is not None and abs(units - start["units"]) * limit.denominator >= limit.numerator * start["units"]:
+                    out.append({**tick, "from_price": start["price"]})
                     seen = Extremes()
                 seen.add(tick)
             yield table(out)
         yield table(seen.ticks())
 
-    in_order = ticks.repartition("ticker").sortWithinPartitions("ticker", "at", F.desc("known"), "seq")
+    # A fixed number of tasks: by its bytes alone, Spark would give a batch to one or two.
+    tasks = ticks.sparkSession.sparkContext.defaultParallelism * 2
+    in_order = ticks.repartition(tasks, "ticker").sortWithinPartitions("ticker", "at", F.desc("known"), "seq")
     return in_order.mapInArrow(scan, schema)
 
 
