@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import messages
-from tickwright.operators.decode import decode_feeds, parse_messages
+from tickwright.operators.decode import _fields, decode_feeds, parse_messages
 from tickwright.sources.feeds import UnknownFormatError, require_known_formats
 
 FLAT = "JsonSnake"
@@ -219,3 +219,23 @@ def test_a_null_time_is_missing_in_every_format(spark):
     nested = '{"topic":"t","data":{"symbol":"KLT-EUR","price":812,"size":3,"timestamp":null}}'
     rows = decode_feeds(messages(spark, [("Norda", FLAT, flat), ("Velo", NESTED, nested)])).collect()
     assert [r.reject_reason.split(":")[0] for r in rows] == ["missing_field"] * 2
+
+
+# The same made-up trade, written as its format describes and with a space that only the JSON parser or the number rules allow.
+PLAIN_AND_PADDED = [
+    (FLAT, '{"s":"AB-USD","p":"1.50","q":"0","T":1773014400007}', '{"s": "AB-USD","p":"1.50","q":"0","T":1773014400007}'),
+    (FLAT, '{"s":"ab/usd","p":"0.0","q":"2","T":0}', '{"s": "ab/usd","p":"0.0","q":"2","T":0}'),
+    (NESTED, '{"topic":"trade","data":{"symbol":"X","price":12.5,"size":0.004,"timestamp":"2026-03-08T23:59:59.123Z"}}',
+     '{"topic": "trade","data":{"symbol":"X","price":12.5,"size":0.004,"timestamp":"2026-03-08T23:59:59.123Z"}}'),
+    (NESTED, '{"topic":"trade","data":{"symbol":"X","price":1,"size":1,"timestamp":"2026-02-30T00:00:00Z"}}',
+     '{"topic": "trade","data":{"symbol":"X","price":1,"size":1,"timestamp":"2026-02-30T00:00:00Z"}}'),
+    (CSV, "AB/USD;007.5;3;1773014461", "AB/USD; 007.5;3;1773014461"),
+]
+
+
+def test_plain_messages_skip_the_parser_and_decode_alike(spark):
+    pairs = [messages(spark, [("E", case[0], case[way]) for case in PLAIN_AND_PADDED]) for way in (1, 2)]
+    assert _fields(pairs[0]).filter("_v is not null or _parts is not null").count() == 0
+    assert _fields(pairs[1]).filter("_v is null and _parts is null").count() == 0
+    plain, padded = (sorted(parse_messages(rows).drop("payload").collect(), key=lambda r: r.seq) for rows in pairs)
+    assert plain == padded

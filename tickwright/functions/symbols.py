@@ -20,12 +20,16 @@ def canonical_symbol(raw: Column, quotes: Sequence[str] = DEFAULT_QUOTES) -> Col
     longer than; otherwise keep it.  Unknown symbols are not errors, and the
     rewrite is idempotent.
     """
-    s = F.upper(trim_unicode(raw))
-    rule = F.when(s.contains("-"), s).when(s.contains("/"), F.translate(s, "/", "-"))
-    for quote in quotes:
-        n = len(quote)
-        rule = rule.when(
-            s.endswith(quote) & (F.length(s) > n),
-            F.concat(F.left(s, F.length(s) - F.lit(n)), F.lit("-" + quote)),
-        )
-    return F.when(raw.isNull(), F.lit(None).cast("string")).otherwise(rule.otherwise(s))
+
+    def rewritten(s: Column) -> Column:
+        rule = F.when(s.contains("-"), s).when(s.contains("/"), F.translate(s, "/", "-"))
+        for quote in quotes:
+            n = len(quote)
+            rule = rule.when(
+                s.endswith(quote) & (F.length(s) > n),
+                F.concat(F.left(s, F.length(s) - F.lit(n)), F.lit("-" + quote)),
+            )
+        return rule.otherwise(s)
+
+    # As the element of an array the trimmed symbol is computed once, not anew in every rule.
+    return F.get(F.transform(F.array(F.upper(trim_unicode(raw))), rewritten), F.lit(0))
