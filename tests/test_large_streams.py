@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from conftest import messages
+from tickwright.plans import stream_jobs
 from tickwright.plans.tables import Inputs
 from tickwright.session import fresh_dir
 from tickwright.sources.feeds import read_messages_stream
@@ -47,3 +48,14 @@ def test_instruments_are_watched_in_several_tasks(spark):
 def test_generated_code_stays_small_enough_to_be_compiled(spark, tmp_path):
     Inputs(spark, str(tmp_path))
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_the_metrics_report_reads_its_messages_once(spark, tmp_path, monkeypatch):
+    sent = [("Q", "Csv", f"AB-USD;1;1;{i}", i, T0 + timedelta(minutes=i)) for i in (0, 1, 90)]  # made up
+    messages(spark, [*sent, ("Q", "Csv", "cut off", 3, T0)]).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    spark.createDataFrame([("Q", "q.invalid", "Csv")], "name string, location string, format string").write.parquet(f"{tmp_path}/feeds.parquet")
+    streams, run_to_end = [], sinks.run_to_end
+    monkeypatch.setattr(sinks, "run_to_end", lambda query: (streams.append(query), run_to_end(query)))
+    report = stream_jobs.metrics_report_stream(spark, str(tmp_path)).orderBy("report_at").drop("report_at").collect()
+    assert [tuple(r) for r in report] == [(2, 2, 0, 1), (3, 3, 0, 1)]
+    assert len(streams) == 1
