@@ -59,3 +59,20 @@ def test_the_metrics_report_reads_its_messages_once(spark, tmp_path, monkeypatch
     report = stream_jobs.metrics_report_stream(spark, str(tmp_path)).orderBy("report_at").drop("report_at").collect()
     assert [tuple(r) for r in report] == [(2, 2, 0, 1), (3, 3, 0, 1)]
     assert len(streams) == 1
+
+
+def test_messages_in_order_are_not_joined_with_those_of_their_day(spark, monkeypatch):
+    path, joins = fresh_dir(spark, "seen"), []
+    frame = type(spark.range(1))
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda *args, **kwargs: (joins.append(1), join(*args, **kwargs))[1])
+
+    def append(batch_id, seconds):
+        rows = spark.createDataFrame([(s, T0 + timedelta(seconds=s)) for s in seconds], "seq long, ingested_at timestamp")
+        return sorted(r.seq for r in sinks.append_once_by_seq(spark, rows, path, batch_id).collect())
+
+    assert append(0, [1, 2, 2, 5]) == [1, 2, 5]
+    assert append(1, [6, 7]) == [6, 7] and not joins
+    assert append(2, [3, 5, 6, 8]) == [3, 8]  # late ones, and copies of what two batches wrote
+    assert append(2, [3, 5, 6, 8]) == [3, 8]
+    assert sorted(r.seq for r in spark.read.parquet(path).collect()) == [1, 2, 3, 5, 6, 7, 8]
