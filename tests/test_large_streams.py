@@ -6,14 +6,16 @@ from fractions import Fraction
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from conftest import messages
 from tickwright.plans import stream_jobs
 from tickwright.plans.tables import Inputs
+from tickwright.schema import TICKS_SCHEMA
 from tickwright.session import fresh_dir
 from tickwright.sources.feeds import read_messages_stream
 from tickwright.sources.landing import FEWEST_FILES, write_landing_files
-from tickwright.streaming import sinks
+from tickwright.streaming import recent, sinks
 from tickwright.streaming.price_alerts import WATCHED, find_moves
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -61,6 +63,11 @@ def test_the_metrics_report_reads_its_messages_once(spark, tmp_path, monkeypatch
     assert len(streams) == 1
 
 
+def trade(second, arrived, price=1, exchange="Q", ticker="AB-USD"):
+    """A made-up tick."""
+    return exchange, ticker, Decimal(price), Decimal(1), T0 + timedelta(seconds=second), T0 + timedelta(seconds=arrived)
+
+
 def test_messages_in_order_are_not_joined_with_those_of_their_day(spark, monkeypatch):
     path, joins = fresh_dir(spark, "seen"), []
     frame = type(spark.range(1))
@@ -76,3 +83,21 @@ def test_messages_in_order_are_not_joined_with_those_of_their_day(spark, monkeyp
     assert append(2, [3, 5, 6, 8]) == [3, 8]  # late ones, and copies of what two batches wrote
     assert append(2, [3, 5, 6, 8]) == [3, 8]
     assert sorted(r.seq for r in spark.read.parquet(path).collect()) == [1, 2, 3, 5, 6, 7, 8]
+
+
+def test_the_repeat_rule_moves_a_micro_batch_once(spark, monkeypatch):
+    path, judged = fresh_dir(spark, "recent"), []
+    rule = recent.dedup_ttl
+    monkeypatch.setattr(recent, "dedup_ttl", lambda ticks, ttl: (judged.append(ticks), rule(ticks, ttl))[1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        news = []
+        for batch_id, seqs in enumerate([(1, 2, 2), (2, 3, 400, 400)]):
+            rows = spark.createDataFrame([trade(0, s) for s in seqs], TICKS_SCHEMA).withColumn("seq", F.unix_seconds("ingested_at"))
+            found = recent.new_arrivals(spark, rows, path, batch_id, 300).collect()
+            news.append([r.seq - int(T0.timestamp()) for r in found])
+        assert news == [[1], [400]]
+        assert "hashpartitioning" not in judged[1]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
