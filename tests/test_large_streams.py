@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import messages
+from tickwright.operators.dedup import distinct_ticks
+from tickwright.operators.stats import latest_ticks, newest_ticks
 from tickwright.plans import stream_jobs
 from tickwright.plans.tables import Inputs
 from tickwright.schema import TICKS_SCHEMA
@@ -101,3 +103,13 @@ def test_the_repeat_rule_moves_a_micro_batch_once(spark, monkeypatch):
         assert "hashpartitioning" not in judged[1]._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_newest_ticks_are_the_latest_of_distinct_ones(spark):
+    arrivals = spark.createDataFrame(
+        [trade(5, 90), trade(5, 80), trade(5, 70, price=2), trade(4, 10), trade(5, 60, exchange="R"), trade(-9, 1, ticker="C-D")],
+        TICKS_SCHEMA,
+    )
+    newest = newest_ticks(arrivals)
+    assert sorted(newest.collect()) == sorted(latest_ticks(distinct_ticks(arrivals), 1).drop("rank").collect())
+    assert newest.filter("ticker = 'AB-USD'").first().ingested_at == (T0 + timedelta(seconds=80)).replace(tzinfo=None)

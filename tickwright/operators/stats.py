@@ -63,6 +63,16 @@ def latest_ticks(ticks: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("ticker", "rank", "exchange", "price", "volume", "ts", "ingested_at")
 
 
+def newest_ticks(arrivals: DataFrame) -> DataFrame:
+    """The row that ``latest_ticks`` ranks first per ticker, with its earliest arrival if it arrived several times.
+
+    Each task sends one row per ticker, however many arrivals it reads.
+    """
+    newest_first = F.struct((-F.unix_micros("ts")).alias("age"), "exchange", "price", "volume", "ingested_at", "ts")
+    best = arrivals.groupBy("ticker").agg(F.min(newest_first).alias("best"))
+    return best.select("ticker", *(f"best.{c}" for c in ("exchange", "price", "volume", "ts", "ingested_at")))
+
+
 def cross_exchange_identical_ticks(ticks: DataFrame) -> DataFrame:
     return (
         ticks.groupBy("ticker", "ts", "price", "volume")
