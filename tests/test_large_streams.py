@@ -15,6 +15,7 @@ from tickwright.plans import stream_jobs
 from tickwright.plans.tables import Inputs
 from tickwright.schema import TICKS_SCHEMA
 from tickwright.session import fresh_dir
+from tickwright.sources import tick_table
 from tickwright.sources.feeds import read_messages_stream
 from tickwright.sources.landing import FEWEST_FILES, write_landing_files
 from tickwright.streaming import recent, sinks
@@ -113,3 +114,11 @@ def test_newest_ticks_are_the_latest_of_distinct_ones(spark):
     newest = newest_ticks(arrivals)
     assert sorted(newest.collect()) == sorted(latest_ticks(distinct_ticks(arrivals), 1).drop("rank").collect())
     assert newest.filter("ticker = 'AB-USD'").first().ingested_at == (T0 + timedelta(seconds=80)).replace(tzinfo=None)
+
+
+def test_an_append_is_compared_with_the_seconds_it_touches(spark):
+    path = fresh_dir(spark, "ticks")
+    tick_table.write_tick_table(spark.createDataFrame([trade(s, s) for s in range(100)], TICKS_SCHEMA), path)
+    load = spark.createDataFrame([trade(7, 200), trade(60, 200, price=3)], TICKS_SCHEMA)
+    beside = tick_table.stored_beside(spark, path, load, tick_table.load_days(load))
+    assert sorted((r.ts - T0.replace(tzinfo=None)).seconds for r in beside.collect()) == [7, 60]
