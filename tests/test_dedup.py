@@ -2,8 +2,10 @@ import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
+from tickwright.operators import fold
 from tickwright.operators.dedup import dedup_ttl, dedup_ttl_counts, distinct_ticks
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -146,3 +148,12 @@ def test_a_negative_time_limit_is_refused(spark):
         dedup_ttl(None, -1)
     with pytest.raises(ValueError, match="-1"):
         dedup_ttl_counts(None, [300, -1])
+
+
+def test_a_key_after_the_last_copy_of_another_starts_anew():
+    """A batch of rows may begin with a landed copy of the arrival that ended the batch before."""
+    def rows(*tickers_and_seqs):
+        return pd.DataFrame([(seq, "Q", ticker, "1", "1", 0, 0, 0) for ticker, seq in tickers_and_seqs], columns=fold.PASS)
+
+    batches = [rows(("A", 1)), rows(("A", 1), ("B", 2))]
+    assert pd.concat(fold.flag_new(1000)(iter(batches)))[["seq", "is_new"]].values.tolist() == [[1, True], [2, True]]

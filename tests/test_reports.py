@@ -5,13 +5,17 @@ accepted arrivals (or decoded messages) collected to the test process.
 """
 
 import math
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import messages
+from tickwright.operators import decode
 from tickwright.plans import ingest_jobs, report_jobs, store_jobs
+from tickwright.schema import TICKS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -227,3 +231,18 @@ def test_backlog_counts_batches_before_the_first_interval(spark):
     first_end = reports.first_interval_end_us(7_200_000_000, 3600)
     got = reports.cumulative_by_interval(spine, events, "at", ["n"], 3600, first_end).orderBy("end").collect()
     assert [(r.end.hour, r.n) for r in got] == [(3, 6)]
+
+
+def test_ingest_summary_counts_landed_copies_once_and_moves_only_rejects_for_it(spark, tmp_path, monkeypatch):
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    tick, other, bad = "A/USD;1;1;1772409600", "B/USD;1;1;1772409600", "A/USD;none;1;1772409600"  # made up
+    sent = [(tick, 1, 0), (tick, 1, 0), (tick, 2, 10), (tick, 3, 400), (other, 4, 0), (bad, 5, 0), (bad, 5, 0), (bad, 6, 1)]
+    rows = [("Q", "Csv", payload, seq, t0 + timedelta(seconds=at)) for payload, seq, at in sent]
+    messages(spark, rows).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    spark.createDataFrame([("Q", "here", "Csv")], "name string, location string, format string").write.parquet(f"{tmp_path}/feeds.parquet")
+    spark.createDataFrame([], TICKS_SCHEMA).write.parquet(f"{tmp_path}/stored_ticks.parquet")
+    moved, once_per_seq = [], decode.once_per_seq
+    monkeypatch.setattr(decode, "once_per_seq", lambda df: moved.append(df.columns) or once_per_seq(df))
+    got = report_jobs.ingest_summary(spark, str(tmp_path)).first().asDict()
+    assert got == {"received": 4, "written": 3, "duplicates": 1, "parse_failures": 2, "inserted": 2}
+    assert moved == [["seq"]]

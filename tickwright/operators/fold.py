@@ -56,6 +56,7 @@ def fold(pdf: pd.DataFrame, carry: _Carry | None, ttls_ms: np.ndarray):
         n = len(pdf)
     if n == 0:
         return pdf, np.zeros((0, len(ttls_ms)), dtype=bool), start, carry
+    continues = not start[0]  # the carried key may have had nothing but copies left
     gid = np.cumsum(start) - (0 if start[0] else -1) - 1  # group index per row, from 0
     bounds = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
     n_groups = len(bounds)
