@@ -8,6 +8,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from conftest import messages
 from tickwright.operators.candles import build_candles
 from tickwright.operators.correlations import correlate_returns
 from tickwright.operators.index_prices import build_index_prices
@@ -15,6 +16,7 @@ from tickwright.operators.misprints import judge_prices
 from tickwright.operators.outages import estimate_outage_losses
 from tickwright.operators.price_gaps import cross_exchange_price_gaps
 from tickwright.operators.ticker_repair import repair_split_tickers
+from tickwright.plans import market_jobs
 from tickwright.schema import TICKS_SCHEMA
 from tickwright.session import fresh_dir
 from tickwright.sources import tick_table
@@ -213,3 +215,13 @@ def test_correlations_equal_brute_force_however_tickers_are_dealt_out(spark):
             pair: (n, c if c is None else pytest.approx(c)) for pair, (n, c) in expected.items()
         }
         assert len(got) == len(expected) > 10
+
+
+def test_misprints_are_judged_from_written_ticks_not_from_messages_decoded_again(spark, tmp_path, monkeypatch):
+    sent = [("Q", "Csv", f"A/USD;{price};1;{1772409600 + i}") for i, price in enumerate([10, 10, 99, 10, 10])]  # made up
+    messages(spark, sent).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    spark.createDataFrame([("Q", "here", "Csv")], "name string, location string, format string").write.parquet(f"{tmp_path}/feeds.parquet")
+    read = []
+    monkeypatch.setattr(market_jobs.misprints, "judge_prices", lambda ticks, *a: read.extend(ticks.inputFiles()) or judge_prices(ticks, *a))
+    assert [r.price for r in market_jobs.quarantine_misprints(spark, str(tmp_path)).collect()] == [Decimal(99)]
+    assert read and not any("feed_messages" in file for file in read)

@@ -85,8 +85,11 @@ def quarantine_misprints(
     """
     t = Inputs(spark, tables_dir)
     require_known_formats(t.feeds, t.messages)
-    judged_path, quarantine_path = fresh_dir(spark, "judged-ticks"), fresh_dir(spark, "misprints")
-    judged = misprints.judge_prices(ingest(t.messages), neighbours, deviation_percent)
+    ticks_path, judged_path, quarantine_path = (fresh_dir(spark, name) for name in ("ingested-ticks", "judged-ticks", "misprints"))
+    # Judging reads the ticks twice, for their places and for their prices; written first, they are decoded once.
+    ticks = ingest(t.messages)
+    ticks.write.parquet(ticks_path)
+    judged = misprints.judge_prices(spark.read.schema(ticks.schema).parquet(ticks_path), neighbours, deviation_percent)
     judged.write.parquet(judged_path)
     judged = spark.read.schema(judged.schema).parquet(judged_path)
     tick_table.write_tick_table(judged.filter("NOT misprint").select(*TICK_COLUMNS), fresh_dir(spark, "ticks"))
